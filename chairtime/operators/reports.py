@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairtime.functions.numeric import TOTAL, exact_ratio, nonzero, ratio_pct
+from chairtime.functions.sqltext import half_up, hundredths, pct, tod, utc_date, utc_ts
 from chairtime.functions.timeofday import weekday_sunday0
 
 DateLike = dt.date | str
@@ -526,3 +527,172 @@ def appointment_summary(appointments, start, end, scope=()) -> DataFrame:
     return summarize_appointments(
         appointment_daily(appointments, start, end, scope), peak_counts(appointments, start, end, scope), scope
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL (DuckDB dialect) stating what the reports return for the whole
+# activity span (2024-01-01 to 2025-06-30), used to check the plans above.
+
+_S, _E = "DATE '2024-01-01'", "DATE '2025-06-30'"
+
+REVENUE_BY_PERIOD_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT id, appointment_date, service_id FROM appointments
+  WHERE status = 'completed' AND appointment_date BETWEEN {_S} AND {_E}),
+svc AS (
+  SELECT a.appointment_date AS date, count(*) AS appointment_count,
+         sum(coalesce(s.price, 0)) AS service_revenue
+  FROM a LEFT JOIN services s ON s.id = a.service_id GROUP BY 1),
+m AS (SELECT DISTINCT id, product_id, quantity, created_at FROM stock_movements WHERE movement_type = 'sale'),
+prd AS (
+  SELECT {utc_date('m.created_at')} AS date, sum(abs(m.quantity) * p.unit_price) AS product_revenue
+  FROM m JOIN products p ON p.id = m.product_id
+  WHERE {utc_date('m.created_at')} BETWEEN {_S} AND {_E} GROUP BY 1)
+SELECT coalesce(svc.date, prd.date) AS date,
+       CAST(coalesce(service_revenue, 0) + coalesce(product_revenue, 0) AS DECIMAL(20,2)) AS revenue,
+       CAST(coalesce(appointment_count, 0) AS BIGINT) AS appointment_count,
+       CAST(coalesce(service_revenue, 0) AS DECIMAL(20,2)) AS service_revenue,
+       CAST(coalesce(product_revenue, 0) AS DECIMAL(20,2)) AS product_revenue
+FROM svc FULL JOIN prd ON svc.date = prd.date
+"""
+
+REVENUE_TOTAL_SQL = f"""
+SELECT CAST(coalesce(sum(revenue), 0) AS DECIMAL(20,2)) AS total_revenue FROM ({REVENUE_BY_PERIOD_SQL}) d
+"""
+
+REVENUE_GROWTH_SQL = f"""
+WITH r AS (
+  SELECT revenue, row_number() OVER (ORDER BY date) AS rn, count(*) OVER () AS n FROM ({REVENUE_BY_PERIOD_SQL}) d),
+h AS (
+  SELECT CAST(coalesce(sum(CASE WHEN rn <= n // 2 THEN revenue END), 0) AS DECIMAL(20,2)) AS f,
+         CAST(coalesce(sum(CASE WHEN rn > n // 2 THEN revenue END), 0) AS DECIMAL(20,2)) AS s,
+         coalesce(max(n), 0) AS n
+  FROM r)
+SELECT f AS first_half, s AS second_half,
+       CASE WHEN n < 2 THEN 0.0 WHEN f = 0 THEN 100.0
+            ELSE CAST({half_up('1000 * CAST((s - f) * 100 AS HUGEINT)', 'CAST(f * 100 AS HUGEINT)')} AS DOUBLE) / 10 END
+         AS growth_pct
+FROM h
+"""
+
+TOP_SERVICES_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT id, service_id FROM appointments
+  WHERE status = 'completed' AND appointment_date BETWEEN {_S} AND {_E}),
+c AS (SELECT service_id, count(*) AS n FROM a GROUP BY 1),
+x AS (
+  SELECT s.id AS service_id, s.name AS service_name, k.name AS category_name,
+         CAST(coalesce(c.n, 0) AS BIGINT) AS booking_count, s.price
+  FROM services s JOIN service_categories k ON k.id = s.category_id LEFT JOIN c ON c.service_id = s.id)
+SELECT service_id, service_name, category_name, booking_count,
+       CAST(price * greatest(booking_count, 1) AS DECIMAL(20,2)) AS total_revenue,
+       CAST(price AS DECIMAL(10,2)) AS avg_price,
+       CAST(row_number() OVER (ORDER BY booking_count DESC, service_id) AS INTEGER) AS rank
+FROM x ORDER BY booking_count DESC, service_id LIMIT 10
+"""
+
+STAFF_PERFORMANCE_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT id, staff_id, service_id, appointment_date, status,
+         {tod('start_time')} AS s, {tod('end_time')} AS e
+  FROM appointments WHERE appointment_date BETWEEN {_S} AND {_E}),
+comp AS (
+  SELECT a.staff_id, count(*) AS n, sum(sv.price) AS rev, sum(e - s) AS secs
+  FROM a LEFT JOIN services sv ON sv.id = a.service_id WHERE status = 'completed' GROUP BY 1),
+w AS (SELECT staff_id, count(DISTINCT appointment_date) AS days FROM a GROUP BY 1)
+SELECT st.id AS staff_id, st.name AS staff_name,
+       CAST(coalesce(comp.n, 0) AS BIGINT) AS appointments_completed,
+       CAST(coalesce(comp.rev, 0) AS DECIMAL(20,2)) AS total_revenue,
+       CASE WHEN coalesce(comp.n, 0) > 0 THEN CAST(comp.secs AS DOUBLE) / comp.n END AS avg_service_seconds,
+       CASE WHEN coalesce(w.days, 0) = 0 THEN CAST(0 AS DECIMAL(20,2))
+            WHEN coalesce(comp.n, 0) = 0 THEN NULL
+            ELSE {hundredths(half_up('10000 * comp.secs', '28800 * w.days'))} END AS utilization_rate
+FROM staff st LEFT JOIN comp ON comp.staff_id = st.id LEFT JOIN w ON w.staff_id = st.id
+WHERE st.is_active
+"""
+
+_VISITS = f"SELECT id, email, service_price, {utc_date('created_at')} AS d FROM customers"
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH v AS ({_VISITS}),
+cohort AS (SELECT * FROM v WHERE d BETWEEN {_S} AND DATE '2024-01-31'),
+later AS (SELECT * FROM v WHERE d BETWEEN DATE '2024-01-31' AND {_E}),
+n AS (
+  SELECT (SELECT count(*) FROM cohort) AS c,
+         (SELECT count(*) FROM later l WHERE EXISTS (SELECT 1 FROM cohort k WHERE k.email = l.email)) AS r)
+SELECT CAST(c AS BIGINT) AS cohort_visits, CAST(r AS BIGINT) AS returned_visits,
+       CASE WHEN c = 0 THEN CAST(0 AS DECIMAL(20,2)) ELSE {pct('r', 'c')} END AS retention_rate
+FROM n
+"""
+
+CUSTOMER_SUMMARY_SQL = f"""
+WITH v AS ({_VISITS}),
+w AS (SELECT count(*) AS n, sum(service_price) AS spend FROM v WHERE d BETWEEN {_S} AND {_E}),
+r AS ({CUSTOMER_RETENTION_SQL})
+SELECT CAST(n AS BIGINT) AS new_customers, CAST(0 AS BIGINT) AS returning_customers,
+       CAST(CASE WHEN n > 0 THEN n END AS BIGINT) AS total_visits,
+       CASE WHEN n > 0 THEN {hundredths(half_up('CAST(spend * 10000 AS HUGEINT)', '100 * n'))} END AS avg_ticket_size,
+       r.retention_rate
+FROM w, r
+"""
+
+CUSTOMER_SUMMARY_BY_EMAIL_SQL = f"""
+WITH v AS ({_VISITS}),
+first_visit AS (SELECT email, min(d) AS first_day FROM v GROUP BY 1),
+w AS (SELECT * FROM v WHERE d BETWEEN DATE '2025-01-01' AND {_E}),
+people AS (SELECT email, count(DISTINCT d) AS days FROM w GROUP BY 1),
+spend AS (SELECT count(*) AS n, sum(service_price) AS s FROM w)
+SELECT CAST(count(*) FILTER (WHERE f.first_day >= DATE '2025-01-01') AS BIGINT) AS new_customers,
+       CAST(count(*) FILTER (WHERE f.first_day < DATE '2025-01-01') AS BIGINT) AS returning_customers,
+       CAST(coalesce(sum(p.days), 0) AS BIGINT) AS total_visits,
+       (SELECT CASE WHEN n > 0 THEN {hundredths(half_up('CAST(s * 10000 AS HUGEINT)', '100 * n'))} END FROM spend)
+         AS avg_ticket_size
+FROM people p JOIN first_visit f ON f.email = p.email
+"""
+
+CUSTOMER_RETENTION_BY_EMAIL_SQL = f"""
+WITH v AS ({_VISITS}),
+cohort AS (SELECT DISTINCT email FROM v WHERE d >= {_S} AND d < DATE '2024-01-31'),
+back AS (SELECT DISTINCT email FROM v WHERE d BETWEEN DATE '2024-01-31' AND {_E}),
+n AS (SELECT (SELECT count(*) FROM cohort) AS c,
+             (SELECT count(*) FROM cohort WHERE email IN (SELECT email FROM back)) AS r)
+SELECT CAST(c AS BIGINT) AS cohort_people, CAST(r AS BIGINT) AS returned_people,
+       CASE WHEN c = 0 THEN CAST(0 AS DECIMAL(20,2)) ELSE {pct('r', 'c')} END AS retention_rate
+FROM n
+"""
+
+CUSTOMER_PROFILES_SQL = f"""
+SELECT email, CAST(count(*) AS BIGINT) AS visits, min({utc_ts('created_at')}) AS first_visit,
+       max({utc_ts('created_at')}) AS last_visit, CAST(sum(service_price) AS DECIMAL(28,4)) AS total_spend,
+       CAST(count(DISTINCT service) AS BIGINT) AS distinct_services
+FROM customers GROUP BY email
+"""
+
+_COMPLETED = f"""
+  SELECT DISTINCT id, appointment_date, {tod('start_time')} AS s FROM appointments
+  WHERE status = 'completed' AND appointment_date BETWEEN {_S} AND {_E}"""
+
+PEAK_SLOTS_SQL = f"""
+WITH c AS ({_COMPLETED})
+SELECT CAST(s // 3600 AS INTEGER) AS hour, CAST(dayofweek(appointment_date) AS INTEGER) AS day_of_week,
+       CAST(count(*) AS BIGINT) AS appointment_count
+FROM c WHERE s IS NOT NULL GROUP BY 1, 2 ORDER BY appointment_count DESC, hour, day_of_week LIMIT 1
+"""
+
+APPOINTMENT_SUMMARY_SQL = f"""
+WITH a AS (SELECT DISTINCT id, appointment_date, status FROM appointments WHERE appointment_date BETWEEN {_S} AND {_E}),
+t AS (
+  SELECT count(*) AS total, count(*) FILTER (WHERE status = 'completed') AS done,
+         count(*) FILTER (WHERE status = 'cancelled') AS cancelled,
+         count(*) FILTER (WHERE status = 'no_show') AS no_show,
+         count(DISTINCT appointment_date) AS days
+  FROM a),
+p AS ({PEAK_SLOTS_SQL})
+SELECT CAST(total AS BIGINT) AS total_appointments, CAST(done AS BIGINT) AS completed_appointments,
+       CAST(cancelled AS BIGINT) AS cancelled_appointments, CAST(no_show AS BIGINT) AS no_show_appointments,
+       {pct('done', 'total')} AS completion_rate,
+       {hundredths(half_up('100 * total', 'days'))} AS avg_appointments_per_day,
+       p.hour AS peak_hour, p.day_of_week AS peak_day_of_week
+FROM t CROSS JOIN p
+"""
+

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairtime.functions.numeric import TOTAL
+from chairtime.functions.sqltext import utc_ts
 from chairtime.schema import INBOUND_MOVEMENT_TYPES, MOVEMENT_TYPES
 
 BALANCE_COLUMNS = [
@@ -198,7 +199,8 @@ def month_end_stock_value(inventory, movements, products, first_month_end, last_
     last = last_month_end if isinstance(last_month_end, dt.date) else dt.date.fromisoformat(last_month_end)
     n_months = (last.year - first.year) * 12 + (last.month - first.month) + 1
     month_start = first.replace(day=1)
-    hist = stock_balance_history(inventory, movements)
+    # A movement without a time is never "before" a month end.
+    hist = stock_balance_history(inventory, movements.filter(F.col("created_at").isNotNull()))
     monthly = hist.groupBy(
         "product_id", F.last_day(F.to_date("created_at")).alias("month_end")
     ).agg(F.max_by("balance_after", F.struct("created_at", "movement_id")).alias("balance"))
@@ -506,3 +508,163 @@ def validate_movements(batch: DataFrame, products: DataFrame) -> tuple[DataFrame
     ok = checked.filter(F.size("reasons") == 0).drop("reasons")
     bad = checked.filter(F.size("reasons") > 0)
     return ok, bad
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL (DuckDB dialect) stating the fold row by row, as the trigger
+# applies it: a running count of inbound movements per product in
+# (created_at, id) order decides which movements apply.
+
+
+def _fold_sql(movement_filter: str = "TRUE", part: str = "") -> str:
+    """CTEs ``snap``, ``o`` (movements with running inbound count k) and ``ap`` (applied ones)."""
+    by = f"{part}, " if part else ""
+    src = f"months JOIN m0 ON {movement_filter}" if part else f"m0 WHERE {movement_filter}"
+    cols = f"{part}, m0.*" if part else "m0.*"
+    return f"""
+m0 AS (SELECT DISTINCT id, product_id, movement_type, quantity, created_at FROM stock_movements
+       WHERE product_id IS NOT NULL),
+snap AS (SELECT product_id, current_stock, reserved_stock, available_stock, last_restock_date, last_sale_date
+         FROM inventory WHERE product_id IS NOT NULL),
+mv AS (SELECT {cols} FROM {src}),
+o AS (
+  SELECT mv.*, (s.product_id IS NOT NULL) AS has_snap,
+         sum(CASE WHEN movement_type IN ('purchase', 'return') THEN 1 ELSE 0 END)
+           OVER (PARTITION BY {by}mv.product_id ORDER BY created_at NULLS FIRST, id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS k
+  FROM mv LEFT JOIN snap s ON s.product_id = mv.product_id),
+ap AS (
+  SELECT *, (NOT has_snap AND k = 1 AND movement_type IN ('purchase', 'return')) AS creates
+  FROM o WHERE has_snap OR k >= 1)"""
+
+
+_BALANCES_SELECT = f"""
+agg AS (
+  SELECT product_id, sum(quantity) AS delta,
+         max(CASE WHEN movement_type = 'purchase' AND NOT creates THEN created_at END) AS rs,
+         max(CASE WHEN movement_type = 'sale' THEN created_at END) AS sl,
+         bool_or(creates) AS created
+  FROM ap GROUP BY 1),
+bal AS (
+  SELECT coalesce(s.product_id, a.product_id) AS product_id,
+         CAST(coalesce(s.current_stock, 0) + coalesce(a.delta, 0) AS INTEGER) AS current_stock,
+         CAST(CASE WHEN s.product_id IS NOT NULL THEN s.reserved_stock ELSE 0 END AS INTEGER) AS reserved_stock,
+         CAST(CASE WHEN s.product_id IS NOT NULL AND a.delta IS NULL THEN s.available_stock
+                   ELSE coalesce(s.current_stock, 0) + coalesce(a.delta, 0)
+                        - CASE WHEN s.product_id IS NOT NULL THEN s.reserved_stock ELSE 0 END END AS INTEGER)
+           AS available_stock,
+         {utc_ts('coalesce(a.rs, s.last_restock_date)')} AS last_restock_date,
+         {utc_ts('coalesce(a.sl, s.last_sale_date)')} AS last_sale_date
+  FROM snap s FULL JOIN agg a ON a.product_id = s.product_id
+  WHERE s.product_id IS NOT NULL OR a.created)"""
+
+BALANCES_CTE = "WITH " + _fold_sql() + "," + _BALANCES_SELECT
+
+APPLY_MOVEMENTS_SQL = BALANCES_CTE + "\nSELECT * FROM bal"
+
+LOST_MOVEMENTS_SQL = (
+    "WITH "
+    + _fold_sql()
+    + f"""
+SELECT id AS movement_id, product_id, movement_type, quantity, {utc_ts('created_at')} AS created_at
+FROM o WHERE NOT has_snap AND k = 0"""
+)
+
+STOCK_BALANCE_HISTORY_SQL = (
+    "WITH "
+    + _fold_sql()
+    + f"""
+SELECT ap.id AS movement_id, ap.product_id, {utc_ts('ap.created_at')} AS created_at, ap.quantity,
+       CAST(coalesce(s.current_stock, 0) + sum(ap.quantity) OVER (
+         PARTITION BY ap.product_id ORDER BY ap.created_at NULLS FIRST, ap.id
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS balance_after
+FROM ap LEFT JOIN snap s ON s.product_id = ap.product_id"""
+)
+
+MONTH_END_STOCK_VALUE_SQL = (
+    "WITH months AS (SELECT CAST(last_day(DATE '2024-01-01' + to_months(CAST(i AS INTEGER))) AS DATE) AS month_end "
+    "FROM range(18) t(i)),"
+    + _fold_sql("(m0.created_at AT TIME ZONE 'UTC') < CAST(months.month_end + 1 AS TIMESTAMP)", "month_end")
+    + """,
+agg AS (
+  SELECT month_end, product_id, sum(quantity) AS delta, bool_or(creates) AS created FROM ap GROUP BY 1, 2),
+bal AS (
+  SELECT months.month_end, s.product_id, s.current_stock + coalesce(a.delta, 0) AS stock
+  FROM months CROSS JOIN snap s LEFT JOIN agg a ON a.month_end = months.month_end AND a.product_id = s.product_id
+  UNION ALL
+  SELECT a.month_end, a.product_id, a.delta FROM agg a
+  WHERE a.created AND a.product_id NOT IN (SELECT product_id FROM snap))
+SELECT b.month_end, CAST(sum(b.stock) AS BIGINT) AS units,
+       CAST(coalesce(sum(b.stock * coalesce(p.cost_price, 0)), 0) AS DECIMAL(20,2)) AS cost_value,
+       CAST(coalesce(sum(b.stock * p.unit_price), 0) AS DECIMAL(20,2)) AS retail_value
+FROM bal b JOIN products p ON p.id = b.product_id GROUP BY 1"""
+)
+
+LOW_STOCK_PRODUCTS_SQL = (
+    BALANCES_CTE
+    + """
+SELECT p.id AS product_id, p.name AS product_name, p.sku, b.current_stock,
+       p.low_stock_threshold AS threshold, c.name AS category_name
+FROM products p JOIN bal b ON b.product_id = p.id LEFT JOIN product_categories c ON c.id = p.category_id
+WHERE p.is_active AND b.current_stock <= p.low_stock_threshold"""
+)
+
+PRODUCT_STOCK_STATUS_SQL = (
+    BALANCES_CTE
+    + """
+SELECT p.id AS product_id, p.name AS product_name, c.name AS category_name, p.unit_price,
+       CAST(coalesce(b.current_stock, 0) AS INTEGER) AS current_stock,
+       CASE WHEN coalesce(b.current_stock, 0) = 0 THEN 'Out of Stock'
+            WHEN coalesce(b.current_stock, 0) <= coalesce(p.low_stock_threshold, 0) THEN 'Low Stock'
+            ELSE 'In Stock' END AS status
+FROM products p LEFT JOIN bal b ON b.product_id = p.id LEFT JOIN product_categories c ON c.id = p.category_id"""
+)
+
+STOCK_OVERVIEW_SQL = (
+    BALANCES_CTE
+    + """
+SELECT CAST(count(*) AS BIGINT) AS total_products,
+       CAST(count(*) FILTER (WHERE coalesce(b.current_stock, 0) <= coalesce(p.low_stock_threshold, 0)) AS BIGINT)
+         AS low_stock_items,
+       CAST(coalesce(sum(coalesce(b.current_stock, 0) * p.unit_price), 0) AS DECIMAL(20,2)) AS total_value,
+       (SELECT CAST(count(*) AS BIGINT) FROM product_categories) AS categories
+FROM products p LEFT JOIN bal b ON b.product_id = p.id"""
+)
+
+TOP_MOVING_PRODUCTS_SQL = """
+WITH m AS (SELECT DISTINCT id, product_id, quantity FROM stock_movements
+           WHERE movement_type = 'sale' AND created_at >= TIMESTAMPTZ '2025-05-31 00:00:00+00')
+SELECT p.name, CAST(sum(abs(m.quantity)) AS BIGINT) AS quantity_sold,
+       CAST(row_number() OVER (ORDER BY sum(abs(m.quantity)) DESC, p.name) AS INTEGER) AS rank
+FROM m JOIN products p ON p.id = m.product_id GROUP BY p.name ORDER BY quantity_sold DESC, p.name LIMIT 5
+"""
+
+INVENTORY_SUMMARY_SQL = (
+    BALANCES_CTE
+    + f""",
+j AS (SELECT b.current_stock AS st, p.cost_price, p.unit_price, p.low_stock_threshold AS th
+      FROM products p JOIN bal b ON b.product_id = p.id WHERE p.is_active),
+t AS ({TOP_MOVING_PRODUCTS_SQL})
+SELECT CAST(count(*) AS BIGINT) AS total_products,
+       CAST(count(*) FILTER (WHERE st > 0 AND st <= th) AS BIGINT) AS low_stock_count,
+       CAST(count(*) FILTER (WHERE st = 0) AS BIGINT) AS out_of_stock_count,
+       CAST(sum(st * coalesce(cost_price, 0)) AS DECIMAL(20,2)) AS total_inventory_value,
+       CAST(sum(st * unit_price) AS DECIMAL(20,2)) AS total_retail_value,
+       CAST(sum(st * unit_price) - sum(st * coalesce(cost_price, 0)) AS DECIMAL(20,2)) AS potential_profit,
+       (SELECT CASE WHEN count(*) > 0 THEN list({{'name': name, 'quantity_sold': quantity_sold}} ORDER BY rank) END
+        FROM t) AS top_moving_products
+FROM j"""
+)
+
+RECENT_MOVEMENTS_SQL = f"""
+WITH m AS (SELECT DISTINCT * FROM stock_movements),
+n AS (SELECT * FROM m ORDER BY created_at DESC NULLS LAST, id DESC LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY n.created_at DESC NULLS LAST, n.id DESC) AS INTEGER) AS rank,
+       n.id, n.product_id, p.name AS product_name, n.movement_type, n.quantity, {utc_ts('n.created_at')} AS created_at,
+       n.quantity > 0 AS is_inbound, CAST(abs(n.quantity) AS INTEGER) AS abs_quantity
+FROM n LEFT JOIN products p ON p.id = n.product_id
+"""
+
+OPEN_INVENTORY_SQL = """
+SELECT id AS product_id, 50 AS current_stock, 0 AS reserved_stock, 50 AS available_stock FROM products
+"""
