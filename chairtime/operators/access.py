@@ -175,3 +175,26 @@ def promote_admins(users: DataFrame, user_roles: DataFrame, emails: DataFrame, n
     changes = found.select("user_id", F.lit(ADMIN).alias("role"))
     table, _ = upsert_roles(user_roles, changes, caller="", caller_is_admin=True, now=now)
     return table, rejects
+
+
+# ---------------------------------------------------------------- reference SQL
+
+VISIBLE_ROWS_SQL = """
+WITH v AS (SELECT user_id AS viewer_id, coalesce(bool_or(role = 'admin'), false) AS is_admin FROM user_roles
+           WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT v.viewer_id, v.is_admin,
+       (SELECT CAST(count(*) AS BIGINT) FROM customers c WHERE v.is_admin OR c.user_id = v.viewer_id) AS visible_visits,
+       (SELECT CAST(count(DISTINCT a.id) AS BIGINT) FROM appointments a
+        WHERE v.is_admin OR a.created_by = v.viewer_id
+           OR EXISTS (SELECT 1 FROM customers c WHERE c.id = a.customer_id AND c.user_id = v.viewer_id))
+         AS visible_appointments,
+       (SELECT CAST(count(DISTINCT id) AS BIGINT) FROM online_booking_requests) AS visible_requests,
+       (SELECT CAST(count(DISTINCT id) AS BIGINT) FROM stock_movements) AS visible_movements,
+       (SELECT CAST(count(*) AS BIGINT) FROM user_roles r WHERE r.user_id = v.viewer_id) AS own_role_rows
+FROM v
+"""
+
+ADMIN_USERS_SQL = """
+SELECT user_id, role, created_at AT TIME ZONE 'UTC' AS created_at FROM user_roles
+WHERE user_id IS NOT NULL AND role = 'admin'
+"""

@@ -168,3 +168,34 @@ def record_visits(entries: DataFrame, services: DataFrame, user: str, now: dt.da
     )
     return visits, checked.filter(F.size("reasons") > 0).select("entry_id", "reasons")
 
+
+
+# ---------------------------------------------------------------- reference SQL
+
+STAFF_LISTING_SQL = "SELECT id, name, email, phone, role FROM staff WHERE is_active"
+
+SERVICE_CATALOG_SQL = """
+SELECT s.id, s.name, s.price, s.duration_minutes, s.display_order, c.name AS category_name,
+       coalesce(c.name, '') || ' - ' || s.name || ' ($' || rtrim(rtrim(CAST(s.price AS VARCHAR), '0'), '.') || ')'
+         AS label
+FROM services s LEFT JOIN service_categories c ON c.id = s.category_id WHERE s.is_active
+"""
+
+SERVICES_BY_CATEGORY_SQL = """
+WITH s AS (SELECT s.*, coalesce(c.name, 'Uncategorized') AS category_name
+           FROM services s LEFT JOIN service_categories c ON c.id = s.category_id WHERE s.is_active),
+d AS (SELECT name AS category_name, arg_min(description, (display_order, id)) AS description
+      FROM service_categories WHERE is_active GROUP BY 1)
+SELECT s.category_name, d.description, CAST(count(*) AS BIGINT) AS service_count,
+       list(s.name ORDER BY s.display_order, s.id) AS services
+FROM s LEFT JOIN d ON d.category_name = s.category_name GROUP BY s.category_name, d.description
+"""
+
+CUSTOMER_VISITS_SQL = """
+WITH v AS (SELECT user_id AS viewer_id, bool_or(role = 'admin') AS is_admin FROM user_roles
+           WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT v.viewer_id, c.id AS visit_id, c.name, c.email, c.service, c.service_price,
+       c.created_at AT TIME ZONE 'UTC' AS created_at,
+       CASE WHEN v.is_admin THEN substr(c.user_id, 1, 8) END AS owner_prefix
+FROM v JOIN customers c ON v.is_admin OR c.user_id = v.viewer_id
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chairtime.functions.intervals import blocking_appointments, blocks
+from chairtime.functions.sqltext import tod
 from chairtime.functions.timeofday import at_time_of_day, seconds_of_timestamp, weekday_sunday0
 
 SLOT_STEP_SECONDS = 900
@@ -322,3 +323,93 @@ def mark_experts(skills: DataFrame, staff: DataFrame, services: DataFrame, categ
         "service_id",
         (F.coalesce(F.col("is_expert"), F.lit(False)) | F.col("_hit").isNotNull()).alias("is_expert"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL (DuckDB dialect): one correlated NOT EXISTS per probe or slot.
+
+_LIVE = f"""
+live AS (
+  SELECT DISTINCT id, staff_id, appointment_date, {tod('start_time')} AS s, {tod('end_time')} AS e
+  FROM appointments
+  WHERE status IS NOT NULL AND status NOT IN ('cancelled', 'no_show') AND staff_id IS NOT NULL)"""
+
+
+def _overlaps(ps: str, pe: str) -> str:
+    return f"((b.s <= {ps} AND b.e > {ps}) OR (b.s < {pe} AND b.e >= {pe}) OR (b.s >= {ps} AND b.e <= {pe}))"
+
+
+CHECK_AVAILABILITY_SQL = f"""
+WITH {_LIVE},
+r AS (SELECT DISTINCT id, staff_id, service_id, preferred_date, {tod('preferred_time')} AS ps FROM online_booking_requests),
+p AS (SELECT r.id, r.staff_id, r.preferred_date, r.ps, r.ps + 60 * s.duration_minutes AS pe
+      FROM r JOIN services s ON s.id = r.service_id)
+SELECT p.id AS request_id, p.staff_id, p.preferred_date, CAST(p.ps AS INTEGER) AS start_time,
+       CAST(p.pe AS INTEGER) AS end_time,
+       NOT EXISTS (SELECT 1 FROM live b WHERE b.staff_id = p.staff_id AND b.appointment_date = p.preferred_date
+                   AND {_overlaps('p.ps', 'p.pe')}) AS is_available
+FROM p
+"""
+
+DOUBLE_BOOKINGS_SQL = f"""
+WITH {_LIVE}
+SELECT a.id AS appointment_id, a.staff_id, a.appointment_date, CAST(count(DISTINCT b.id) AS BIGINT) AS conflict_count
+FROM live a JOIN live b ON b.staff_id = a.staff_id AND b.appointment_date = a.appointment_date AND b.id <> a.id
+     AND {_overlaps('a.s', 'a.e')}
+GROUP BY 1, 2, 3
+"""
+
+_SHIFTS = f"""
+sh AS (SELECT staff_id, day_of_week, {tod('start_time')} AS ss, {tod('end_time')} AS se FROM staff_schedules
+       WHERE is_available)"""
+
+AVAILABLE_SLOTS_SQL = f"""
+WITH {_LIVE}, {_SHIFTS},
+r AS (SELECT DISTINCT r.id, r.staff_id, r.preferred_date, 60 * s.duration_minutes AS d
+      FROM online_booking_requests r JOIN services s ON s.id = r.service_id
+      WHERE r.staff_id IS NOT NULL AND s.duration_minutes > 0),
+c AS (SELECT r.id, r.staff_id, r.preferred_date, r.d, sh.ss, sh.se
+      FROM r JOIN sh ON sh.staff_id = r.staff_id AND sh.day_of_week = dayofweek(r.preferred_date)
+      WHERE sh.ss + r.d <= sh.se),
+slots AS (SELECT id, staff_id, preferred_date, d, unnest(generate_series(ss, se - d, 900)) AS ps FROM c)
+SELECT id AS request_id, CAST(ps AS INTEGER) AS start_time, CAST(ps + d AS INTEGER) AS end_time
+FROM slots x
+WHERE NOT EXISTS (SELECT 1 FROM live b WHERE b.staff_id = x.staff_id AND b.appointment_date = x.preferred_date
+                  AND {_overlaps('x.ps', 'x.ps + x.d')})
+"""
+
+FREE_SLOTS_ALL_STAFF_SQL = f"""
+WITH {_LIVE}, {_SHIFTS},
+days AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2025-06-30', INTERVAL 1 DAY)) AS DATE) AS date),
+c AS (SELECT sh.staff_id, days.date, sh.ss, sh.se FROM days JOIN sh ON sh.day_of_week = dayofweek(days.date)
+      WHERE sh.ss + 1800 <= sh.se),
+slots AS (SELECT staff_id, date, unnest(generate_series(ss, se - 1800, 900)) AS ps FROM c)
+SELECT staff_id, date, CAST(ps AS INTEGER) AS start_time, CAST(ps + 1800 AS INTEGER) AS end_time
+FROM slots x
+WHERE NOT EXISTS (SELECT 1 FROM live b WHERE b.staff_id = x.staff_id AND b.appointment_date = x.date
+                  AND {_overlaps('x.ps', 'x.ps + 1800')})
+"""
+
+CALENDAR_EVENTS_SQL = f"""
+WITH a AS (SELECT DISTINCT id, customer_id, staff_id, service_id, appointment_date, status,
+                  {tod('start_time')} AS s, {tod('end_time')} AS e
+           FROM appointments WHERE status IS NOT NULL AND status <> 'cancelled')
+SELECT a.id,
+       (CASE WHEN c.name IS NULL OR c.name = '' THEN 'Unknown' ELSE c.name END) || ' - ' ||
+       (CASE WHEN v.name IS NULL OR v.name = '' THEN 'Service' ELSE v.name END) AS title,
+       CAST(a.appointment_date AS TIMESTAMP) + to_seconds(a.s) AS start_at,
+       CAST(a.appointment_date AS TIMESTAMP) + to_seconds(a.e) AS end_at,
+       a.status, c.name AS customer_name, st.name AS staff_name, v.name AS service_name
+FROM a LEFT JOIN customers c ON c.id = a.customer_id LEFT JOIN staff st ON st.id = a.staff_id
+     LEFT JOIN services v ON v.id = a.service_id
+"""
+
+EXPAND_SCHEDULES_SQL = """
+SELECT s.id AS staff_id, d.day_of_week, 32400 AS start_time, 68400 AS end_time, true AS is_available
+FROM staff s CROSS JOIN (SELECT CAST(unnest(range(1, 7)) AS INTEGER) AS day_of_week) d WHERE s.is_active
+"""
+
+ASSIGN_SKILLS_SQL = """
+SELECT st.id AS staff_id, sv.id AS service_id, false AS is_expert
+FROM staff st CROSS JOIN services sv WHERE st.is_active AND sv.is_active
+"""
