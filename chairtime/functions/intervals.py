@@ -25,7 +25,12 @@ def is_blocking_status(status: Column) -> Column:
 
 
 def blocking_appointments(appointments):
-    """Distinct live appointments as (staff_id, appointment_date, id, s, e)."""
+    """Distinct live appointments as (staff_id, appointment_date, id, s, e).
+
+    Hash-partitioned by (staff_id, appointment_date): the de-duplication,
+    the interval joins on those keys and per-appointment counts then share
+    one shuffle, and a staff-day is a naturally bounded key.
+    """
     return (
         appointments.filter(is_blocking_status(F.col("status")) & F.col("staff_id").isNotNull())
         .select(
@@ -35,5 +40,6 @@ def blocking_appointments(appointments):
             F.col("start_time").alias("s"),
             F.col("end_time").alias("e"),
         )
-        .dropDuplicates(["id"])
+        .repartition("staff_id", "appointment_date")
+        .distinct()
     )

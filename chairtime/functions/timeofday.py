@@ -20,13 +20,11 @@ SECONDS_PER_DAY = 86400
 def tod_seconds(col: Column | str) -> Column:
     """Seconds since midnight of ``HH:MM[:SS]`` text; NULL for anything else."""
     c = F.col(col) if isinstance(col, str) else col
-    h = F.regexp_extract(c, TIME_OF_DAY_PATTERN, 1)
-    m = F.regexp_extract(c, TIME_OF_DAY_PATTERN, 2)
-    s = F.regexp_extract(c, TIME_OF_DAY_PATTERN, 4)
+    # One pattern check; the accepted shapes have fixed positions.
     seconds = (
-        h.cast("int") * 3600
-        + m.cast("int") * 60
-        + F.when(s == "", F.lit(0)).otherwise(s.cast("int"))
+        F.substring(c, 1, 2).cast("int") * 3600
+        + F.substring(c, 4, 2).cast("int") * 60
+        + F.when(F.length(c) == 8, F.substring(c, 7, 2).cast("int")).otherwise(F.lit(0))
     )
     return F.when(c.rlike(TIME_OF_DAY_PATTERN), seconds).cast("int")
 

@@ -49,7 +49,7 @@ def own_appointments(appointments: DataFrame, customers: DataFrame, viewer_ids:
         .join(v, F.col("_owner") == v["viewer_id"], "inner")
         .drop("_visit_id", "_owner")
     )
-    return by_creator.unionByName(by_owner).dropDuplicates(["viewer_id", "id"])
+    return by_creator.unionByName(by_owner).distinct()
 
 
 def visible_rows(user_roles, customers, appointments, requests, movements) -> DataFrame:

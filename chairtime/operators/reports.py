@@ -41,16 +41,20 @@ def _ts_range(col: str, start: DateLike, end: DateLike) -> Column:
     return (F.col(col) >= F.lit(lo).cast("timestamp")) & (F.col(col) < F.lit(hi).cast("timestamp"))
 
 
-def completed_appointments(appointments: DataFrame, start: DateLike, end: DateLike, scope=()) -> DataFrame:
-    """Completed appointments with a date in the window, each id once."""
-    return (
-        appointments.filter(
-            (F.col("status") == "completed")
-            & F.col("appointment_date").between(_d(start), _d(end))
-        )
-        .select(*scope, "id", "appointment_date", "staff_id", "service_id", "start_time", "end_time")
-        .dropDuplicates([*scope, "id"])
-    )
+def completed_appointments(appointments: DataFrame, start: DateLike, end: DateLike, scope=(), cluster=None) -> DataFrame:
+    """Completed appointments with a date in the window, each id once.
+
+    Copies of an appointment are identical rows, so ``distinct`` removes them
+    as a hash aggregate. ``cluster`` hash-partitions first by keys that the
+    caller groups by next, so the de-duplication and that grouping share one
+    shuffle.
+    """
+    df = appointments.filter(
+        (F.col("status") == "completed") & F.col("appointment_date").between(_d(start), _d(end))
+    ).select(*scope, "id", "appointment_date", "staff_id", "service_id", "start_time", "end_time")
+    if cluster:
+        df = df.repartition(*cluster)
+    return df.distinct()
 
 
 def sales(movements: DataFrame, start: DateLike | None = None, end: DateLike | None = None, scope=()) -> DataFrame:
@@ -63,7 +67,7 @@ def sales(movements: DataFrame, start: DateLike | None = None, end: DateLike | N
     return (
         movements.filter(cond)
         .select(*scope, "id", "product_id", "quantity", "created_at")
-        .dropDuplicates([*scope, "id"])
+        .distinct()
     )
 
 
@@ -79,7 +83,7 @@ def service_revenue_daily(appointments, services, start, end, scope=()) -> DataF
     """
     scope = list(scope)
     per_service = (
-        completed_appointments(appointments, start, end, scope)
+        completed_appointments(appointments, start, end, scope, cluster=[*scope, "appointment_date", "service_id"])
         .groupBy(*scope, F.col("appointment_date").alias("date"), "service_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -235,32 +239,34 @@ def staff_performance(staff, appointments, services, start, end, day_hours: int
     appointment, as a percentage (uncapped); 0 without worked days and NULL
     with worked days but nothing completed.
     """
+    # Partitioned by staff-day: de-duplication and the first two groupings
+    # share this one shuffle.
     appts = (
         appointments.filter(
             F.col("appointment_date").between(_d(start), _d(end)) & F.col("staff_id").isNotNull()
         )
         .select("id", "staff_id", "appointment_date", "service_id", "status", "start_time", "end_time")
-        .dropDuplicates(["id"])
+        .repartition("staff_id", "appointment_date")
+        .distinct()
     )
     done = F.col("status") == "completed"
-    per_service_day = appts.groupBy("staff_id", "appointment_date", "service_id").agg(
+    # Hours and worked days: per staff-day (no new shuffle), then per employee.
+    per_day = appts.groupBy("staff_id", "appointment_date").agg(
         F.count(F.when(done, 1)).alias("n"),
         F.sum(F.when(done, (F.col("end_time") - F.col("start_time")).cast("long"))).alias("secs"),
     )
-    priced = per_service_day.join(
-        services.select(F.col("id").alias("service_id"), "price"), "service_id", "left"
+    work = per_day.groupBy("staff_id").agg(
+        F.sum("n").alias("n"), F.sum("secs").alias("secs"), F.count(F.lit(1)).alias("worked_days")
     )
-    per_day = priced.groupBy("staff_id", "appointment_date").agg(
-        F.sum("n").alias("n"),
-        F.sum(F.col("price") * F.col("n")).alias("revenue"),
-        F.sum("secs").alias("secs"),
-    )
-    per_staff = per_day.groupBy("staff_id").agg(
-        F.sum("n").alias("n"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("secs").alias("secs"),
-        F.count(F.lit(1)).alias("worked_days"),
+    # Revenue: completed counts per (employee, service) are small, so the
+    # catalogue join happens after the aggregation, never on the fact rows.
+    per_service = appts.filter(done).groupBy("staff_id", "service_id").agg(F.count(F.lit(1)).alias("k"))
+    revenue = (
+        per_service.join(services.select(F.col("id").alias("service_id"), "price"), "service_id", "left")
+        .groupBy("staff_id")
+        .agg(F.sum(F.col("price") * F.col("k")).alias("revenue"))
     )
+    per_staff = work.join(revenue, "staff_id", "left")
     active = staff.filter(F.coalesce(F.col("is_active"), F.lit(False))).select(
         F.col("id").alias("staff_id"), F.col("name").alias("staff_name")
     )
@@ -268,7 +274,7 @@ def staff_performance(staff, appointments, services, start, end, day_hours: int
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     worked = F.coalesce(F.col("worked_days"), F.lit(0))
     util = F.round(
-        F.col("secs").cast("decimal(20,0)") / (F.lit(36 * day_hours) * worked).cast("decimal(20,0)"), 2
+        F.col("secs").cast("decimal(20,0)") / (F.lit(36 * day_hours) * nonzero(worked)).cast("decimal(20,0)"), 2
     )
     return j.select(
         "staff_id",
@@ -480,7 +486,7 @@ def appointment_daily(appointments, start, end, scope=()) -> DataFrame:
     appts = (
         appointments.filter(F.col("appointment_date").between(_d(start), _d(end)))
         .select(*scope, "id", "appointment_date", "status")
-        .dropDuplicates([*scope, "id"])
+        .distinct()
     )
     return appts.groupBy(*scope, F.col("appointment_date").alias("date")).agg(
         F.count(F.lit(1)).alias("n"),

@@ -55,7 +55,7 @@ def check_availability(probes: DataFrame, appointments: DataFrame, exclude_col:
 
 def request_probes(requests: DataFrame, services: DataFrame) -> DataFrame:
     """Each booking request with a known service as a probe of its preferred slot."""
-    r = requests.select("id", "staff_id", "service_id", "preferred_date", "preferred_time").dropDuplicates(["id"])
+    r = requests.select("id", "staff_id", "service_id", "preferred_date", "preferred_time").distinct()
     s = services.select(F.col("id").alias("service_id"), "duration_minutes")
     j = r.join(s, "service_id", "inner")
     return j.select(
@@ -96,9 +96,10 @@ def double_bookings(appointments: DataFrame) -> DataFrame:
         F.col("a.appointment_date").alias("appointment_date"),
         F.col("b.id").alias("other"),
     )
-    return pairs.groupBy("appointment_id", "staff_id", "appointment_date").agg(
-        F.count_distinct("other").cast("long").alias("conflict_count")
-    )
+    # Both sides hold each id once, so the pairs are distinct and a count suffices.
+    return pairs.groupBy("staff_id", "appointment_date", "appointment_id").agg(
+        F.count(F.lit(1)).cast("long").alias("conflict_count")
+    ).select("appointment_id", "staff_id", "appointment_date", "conflict_count")
 
 
 def shift_slots(days: DataFrame, schedules: DataFrame, step: int = SLOT_STEP_SECONDS) -> DataFrame:
@@ -143,7 +144,7 @@ def available_slots(requests: DataFrame, services: DataFrame, schedules: DataFra
     r = (
         requests.filter(F.col("staff_id").isNotNull())
         .select("id", "staff_id", "service_id", "preferred_date")
-        .dropDuplicates(["id"])
+        .distinct()
         .join(services.select(F.col("id").alias("service_id"), "duration_minutes"), "service_id", "inner")
         .filter(F.col("duration_minutes") > 0)
         .select(
@@ -183,7 +184,7 @@ def calendar_events(appointments: DataFrame, customers: DataFrame, staff: DataFr
     a = (
         appointments.filter(F.col("status").isNotNull() & (F.col("status") != "cancelled"))
         .select("id", "customer_id", "staff_id", "service_id", "appointment_date", "start_time", "end_time", "status")
-        .dropDuplicates(["id"])
+        .distinct()
     )
     j = (
         a.join(customers.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name")), "customer_id", "left")
@@ -216,7 +217,7 @@ def book_slots(entries: DataFrame, user: str, now: dt.datetime) -> tuple[DataFra
     Customer, employee and service are required. Returns (appointments,
     rejected entries with reasons).
     """
-    e = entries.dropDuplicates(["entry_id"]).withColumn(
+    e = entries.distinct().withColumn(
         "reasons",
         _reasons(
             F.when(F.col("customer_id").isNull(), F.lit("customer_id is required")),
@@ -251,7 +252,7 @@ def quick_book(entries: DataFrame, services: DataFrame) -> tuple[DataFrame, Data
     s = services.filter(F.coalesce(F.col("is_active"), F.lit(False))).select(
         F.col("id").alias("service_id"), "duration_minutes", "price", F.lit(True).alias("_active")
     )
-    e = entries.dropDuplicates(["entry_id"]).join(s, "service_id", "left")
+    e = entries.distinct().join(s, "service_id", "left")
     e = e.withColumn(
         "reasons",
         _reasons(

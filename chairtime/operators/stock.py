@@ -48,7 +48,7 @@ def ledger_rows(movements: DataFrame) -> DataFrame:
     return (
         movements.filter(F.col("product_id").isNotNull())
         .select("id", "product_id", "movement_type", "quantity", "created_at")
-        .dropDuplicates(["id"])
+        .distinct()
     )
 
 
@@ -261,7 +261,7 @@ def top_moving_products(movements, products, as_of, days: int = 30, limit: int =
     s = (
         movements.filter((F.col("movement_type") == "sale") & (F.col("created_at") >= F.lit(since).cast("timestamp")))
         .select("id", "product_id", "quantity")
-        .dropDuplicates(["id"])
+        .distinct()
         .groupBy("product_id")
         .agg(F.sum(F.abs(F.col("quantity").cast("long"))).alias("units"))
     )
@@ -376,7 +376,7 @@ def stock_overview(products, categories, balances) -> DataFrame:
 def recent_movements(movements, products, limit: int = 10) -> DataFrame:
     """The newest ledger rows (ties to the larger id), with product name."""
     order = [F.col("created_at").desc_nulls_last(), F.col("id").desc()]
-    newest = movements.dropDuplicates(["id"]).orderBy(*order).limit(limit)
+    newest = movements.distinct().orderBy(*order).limit(limit)
     j = newest.join(products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name")), "product_id", "left")
     return j.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
@@ -401,7 +401,7 @@ def record_movements(entries: DataFrame, user: str, now: dt.datetime) -> tuple[D
     damage are negated (a typed negative becomes positive). Returns
     (accepted rows, rejected entries with reasons).
     """
-    e = entries.dropDuplicates(["entry_id"])
+    e = entries.distinct()
     reasons = F.filter(
         F.array(
             F.when(F.col("product_id").isNull(), F.lit("product_id is required")),
@@ -516,14 +516,14 @@ def validate_movements(batch: DataFrame, products: DataFrame) -> tuple[DataFrame
 # (created_at, id) order decides which movements apply.
 
 
-def _fold_sql(movement_filter: str = "TRUE", part: str = "") -> str:
+def _fold_sql(movement_filter: str = "TRUE", part: str = "", accepted: str = "TRUE") -> str:
     """CTEs ``snap``, ``o`` (movements with running inbound count k) and ``ap`` (applied ones)."""
     by = f"{part}, " if part else ""
     src = f"months JOIN m0 ON {movement_filter}" if part else f"m0 WHERE {movement_filter}"
     cols = f"{part}, m0.*" if part else "m0.*"
     return f"""
 m0 AS (SELECT DISTINCT id, product_id, movement_type, quantity, created_at FROM stock_movements
-       WHERE product_id IS NOT NULL),
+       WHERE product_id IS NOT NULL AND {accepted}),
 snap AS (SELECT product_id, current_stock, reserved_stock, available_stock, last_restock_date, last_sale_date
          FROM inventory WHERE product_id IS NOT NULL),
 mv AS (SELECT {cols} FROM {src}),
@@ -560,6 +560,18 @@ bal AS (
 
 BALANCES_CTE = "WITH " + _fold_sql() + "," + _BALANCES_SELECT
 
+# Balances over only the movements a checked delivery accepts.
+ACCEPTED_BALANCES_SQL = (
+    "WITH "
+    + _fold_sql(
+        accepted="movement_type IN ('purchase', 'sale', 'adjustment', 'return', 'damage') "
+        "AND product_id IN (SELECT id FROM products)"
+    )
+    + ","
+    + _BALANCES_SELECT
+    + "\nSELECT * FROM bal"
+)
+
 APPLY_MOVEMENTS_SQL = BALANCES_CTE + "\nSELECT * FROM bal"
 
 LOST_MOVEMENTS_SQL = (

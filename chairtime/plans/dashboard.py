@@ -34,16 +34,6 @@ KPI_COLUMNS = [
     "avg_ticket_size",
 ]
 
-_ZERO = {
-    "total_revenue": F.lit(0).cast(TOTAL),
-    "growth_pct": F.lit(0.0),
-    "total_appointments": F.lit(0).cast("long"),
-    "completion_rate": F.lit(0).cast(TOTAL),
-    "new_customers": F.lit(0).cast("long"),
-    "retention_rate": F.lit(0).cast(TOTAL),
-    "avg_ticket_size": F.lit(0).cast(TOTAL),
-}
-
 _TYPES = {
     "total_revenue": TOTAL,
     "growth_pct": "double",
@@ -56,7 +46,8 @@ _TYPES = {
 
 
 def _kpi(c: str) -> Column:
-    return F.coalesce(F.col(c), _ZERO[c]).cast(_TYPES[c]).alias(c)
+    """The figure, with a missing or NULL value as 0."""
+    return F.coalesce(F.col(c), F.lit(0).cast(_TYPES[c])).cast(_TYPES[c]).alias(c)
 
 
 def _figures(daily_revenue: DataFrame, appt_summary: DataFrame, cust_summary: DataFrame, keys: DataFrame, scope: list[str]) -> DataFrame:

@@ -69,6 +69,10 @@ def stock_movement_ingest(spark: SparkSession, batch_dir: str, data_dir: str | N
     return write_table(balances, out_path)
 
 
+# Reference SQL: the balances a delivery of the whole ledger table leads to.
+STOCK_MOVEMENT_INGEST_SQL = B.ACCEPTED_BALANCES_SQL
+
+
 def append_movements_once(ledger: DataFrame, batch: DataFrame, out_path: str) -> DataFrame:
     """Write ledger plus the batch rows it lacks (each id once) to a new folder."""
     return write_table(B.append_movements_once(ledger, batch), out_path)

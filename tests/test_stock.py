@@ -25,3 +25,14 @@ CASES = [
 def test_stock_matches_reference_sql(spark, data_root, folder, name, job, sql):
     d = f"{data_root}/{folder}"
     assert_same(spark_rows(job(spark, d)), sql_rows(duck(d), sql), f"{name}@{folder}")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_balances_match_accepted_fold(spark, data_root, folder):
+    from chairtime.plans.writes import STOCK_MOVEMENT_INGEST_SQL, stock_movement_ingest
+
+    d = f"{data_root}/{folder}"
+    first = spark_rows(stock_movement_ingest(spark, d))
+    assert_same(first, sql_rows(duck(d), STOCK_MOVEMENT_INGEST_SQL), f"ingest@{folder}")
+    # A rerun of the same delivery leaves the balances unchanged.
+    assert_same(spark_rows(stock_movement_ingest(spark, d)), first, f"ingest rerun@{folder}")
