@@ -33,7 +33,8 @@ def _blocked(probes: DataFrame, appointments: DataFrame, key: list[str], ps: str
         & blocks(F.col("b.s"), F.col("b.e"), F.col(f"p.{ps}"), F.col(f"p.{pe}"))
     )
     if exclude:
-        cond = cond & (F.col("b._appt_id") != F.col(f"p.{exclude}"))
+        # A probe without an appointment to exclude excludes nothing.
+        cond = cond & (F.col(f"p.{exclude}").isNull() | (F.col("b._appt_id") != F.col(f"p.{exclude}")))
     return probes.alias("p").join(b.alias("b"), cond, "left_semi").select(*[F.col(f"p.{k}") for k in key])
 
 
