@@ -74,25 +74,38 @@ def dashboard_figures(t: Tables, start, end, scope=(), appointments=None, custom
     return svc, prd, R.appointment_summary(appointments, start, end, scope), R.customer_summary(customers, start, end, 30, scope)
 
 
+# Scope key of the admins' shared computation over every row; a login id never
+# starts with a NUL character.
+ALL_ROWS = "\u0000all rows"
+
+
 def dashboard_kpis(t: Tables, as_of=AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """One headline row per login with a role row, over the rows it may see."""
+    """One headline row per login with a role row, over the rows it may see.
+
+    One scoped pass computes every figure: each ordinary login's visible
+    rows form its own scope, and all rows form one more scope that every
+    admin shares. Ledger sales are visible to everyone, so the daily retail
+    side is computed once and attached to each scope.
+    """
     start = as_of - dt.timedelta(days=days)
     vw = A.viewers(t.user_roles)
-    # Admins: one computation over every row, attached to each admin.
-    svc, prd, appt, cust = dashboard_figures(t, start, as_of)
-    admin_row = _figures(R.combine_daily(svc, prd), appt, cust, None, [])
-    admins = vw.filter("is_admin").select("viewer_id").crossJoin(admin_row)
-    # Ordinary logins: one scoped pass over their visible rows. Ledger sales
-    # are visible to everyone, so the daily retail side is shared by all.
     ordinary = vw.filter(~F.col("is_admin")).select("viewer_id")
-    own_visits = A.own_visits(t.customers, ordinary)
-    own_appts = A.own_appointments(t.appointments, t.customers, ordinary)
+    everything = F.lit(ALL_ROWS).alias("viewer_id")
+    visits = A.own_visits(t.customers, ordinary).unionByName(t.customers.select("*", everything))
+    appts = A.own_appointments(t.appointments, t.customers, ordinary).unionByName(
+        t.appointments.select("*", everything)
+    )
+    keys = ordinary.unionByName(t.user_roles.sparkSession.range(1).select(everything))
     scope = ["viewer_id"]
-    svc_s, _, appt_s, cust_s = dashboard_figures(t, start, as_of, scope, own_appts, own_visits)
-    prd_s = ordinary.crossJoin(prd)
-    daily_s = R.combine_daily(svc_s, prd_s, scope)
-    users = _figures(daily_s, appt_s, cust_s, ordinary, scope)
-    return admins.unionByName(users).withColumnRenamed("viewer_id", "user_id")
+    svc, prd, appt, cust = dashboard_figures(t, start, as_of, scope, appts, visits)
+    # Scopes (logins) and active days are both small.
+    daily = R.combine_daily(svc, keys.crossJoin(prd), scope)
+    figures = _figures(daily, appt, cust, keys, scope)
+    logins = vw.select(
+        F.col("viewer_id").alias("user_id"),
+        F.when(F.col("is_admin"), F.lit(ALL_ROWS)).otherwise(F.col("viewer_id")).alias("viewer_id"),
+    )
+    return logins.join(figures, "viewer_id", "inner").select("user_id", *KPI_COLUMNS)
 
 
 def _expand_to_windows(df: DataFrame, first: dt.date, last: dt.date, days: int, date_col: str = "date") -> DataFrame:
