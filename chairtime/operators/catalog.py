@@ -18,6 +18,13 @@ def _active(df: DataFrame) -> DataFrame:
     return df.filter(F.coalesce(F.col("is_active"), F.lit(False)))
 
 
+def listing(df: DataFrame, order_by: list[str], active_only: bool = True) -> DataFrame:
+    """A picker list: active rows (when the table has the flag) in display order, ties by id."""
+    if active_only and "is_active" in df.columns:
+        df = _active(df)
+    return df.orderBy(*order_by, "id")
+
+
 def staff_listing(staff: DataFrame) -> DataFrame:
     """Active employees for pickers, by name."""
     return _active(staff).select("id", "name", "email", "phone", "role").orderBy("name", "id")

@@ -18,8 +18,8 @@ from chairtime.operators import scheduling as C
 from chairtime.operators import stock as B
 from chairtime.plans.defaults import AS_OF, SPAN_END, SPAN_START
 from chairtime.schema import typed_schema
-from chairtime.session import use_utc
-from chairtime.sources.tables import Tables, read_table
+from chairtime.session import use_utc, work_path
+from chairtime.sources.tables import Tables, read_table, write_table
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -176,5 +176,18 @@ def user_directory(spark, data_dir) -> DataFrame:
     return A.user_directory(logins, t.user_roles)
 
 
-def validate_tables(spark, data_dir) -> DataFrame:
-    return I.validate_tables(_t(spark, data_dir))
+def validate_tables(spark, data_dir, out_dir: str | None = None) -> DataFrame:
+    """Every constraint violation of the fact tables.
+
+    Each checked table is also split, under ``out_dir`` (a fresh folder by
+    default), into ``<table>/valid`` (identical copies kept once) and
+    ``<table>/quarantine`` (rows with the rules they break).
+    """
+    t = _t(spark, data_dir)
+    root = out_dir or work_path(spark, "validated")
+    stored = write_table(I.validate_tables(t), f"{root}/violations")
+    for name in I.CHECKED_TABLES:
+        valid, quarantined = I.split_valid(getattr(t, name), stored.filter(F.col("table_name") == name))
+        write_table(valid, f"{root}/{name}/valid")
+        write_table(quarantined, f"{root}/{name}/quarantine")
+    return stored
