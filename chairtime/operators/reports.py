@@ -702,3 +702,39 @@ SELECT CAST(total AS BIGINT) AS total_appointments, CAST(done AS BIGINT) AS comp
 FROM t CROSS JOIN p
 """
 
+
+
+def no_show_rate_by_customer(appointments, customers) -> DataFrame:
+    """Per customer email: appointments, no-shows, cancellations and their rates.
+
+    An appointment belongs to the email of the visit it names; appointments
+    without a known visit are left out. Counts are grouped by email with
+    map-side partial aggregation, so a placeholder email shared by many walk-ins
+    never gathers in one task.
+    """
+    a = appointments.select("id", "customer_id", "status").distinct()
+    v = customers.select(F.col("id").alias("customer_id"), "email")
+    per = a.join(v, "customer_id", "inner").groupBy("email").agg(
+        F.count(F.lit(1)).alias("appointments"),
+        F.count(F.when(F.col("status") == "no_show", 1)).alias("no_shows"),
+        F.count(F.when(F.col("status") == "cancelled", 1)).alias("cancellations"),
+    )
+    return per.select(
+        "email",
+        F.col("appointments").cast("long"),
+        F.col("no_shows").cast("long"),
+        F.col("cancellations").cast("long"),
+        ratio_pct(F.col("no_shows"), F.col("appointments")).alias("no_show_rate"),
+        ratio_pct(F.col("cancellations"), F.col("appointments")).alias("cancellation_rate"),
+    )
+
+
+NO_SHOW_RATE_BY_CUSTOMER_SQL = f"""
+WITH a AS (SELECT DISTINCT id, customer_id, status FROM appointments),
+j AS (SELECT c.email, a.status FROM a JOIN customers c ON c.id = a.customer_id),
+g AS (SELECT email, count(*) AS n, count(*) FILTER (WHERE status = 'no_show') AS ns,
+             count(*) FILTER (WHERE status = 'cancelled') AS cx FROM j GROUP BY email)
+SELECT email, CAST(n AS BIGINT) AS appointments, CAST(ns AS BIGINT) AS no_shows, CAST(cx AS BIGINT) AS cancellations,
+       {pct('ns', 'n')} AS no_show_rate, {pct('cx', 'n')} AS cancellation_rate
+FROM g
+"""

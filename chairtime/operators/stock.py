@@ -25,8 +25,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chairtime.functions.numeric import TOTAL
-from chairtime.functions.sqltext import utc_ts
+from chairtime.functions.numeric import TOTAL, nonzero
+from chairtime.functions.sqltext import half_up, hundredths, utc_ts
 from chairtime.schema import INBOUND_MOVEMENT_TYPES, MOVEMENT_TYPES
 
 BALANCE_COLUMNS = [
@@ -680,3 +680,63 @@ FROM n LEFT JOIN products p ON p.id = n.product_id
 OPEN_INVENTORY_SQL = """
 SELECT id AS product_id, 50 AS current_stock, 0 AS reserved_stock, 50 AS available_stock FROM products
 """
+
+
+def reorder_suggestions(products, balances, movements, as_of, days: int = 30, cover_days: int = 14) -> DataFrame:
+    """Units to order per active product to cover ``cover_days`` of sales.
+
+    The sales rate is the units sold over the ``days`` days up to and
+    including ``as_of`` (UTC dates), divided by ``days``. The suggestion is
+    ceil(rate * cover_days) minus the current balance, never negative;
+    days_of_cover is the balance over the rate (NULL without sales).
+    """
+    as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
+    lo = dt.datetime.combine(as_of - dt.timedelta(days=days - 1), dt.time())
+    hi = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
+    sold = (
+        movements.filter(
+            (F.col("movement_type") == "sale")
+            & (F.col("created_at") >= F.lit(lo).cast("timestamp"))
+            & (F.col("created_at") < F.lit(hi).cast("timestamp"))
+        )
+        .select("id", "product_id", "quantity")
+        .distinct()
+        .groupBy("product_id")
+        .agg(F.sum(F.abs(F.col("quantity").cast("long"))).alias("sold"))
+    )
+    j = (
+        products.filter(F.coalesce(F.col("is_active"), F.lit(False)))
+        .select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
+        .join(balances.select("product_id", "current_stock"), "product_id", "inner")
+        .join(sold, "product_id", "left")
+    )
+    units = F.coalesce(F.col("sold"), F.lit(0))
+    need = F.ceil(units.cast("decimal(20,0)") * F.lit(cover_days) / F.lit(days)).cast("long")
+    return j.select(
+        "product_id",
+        "product_name",
+        F.col("current_stock").cast("int"),
+        units.cast("long").alias("units_sold"),
+        F.round(units.cast("decimal(20,0)") / F.lit(days), 4).cast("decimal(20,4)").alias("daily_rate"),
+        F.when(units > 0, F.round(F.col("current_stock").cast("decimal(20,0)") * F.lit(days) / nonzero(units).cast("decimal(20,0)"), 2))
+        .cast("decimal(20,2)")
+        .alias("days_of_cover"),
+        F.greatest(need - F.col("current_stock"), F.lit(0)).cast("long").alias("suggested_order"),
+    )
+
+
+REORDER_SUGGESTIONS_SQL = (
+    BALANCES_CTE
+    + f""",
+s AS (SELECT product_id, sum(abs(quantity)) AS sold FROM (
+        SELECT DISTINCT id, product_id, quantity FROM stock_movements
+        WHERE movement_type = 'sale' AND created_at >= TIMESTAMPTZ '2025-06-01 00:00:00+00'
+          AND created_at < TIMESTAMPTZ '2025-07-01 00:00:00+00') x GROUP BY 1)
+SELECT p.id AS product_id, p.name AS product_name, b.current_stock, CAST(coalesce(s.sold, 0) AS BIGINT) AS units_sold,
+       CAST(CAST(coalesce(s.sold, 0) AS DECIMAL(20,4)) / 30 AS DECIMAL(20,4)) AS daily_rate,
+       CASE WHEN coalesce(s.sold, 0) > 0 THEN {hundredths(half_up('100 * 30 * b.current_stock', 's.sold'))} END AS days_of_cover,
+       CAST(greatest(CAST(ceil(coalesce(s.sold, 0) * 14 / 30.0) AS BIGINT) - b.current_stock, 0) AS BIGINT)
+         AS suggested_order
+FROM products p JOIN bal b ON b.product_id = p.id LEFT JOIN s ON s.product_id = p.id WHERE p.is_active
+"""
+)

@@ -106,6 +106,10 @@ def confirmable_requests(spark, data_dir) -> DataFrame:
     return D.confirmable_requests(t.online_booking_requests, t.services, t.staff_schedules, t.appointments)
 
 
+def request_conversion(spark, data_dir) -> DataFrame:
+    return D.request_conversion(_t(spark, data_dir).online_booking_requests)
+
+
 # ---------------------------------------------------------------- stock
 
 
@@ -154,6 +158,11 @@ def recent_movements(spark, data_dir, limit=10) -> DataFrame:
     return B.recent_movements(t.stock_movements, t.products, limit)
 
 
+def reorder_suggestions(spark, data_dir, as_of=AS_OF, days=30, cover_days=14) -> DataFrame:
+    t = _t(spark, data_dir)
+    return B.reorder_suggestions(t.products, _balances(t), t.stock_movements, as_of, days, cover_days)
+
+
 def open_inventory(spark, data_dir, quantity=50) -> DataFrame:
     return B.open_inventory(_t(spark, data_dir).products, quantity)
 

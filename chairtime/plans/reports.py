@@ -88,3 +88,8 @@ def inventory_summary(spark, data_dir, as_of=AS_OF) -> DataFrame:
     t = _t(spark, data_dir)
     balances = B.apply_movements(t.inventory, t.stock_movements)
     return B.inventory_summary(t.products, balances, t.stock_movements, as_of)
+
+
+def no_show_rate_by_customer(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    return R.no_show_rate_by_customer(t.appointments, t.customers)

@@ -25,6 +25,7 @@ CASES = [
     ("visible_rows", O.visible_rows, A.VISIBLE_ROWS_SQL),
     ("admin_users", O.admin_users, A.ADMIN_USERS_SQL),
     ("validate_tables", O.validate_tables, I.VALIDATE_TABLES_SQL),
+    ("request_conversion", O.request_conversion, D.REQUEST_CONVERSION_SQL),
 ]
 
 

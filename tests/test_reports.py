@@ -17,6 +17,7 @@ CASES = [
     ("customer_profiles", P.customer_profiles, R.CUSTOMER_PROFILES_SQL),
     ("peak_slots", P.peak_slots, R.PEAK_SLOTS_SQL),
     ("appointment_summary", P.appointment_summary, R.APPOINTMENT_SUMMARY_SQL),
+    ("no_show_rate_by_customer", P.no_show_rate_by_customer, R.NO_SHOW_RATE_BY_CUSTOMER_SQL),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     ("inventory_summary", P.inventory_summary, B.INVENTORY_SUMMARY_SQL),
     ("recent_movements", O.recent_movements, B.RECENT_MOVEMENTS_SQL),
     ("open_inventory", O.open_inventory, B.OPEN_INVENTORY_SQL),
+    ("reorder_suggestions", O.reorder_suggestions, B.REORDER_SUGGESTIONS_SQL),
 ]
 
 
