@@ -434,7 +434,7 @@ def customer_profiles(customers) -> DataFrame:
 def approx_distinct_customers_by_month(customers, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct emails per calendar month of visits."""
     month = F.trunc(F.to_date("created_at"), "month")
-    return customers.groupBy(month.alias("month")).agg(
+    return customers.filter(F.col("created_at").isNotNull()).groupBy(month.alias("month")).agg(
         F.approx_count_distinct("email", rsd).cast("double").alias("estimate"),
         F.count(F.lit(1)).cast("long").alias("visits"),
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chairtime.functions.timeofday import tod_seconds
 from chairtime.schema import RAW, TIME_COLUMNS
+from chairtime.session import checkpoint_root
 
 
 def table_path(base: str, table: str) -> str:
@@ -83,6 +84,7 @@ def append_missing(rows: DataFrame, path: str, key: str = "id") -> DataFrame:
     nothing. Returns the rows that were appended.
     """
     spark = rows.sparkSession
+    checkpoint_root(spark)
     if path_exists(spark, path):
         existing = spark.read.schema(rows.schema).parquet(path)
         fresh = insert_missing(existing, rows, key)

@@ -26,3 +26,19 @@ CASES = [
 def test_report_matches_reference_sql(spark, data_root, folder, name, job, sql):
     d = f"{data_root}/{folder}"
     assert_same(spark_rows(job(spark, d)), sql_rows(duck(d), sql), f"{name}@{folder}")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_approx_distinct_emails_within_five_percent(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    exact = dict(sql_rows(duck(d), """
+        SELECT CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE), count(DISTINCT email)
+        FROM customers WHERE created_at IS NOT NULL GROUP BY 1"""))
+    visits = dict(sql_rows(duck(d), """
+        SELECT CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE), count(*)
+        FROM customers WHERE created_at IS NOT NULL GROUP BY 1"""))
+    got = {r["month"]: (r["estimate"], r["visits"]) for r in P.approx_distinct_customers_by_month(spark, d).collect()}
+    assert set(got) == set(exact)
+    for m, (estimate, n) in got.items():
+        assert abs(estimate - exact[m]) <= 0.05 * exact[m], m
+        assert n == visits[m]
