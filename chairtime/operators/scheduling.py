@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chairtime.functions.intervals import blocking_appointments, blocks
+from chairtime.functions.joins import bounded_broadcast
 from chairtime.functions.sqltext import tod
 from chairtime.functions.timeofday import at_time_of_day, seconds_of_timestamp, weekday_sunday0
 
@@ -300,11 +301,11 @@ def assign_skills(staff: DataFrame, services: DataFrame) -> DataFrame:
     """Every active employee paired with every active service.
 
     The result is by definition the product of two catalogue tables; the
-    service side is the catalogue and is broadcast.
+    service side is broadcast when its size check passes.
     """
     st = staff.filter(F.coalesce(F.col("is_active"), F.lit(False))).select(F.col("id").alias("staff_id"))
     sv = services.filter(F.coalesce(F.col("is_active"), F.lit(False))).select(F.col("id").alias("service_id"))
-    return st.crossJoin(F.broadcast(sv)).select("staff_id", "service_id", F.lit(False).alias("is_expert"))
+    return st.crossJoin(bounded_broadcast(sv)).select("staff_id", "service_id", F.lit(False).alias("is_expert"))
 
 
 def mark_experts(skills: DataFrame, staff: DataFrame, services: DataFrame, categories: DataFrame, rules: DataFrame) -> DataFrame:
