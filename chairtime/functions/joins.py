@@ -16,3 +16,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     the rows, and a larger table is left to Spark's own join choice.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def left_join_nullable_key(big: DataFrame, small: DataFrame, key: str) -> DataFrame:
+    """``big`` left-joined to ``small`` on ``key``, with NULL-key rows kept out of the join.
+
+    A left join keeps rows whose key is NULL, and a hash shuffle sends all of
+    them to one partition. They can never match, so they skip the join and
+    get NULL columns from ``small`` directly.
+    """
+    extra = [f for f in small.schema.fields if f.name != key]
+    matched = big.filter(F.col(key).isNotNull()).join(small, key, "left")
+    unmatched = big.filter(F.col(key).isNull()).select(
+        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
+    )
+    return matched.unionByName(unmatched)

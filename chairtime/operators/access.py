@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chairtime.functions.ids import stable_id
+from chairtime.functions.joins import left_join_nullable_key
 
 ADMIN = "admin"
 DEFAULT_ROLE = "user"
@@ -96,7 +97,7 @@ def authorize_writes(changes: DataFrame, customers: DataFrame, user_roles: DataF
         F.col("user_id").alias("actor")
     ).distinct().withColumn("_admin", F.lit(True))
     owners = customers.select(F.col("id").alias("customer_id"), F.col("user_id").alias("_owner"))
-    j = changes.join(admins, "actor", "left").join(owners, "customer_id", "left")
+    j = left_join_nullable_key(changes.join(admins, "actor", "left"), owners, "customer_id")
     allowed = F.col("actor").isNotNull() & (
         F.coalesce(F.col("_admin"), F.lit(False))
         | ((F.col("actor") == F.col("created_by")) & (F.col("_owner") == F.col("actor")))

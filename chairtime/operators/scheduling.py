@@ -183,13 +183,24 @@ def calendar_events(appointments: DataFrame, customers: DataFrame, staff: DataFr
     The title is "customer - service" with 'Unknown' and 'Service' standing
     in for a missing or empty name; start and end are local timestamps.
     """
-    a = (
-        appointments.filter(F.col("status").isNotNull() & (F.col("status") != "cancelled"))
-        .select("id", "customer_id", "staff_id", "service_id", "appointment_date", "start_time", "end_time", "status")
+    base = appointments.filter(F.col("status").isNotNull() & (F.col("status") != "cancelled")).select(
+        "id", "customer_id", "staff_id", "service_id", "appointment_date", "start_time", "end_time", "status"
+    )
+    visits = customers.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
+    # Partitioned by visit: the de-duplication and the join to the visits
+    # share one shuffle. Appointments without a visit (a NULL key would all
+    # hash to one partition) skip both.
+    with_visit = (
+        base.filter(F.col("customer_id").isNotNull())
+        .repartition("customer_id")
         .distinct()
+        .join(visits, "customer_id", "left")
+    )
+    without_visit = (
+        base.filter(F.col("customer_id").isNull()).distinct().withColumn("customer_name", F.lit(None).cast("string"))
     )
     j = (
-        a.join(customers.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name")), "customer_id", "left")
+        with_visit.unionByName(without_visit)
         .join(staff.select(F.col("id").alias("staff_id"), F.col("name").alias("staff_name")), "staff_id", "left")
         .join(services.select(F.col("id").alias("service_id"), F.col("name").alias("service_name")), "service_id", "left")
     )
