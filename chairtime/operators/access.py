@@ -105,6 +105,135 @@ def authorize_writes(changes: DataFrame, customers: DataFrame, user_roles: DataF
     return j.select("appointment_id", "actor", F.coalesce(allowed, F.lit(False)).alias("is_allowed"))
 
 
+# Who may read each table: "owner_or_admin", "own_row", "reader" (creator,
+# visit owner or admin), "signed_in", "anyone", "admin" or "nobody".
+READ_RULES: dict[str, str] = {
+    "customers": "owner_or_admin",
+    "user_roles": "own_row",
+    "appointments": "reader",
+    "appointment_services": "nobody",
+    "staff": "signed_in",
+    "staff_services": "signed_in",
+    "staff_schedules": "signed_in",
+    "business_hours": "signed_in",
+    "services": "signed_in",
+    "service_categories": "signed_in",
+    "service_addons": "signed_in",
+    "online_booking_requests": "signed_in",
+    "business_info": "anyone",
+    "products": "signed_in",
+    "product_categories": "signed_in",
+    "inventory": "signed_in",
+    "stock_movements": "signed_in",
+    "supplier_orders": "admin",
+    "supplier_order_items": "admin",
+}
+
+
+def rows_visible_to(df: DataFrame, table: str, user: str | None, user_roles: DataFrame, customers: DataFrame) -> DataFrame:
+    """The rows of ``table`` that one caller may read (``user`` None is anonymous).
+
+    The caller's admin flag is a one-row aggregate over the role table, and
+    visit ownership for appointments is a join to that caller's own visits,
+    so the filter is applied by Spark before any report runs on the rows.
+    """
+    rule = READ_RULES[table]
+    if user is None:
+        return df if rule == "anyone" else df.limit(0)
+    if rule in ("signed_in", "anyone"):
+        return df
+    if rule == "nobody":
+        return df.limit(0)
+    flag = user_roles.agg(
+        F.coalesce(F.max((F.col("user_id") == F.lit(user)) & (F.col("role") == ADMIN)), F.lit(False)).alias("_admin")
+    )
+    # A one-row flag attached to every row.
+    flagged = df.crossJoin(flag)
+    admin = F.col("_admin")
+    if rule == "admin":
+        cond = admin
+    elif rule == "own_row":
+        cond = F.col("user_id") == F.lit(user)
+    elif rule == "owner_or_admin":
+        cond = admin | (F.col("user_id") == F.lit(user))
+    else:
+        mine = customers.filter(F.col("user_id") == F.lit(user)).select(F.col("id").alias("_mine")).distinct()
+        flagged = flagged.join(mine, flagged["customer_id"] == mine["_mine"], "left")
+        cond = admin | (F.col("created_by") == F.lit(user)) | F.col("_mine").isNotNull()
+    return flagged.filter(F.coalesce(cond, F.lit(False))).select(*df.columns)
+
+
+# Who may write each table, by action. "admin": an admin login; "signed_in":
+# any login; "anyone": also anonymous callers; "nobody": no one; other rules
+# are row rules handled in ``authorize_changes``.
+WRITE_RULES: dict[str, dict[str, str]] = {
+    "customers": {"insert": "owner", "update": "owner", "delete": "owner"},
+    "user_roles": {"insert": "nobody", "update": "nobody", "delete": "nobody"},
+    "appointments": {"insert": "creator_owner_or_admin", "update": "reader", "delete": "admin"},
+    "appointment_services": {"insert": "nobody", "update": "nobody", "delete": "nobody"},
+    "staff": {"insert": "admin", "update": "admin", "delete": "admin"},
+    "staff_services": {"insert": "nobody", "update": "nobody", "delete": "nobody"},
+    "staff_schedules": {"insert": "nobody", "update": "nobody", "delete": "nobody"},
+    "business_hours": {"insert": "nobody", "update": "nobody", "delete": "nobody"},
+    "services": {"insert": "admin", "update": "admin", "delete": "admin"},
+    "service_categories": {"insert": "admin", "update": "admin", "delete": "admin"},
+    "service_addons": {"insert": "admin", "update": "admin", "delete": "admin"},
+    "online_booking_requests": {"insert": "anyone", "update": "signed_in", "delete": "nobody"},
+    "business_info": {"insert": "admin", "update": "admin", "delete": "admin"},
+    "products": {"insert": "admin", "update": "admin", "delete": "admin"},
+    "product_categories": {"insert": "admin", "update": "admin", "delete": "admin"},
+    "inventory": {"insert": "admin", "update": "admin", "delete": "admin"},
+    "stock_movements": {"insert": "own_name", "update": "nobody", "delete": "nobody"},
+    "supplier_orders": {"insert": "admin", "update": "admin", "delete": "admin"},
+    "supplier_order_items": {"insert": "admin", "update": "admin", "delete": "admin"},
+}
+
+
+def authorize_changes(changes: DataFrame, table: str, customers: DataFrame, user_roles: DataFrame) -> DataFrame:
+    """Adds ``is_allowed`` to a batch of changes to ``table``.
+
+    ``changes`` carries ``actor`` (NULL for an anonymous caller), ``action``
+    ('insert', 'update' or 'delete') and the structs ``old`` and ``new`` (the
+    row before and after; NULL where the action has none). An update must
+    pass for both the old and the new row. Admin status and visit owners come
+    from equi-joins, so a batch of any size is checked in one pass.
+    """
+    rules = WRITE_RULES[table]
+    admins = user_roles.filter((F.col("role") == ADMIN) & F.col("user_id").isNotNull()).select(
+        F.col("user_id").alias("actor")
+    ).distinct().withColumn("_admin", F.lit(True))
+    c = changes.join(admins, "actor", "left")
+    needs_owner = table == "appointments"
+    if needs_owner:
+        owners = customers.select(F.col("id").alias("_visit"), F.col("user_id").alias("_owner"))
+        for side in ("old", "new"):
+            o = owners.withColumnRenamed("_visit", f"_{side}_visit").withColumnRenamed("_owner", f"_{side}_owner")
+            c = left_join_nullable_key(c.withColumn(f"_{side}_visit", F.col(f"{side}.customer_id")), o, f"_{side}_visit")
+    actor = F.col("actor")
+    signed_in = actor.isNotNull()
+    admin = signed_in & F.coalesce(F.col("_admin"), F.lit(False))
+
+    def row_rule(rule: str, side: str):
+        r = F.col(side)
+        if rule == "owner":
+            return signed_in & (r["user_id"] == actor)
+        if rule == "own_name":
+            return signed_in & (r["created_by"] == actor)
+        if rule == "creator_owner_or_admin":
+            return admin | (signed_in & (r["created_by"] == actor) & (F.col(f"_{side}_owner") == actor))
+        if rule == "reader":
+            return admin | (signed_in & ((r["created_by"] == actor) | (F.col(f"_{side}_owner") == actor)))
+        return {"admin": admin, "signed_in": signed_in, "anyone": F.lit(True), "nobody": F.lit(False)}[rule]
+
+    allowed = (
+        F.when(F.col("action") == "insert", row_rule(rules["insert"], "new"))
+        .when(F.col("action") == "update", row_rule(rules["update"], "old") & row_rule(rules["update"], "new"))
+        .when(F.col("action") == "delete", row_rule(rules["delete"], "old"))
+        .otherwise(F.lit(False))
+    )
+    return c.select(*changes.columns, F.coalesce(allowed, F.lit(False)).alias("is_allowed"))
+
+
 def admin_users(user_roles: DataFrame) -> DataFrame:
     """Logins holding exactly the 'admin' role, with the role row's timestamp."""
     return user_roles.filter(F.col("user_id").isNotNull() & (F.col("role") == ADMIN)).select(

@@ -34,3 +34,23 @@ CASES = [
 def test_operation_matches_reference_sql(spark, data_root, folder, name, job, sql):
     d = f"{data_root}/{folder}"
     assert_same(spark_rows(job(spark, d)), sql_rows(duck(d), sql), f"{name}@{folder}")
+
+
+def test_row_filter_per_caller_matches_visible_counts(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from chairtime.sources.tables import Tables
+
+    t = Tables(spark, f"{data_root}/odd")
+    counts = {r["viewer_id"]: r for r in O.visible_rows(spark, f"{data_root}/odd").collect()}
+    for viewer, want in counts.items():
+        visits = A.rows_visible_to(t.customers, "customers", viewer, t.user_roles, t.customers)
+        appts = A.rows_visible_to(t.appointments, "appointments", viewer, t.user_roles, t.customers)
+        roles = A.rows_visible_to(t.user_roles, "user_roles", viewer, t.user_roles, t.customers)
+        assert visits.count() == want["visible_visits"]
+        assert appts.select("id").distinct().count() == want["visible_appointments"]
+        assert roles.count() == want["own_role_rows"]
+    assert A.rows_visible_to(t.services, "services", None, t.user_roles, t.customers).count() == 0
+    assert A.rows_visible_to(t.customers, "customers", "nobody-at-all", t.user_roles, t.customers).count() == 0
+    assert A.rows_visible_to(t.staff, "staff", "nobody-at-all", t.user_roles, t.customers).count() == t.staff.count()
+    assert A.rows_visible_to(t.staff, "appointment_services", "x", t.user_roles, t.customers.filter(F.lit(False))).count() == 0

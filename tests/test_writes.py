@@ -186,3 +186,34 @@ def test_service_label_uses_shortest_price(spark):
     ])
     labels = dict((r["id"], r["label"]) for r in E.service_catalog(services, categories).collect())
     assert labels == {"v1": "Hands - Mani ($42)", "v2": " - Tidy  ($9.5)", "v3": " - Free ($0)"}
+
+
+def test_write_rules_by_table_and_action(spark):
+    from chairtime.operators import access as A
+
+    roles = make(spark, "user_roles", [{"id": "r1", "user_id": "boss", "role": "admin"},
+                                       {"id": "r2", "user_id": "u1", "role": "user"}])
+    customers = make(spark, "customers", [{"id": "c1", "user_id": "u1"}, {"id": "c2", "user_id": "u2"}])
+    appt = "struct<created_by:string,customer_id:string>"
+    changes = spark.createDataFrame([
+        ("k1", "u1", "insert", None, ("u1", "c1")),          # creator who owns the visit
+        ("k2", "u1", "insert", None, ("u1", "c2")),          # visit owned by someone else
+        ("k3", "boss", "insert", None, ("x", None)),         # admin
+        ("k4", None, "insert", None, ("u1", "c1")),          # anonymous
+        ("k5", "u1", "update", ("u1", "c2"), ("u1", "c1")),  # created it, so may read it
+        ("k6", "u1", "update", ("x", "c2"), ("u1", "c1")),   # old row not readable
+        ("k7", "u1", "delete", ("u1", "c1"), None),          # only admins delete
+        ("k8", "boss", "delete", ("u1", "c1"), None),
+    ], f"change_id string, actor string, action string, old {appt}, new {appt}")
+    got = dict((r["change_id"], r["is_allowed"]) for r in A.authorize_changes(changes, "appointments", customers, roles).collect())
+    assert got == {"k1": True, "k2": False, "k3": True, "k4": False, "k5": True, "k6": False, "k7": False, "k8": True}
+    reqs = spark.createDataFrame([("q1", None, "insert", None, ("a",)), ("q2", None, "update", ("a",), ("b",)),
+                                  ("q3", "u1", "update", ("a",), ("b",)), ("q4", "boss", "delete", ("a",), None)],
+                                 "change_id string, actor string, action string, old struct<x:string>, new struct<x:string>")
+    got = dict((r["change_id"], r["is_allowed"]) for r in A.authorize_changes(reqs, "online_booking_requests", customers, roles).collect())
+    assert got == {"q1": True, "q2": False, "q3": True, "q4": False}
+    visits = spark.createDataFrame([("v1", "u1", "update", ("u1",), ("u1",)), ("v2", "boss", "update", ("u1",), ("u1",)),
+                                    ("v3", "u1", "update", ("u1",), ("u2",))],
+                                   "change_id string, actor string, action string, old struct<user_id:string>, new struct<user_id:string>")
+    got = dict((r["change_id"], r["is_allowed"]) for r in A.authorize_changes(visits, "customers", customers, roles).collect())
+    assert got == {"v1": True, "v2": False, "v3": False}
