@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chairtime.functions.numeric import TOTAL, exact_ratio, ratio_pct
+from chairtime.functions.sqltext import half_up, hundredths, pct, tod, utc_date
 from chairtime.operators import access as A
 from chairtime.operators import reports as R
 from chairtime.plans.defaults import AS_OF, LOOKBACK_DAYS
@@ -186,3 +187,109 @@ def dashboard_kpis_job(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS) -> Data
 
 def dashboard_kpis_backfill_job(spark, data_dir, first=dt.date(2024, 1, 31), last=AS_OF, days=LOOKBACK_DAYS) -> DataFrame:
     return dashboard_kpis_backfill(Tables(use_utc(spark), data_dir), first, last, days)
+
+
+# ---------------------------------------------------------------- reference SQL
+# The admin row for every as_of from 2024-01-31 to 2025-06-30, each window
+# [as_of - 30, as_of] computed on its own (DuckDB dialect).
+
+DASHBOARD_KPIS_BACKFILL_SQL = f"""
+WITH days AS (SELECT CAST(unnest(generate_series(DATE '2024-01-31', DATE '2025-06-30', INTERVAL 1 DAY)) AS DATE) AS as_of),
+a AS (SELECT DISTINCT id, appointment_date, service_id, status, {tod('start_time')} AS s FROM appointments),
+svc AS (
+  SELECT d.as_of, a.appointment_date AS date, sum(coalesce(v.price, 0)) AS rev
+  FROM days d JOIN a ON a.status = 'completed' AND a.appointment_date BETWEEN d.as_of - 30 AND d.as_of
+  LEFT JOIN services v ON v.id = a.service_id GROUP BY 1, 2),
+m AS (SELECT DISTINCT id, product_id, quantity, created_at FROM stock_movements WHERE movement_type = 'sale'),
+sales AS (SELECT {utc_date('m.created_at')} AS date, sum(abs(m.quantity) * p.unit_price) AS rev
+          FROM m JOIN products p ON p.id = m.product_id GROUP BY 1),
+prd AS (SELECT d.as_of, x.date, x.rev FROM days d JOIN sales x ON x.date BETWEEN d.as_of - 30 AND d.as_of),
+daily AS (
+  SELECT coalesce(svc.as_of, prd.as_of) AS as_of, coalesce(svc.date, prd.date) AS date,
+         coalesce(svc.rev, 0) + coalesce(prd.rev, 0) AS revenue
+  FROM svc FULL JOIN prd ON svc.as_of = prd.as_of AND svc.date = prd.date),
+rv AS (SELECT as_of, revenue, row_number() OVER (PARTITION BY as_of ORDER BY date) AS rn,
+              count(*) OVER (PARTITION BY as_of) AS n FROM daily),
+g AS (SELECT as_of, CAST(sum(revenue) AS DECIMAL(20,2)) AS total,
+             CAST(sum(CASE WHEN rn <= n // 2 THEN revenue ELSE 0 END) AS DECIMAL(20,2)) AS f,
+             CAST(sum(CASE WHEN rn > n // 2 THEN revenue ELSE 0 END) AS DECIMAL(20,2)) AS s, max(n) AS n
+      FROM rv GROUP BY 1),
+ap AS (SELECT d.as_of, count(*) AS total,
+              count(*) FILTER (WHERE status = 'completed') AS done,
+              count(*) FILTER (WHERE status = 'completed' AND s IS NOT NULL) AS peaked
+       FROM days d JOIN a ON a.appointment_date BETWEEN d.as_of - 30 AND d.as_of GROUP BY 1),
+v AS (SELECT email, service_price, {utc_date('created_at')} AS dd FROM customers),
+cs AS (SELECT d.as_of, count(*) AS n, sum(v.service_price) AS sp
+       FROM days d JOIN v ON v.dd BETWEEN d.as_of - 30 AND d.as_of GROUP BY 1),
+rt AS (
+  SELECT d.as_of,
+         (SELECT count(*) FROM v WHERE v.dd BETWEEN d.as_of - 30 AND d.as_of) AS c,
+         (SELECT count(*) FROM v l WHERE l.dd = d.as_of AND EXISTS (
+            SELECT 1 FROM v k WHERE k.email = l.email AND k.dd BETWEEN d.as_of - 30 AND d.as_of)) AS r
+  FROM days d)
+SELECT d.as_of,
+       coalesce(g.total, CAST(0 AS DECIMAL(20,2))) AS total_revenue,
+       CASE WHEN coalesce(g.n, 0) < 2 THEN 0.0 WHEN g.f = 0 THEN 100.0
+            ELSE CAST({half_up('1000 * CAST((g.s - g.f) * 100 AS HUGEINT)', 'CAST(g.f * 100 AS HUGEINT)')} AS DOUBLE) / 10
+       END AS growth_pct,
+       CAST(CASE WHEN ap.peaked > 0 THEN ap.total ELSE 0 END AS BIGINT) AS total_appointments,
+       CASE WHEN ap.peaked > 0 THEN {pct('ap.done', 'ap.total')} ELSE CAST(0 AS DECIMAL(20,2)) END AS completion_rate,
+       CAST(coalesce(cs.n, 0) AS BIGINT) AS new_customers,
+       CASE WHEN rt.c = 0 THEN CAST(0 AS DECIMAL(20,2)) ELSE {pct('rt.r', 'rt.c')} END AS retention_rate,
+       CASE WHEN coalesce(cs.n, 0) > 0 THEN {hundredths(half_up('CAST(cs.sp * 10000 AS HUGEINT)', '100 * cs.n'))}
+            ELSE CAST(0 AS DECIMAL(20,2)) END AS avg_ticket_size
+FROM days d LEFT JOIN g ON g.as_of = d.as_of LEFT JOIN ap ON ap.as_of = d.as_of
+     LEFT JOIN cs ON cs.as_of = d.as_of LEFT JOIN rt ON rt.as_of = d.as_of
+"""
+
+# The headline row per login as of 2025-06-30 over [2025-05-31, 2025-06-30],
+# each login's visible rows found by correlated EXISTS.
+DASHBOARD_KPIS_SQL = f"""
+WITH vw AS (SELECT user_id AS viewer, coalesce(bool_or(role = 'admin'), false) AS adm FROM user_roles
+            WHERE user_id IS NOT NULL GROUP BY 1),
+a0 AS (SELECT DISTINCT id, appointment_date, service_id, status, created_by, customer_id, {tod('start_time')} AS s
+       FROM appointments WHERE appointment_date BETWEEN DATE '2025-05-31' AND DATE '2025-06-30'),
+va AS (SELECT vw.viewer, a0.* FROM vw JOIN a0 ON vw.adm OR a0.created_by = vw.viewer
+         OR EXISTS (SELECT 1 FROM customers c WHERE c.id = a0.customer_id AND c.user_id = vw.viewer)),
+vv AS (SELECT vw.viewer, c.email, c.service_price, {utc_date('c.created_at')} AS dd
+       FROM vw JOIN customers c ON (vw.adm OR c.user_id = vw.viewer)
+       AND {utc_date('c.created_at')} BETWEEN DATE '2025-05-31' AND DATE '2025-06-30'),
+svc AS (SELECT va.viewer, va.appointment_date AS date, sum(coalesce(v.price, 0)) AS rev
+        FROM va LEFT JOIN services v ON v.id = va.service_id WHERE va.status = 'completed' GROUP BY 1, 2),
+m AS (SELECT DISTINCT id, product_id, quantity, created_at FROM stock_movements WHERE movement_type = 'sale'),
+sales AS (SELECT {utc_date('m.created_at')} AS date, sum(abs(m.quantity) * p.unit_price) AS rev
+          FROM m JOIN products p ON p.id = m.product_id
+          WHERE {utc_date('m.created_at')} BETWEEN DATE '2025-05-31' AND DATE '2025-06-30' GROUP BY 1),
+prd AS (SELECT vw.viewer, x.date, x.rev FROM vw CROSS JOIN sales x),
+daily AS (
+  SELECT coalesce(svc.viewer, prd.viewer) AS viewer, coalesce(svc.date, prd.date) AS date,
+         coalesce(svc.rev, 0) + coalesce(prd.rev, 0) AS revenue
+  FROM svc FULL JOIN prd ON svc.viewer = prd.viewer AND svc.date = prd.date),
+rv AS (SELECT viewer, revenue, row_number() OVER (PARTITION BY viewer ORDER BY date) AS rn,
+              count(*) OVER (PARTITION BY viewer) AS n FROM daily),
+g AS (SELECT viewer, CAST(sum(revenue) AS DECIMAL(20,2)) AS total,
+             CAST(sum(CASE WHEN rn <= n // 2 THEN revenue ELSE 0 END) AS DECIMAL(20,2)) AS f,
+             CAST(sum(CASE WHEN rn > n // 2 THEN revenue ELSE 0 END) AS DECIMAL(20,2)) AS s, max(n) AS n
+      FROM rv GROUP BY 1),
+ap AS (SELECT viewer, count(*) AS total, count(*) FILTER (WHERE status = 'completed') AS done,
+              count(*) FILTER (WHERE status = 'completed' AND s IS NOT NULL) AS peaked FROM va GROUP BY 1),
+cs AS (SELECT viewer, count(*) AS n, sum(service_price) AS sp FROM vv GROUP BY 1),
+rt AS (SELECT vw.viewer,
+              (SELECT count(*) FROM vv WHERE vv.viewer = vw.viewer) AS c,
+              (SELECT count(*) FROM vv l WHERE l.viewer = vw.viewer AND l.dd = DATE '2025-06-30' AND EXISTS (
+                 SELECT 1 FROM vv k WHERE k.viewer = vw.viewer AND k.email = l.email)) AS r
+       FROM vw)
+SELECT vw.viewer AS user_id,
+       coalesce(g.total, CAST(0 AS DECIMAL(20,2))) AS total_revenue,
+       CASE WHEN coalesce(g.n, 0) < 2 THEN 0.0 WHEN g.f = 0 THEN 100.0
+            ELSE CAST({half_up('1000 * CAST((g.s - g.f) * 100 AS HUGEINT)', 'CAST(g.f * 100 AS HUGEINT)')} AS DOUBLE) / 10
+       END AS growth_pct,
+       CAST(CASE WHEN ap.peaked > 0 THEN ap.total ELSE 0 END AS BIGINT) AS total_appointments,
+       CASE WHEN ap.peaked > 0 THEN {pct('ap.done', 'ap.total')} ELSE CAST(0 AS DECIMAL(20,2)) END AS completion_rate,
+       CAST(coalesce(cs.n, 0) AS BIGINT) AS new_customers,
+       CASE WHEN coalesce(rt.c, 0) = 0 THEN CAST(0 AS DECIMAL(20,2)) ELSE {pct('rt.r', 'rt.c')} END AS retention_rate,
+       CASE WHEN coalesce(cs.n, 0) > 0 THEN {hundredths(half_up('CAST(cs.sp * 10000 AS HUGEINT)', '100 * cs.n'))}
+            ELSE CAST(0 AS DECIMAL(20,2)) END AS avg_ticket_size
+FROM vw LEFT JOIN g ON g.viewer = vw.viewer LEFT JOIN ap ON ap.viewer = vw.viewer
+     LEFT JOIN cs ON cs.viewer = vw.viewer LEFT JOIN rt ON rt.viewer = vw.viewer
+"""

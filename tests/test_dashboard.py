@@ -61,3 +61,20 @@ def test_dashboard_per_login_equals_reports_over_visible_rows(spark, data_root,
                 t.appointments.join(mine, "customer_id", "left_semi")).distinct()
         want = direct(t, appts, visits, as_of)
         assert tuple(float(x) for x in got[login]) == tuple(float(x) for x in want), login
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_backfill_matches_reference_sql(spark, data_root, folder):
+    from tests.reference import assert_same, duck, spark_rows, sql_rows
+
+    d = f"{data_root}/{folder}"
+    got = spark_rows(DB.dashboard_kpis_backfill_job(spark, d))
+    assert_same(got, sql_rows(duck(d), DB.DASHBOARD_KPIS_BACKFILL_SQL), folder)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dashboard_matches_reference_sql(spark, data_root, folder):
+    from tests.reference import assert_same, duck, spark_rows, sql_rows
+
+    d = f"{data_root}/{folder}"
+    assert_same(spark_rows(DB.dashboard_kpis_job(spark, d)), sql_rows(duck(d), DB.DASHBOARD_KPIS_SQL), folder)
