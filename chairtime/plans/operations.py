@@ -16,6 +16,7 @@ from chairtime.operators import catalog as E
 from chairtime.operators import integrity as I
 from chairtime.operators import scheduling as C
 from chairtime.operators import stock as B
+from chairtime.functions.sqltext import tod
 from chairtime.plans.defaults import AS_OF, SPAN_END, SPAN_START
 from chairtime.schema import typed_schema
 from chairtime.session import use_utc, work_path
@@ -35,6 +36,16 @@ def load_raw_tables(spark, data_dir) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType) for f in typed_schema("appointments").fields])
 
 
+# The raw appointment export as stored, duplicates kept, times in seconds.
+LOAD_RAW_TABLES_SQL = f"""
+SELECT id, customer_id, staff_id, service_id, appointment_date, {tod('start_time')} AS start_time,
+       {tod('end_time')} AS end_time, status, notes, total_price, created_by,
+       cancelled_at AT TIME ZONE 'UTC' AS cancelled_at, cancellation_reason,
+       created_at AT TIME ZONE 'UTC' AS created_at, updated_at AT TIME ZONE 'UTC' AS updated_at
+FROM appointments
+"""
+
+
 # ---------------------------------------------------------------- catalogue
 
 

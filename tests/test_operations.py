@@ -26,6 +26,7 @@ CASES = [
     ("admin_users", O.admin_users, A.ADMIN_USERS_SQL),
     ("validate_tables", O.validate_tables, I.VALIDATE_TABLES_SQL),
     ("request_conversion", O.request_conversion, D.REQUEST_CONVERSION_SQL),
+    ("load_raw_tables", O.load_raw_tables, O.LOAD_RAW_TABLES_SQL),
 ]
 
 
