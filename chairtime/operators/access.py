@@ -328,3 +328,18 @@ ADMIN_USERS_SQL = """
 SELECT user_id, role, created_at AT TIME ZONE 'UTC' AS created_at FROM user_roles
 WHERE user_id IS NOT NULL AND role = 'admin'
 """
+
+
+# Logins seen anywhere in the tables with first and last activity, and their role.
+USER_DIRECTORY_SQL = """
+WITH seen AS (
+  SELECT user_id AS id, created_at FROM user_roles
+  UNION ALL SELECT user_id, created_at FROM customers
+  UNION ALL SELECT created_by, created_at FROM appointments
+  UNION ALL SELECT created_by, created_at FROM stock_movements),
+l AS (SELECT id, min(created_at) AS first_at, max(created_at) AS last_at FROM seen WHERE id IS NOT NULL GROUP BY id),
+r AS (SELECT user_id, max(role) AS role FROM user_roles WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT l.id, CAST(NULL AS VARCHAR) AS email, l.first_at AT TIME ZONE 'UTC' AS created_at,
+       l.last_at AT TIME ZONE 'UTC' AS last_sign_in_at, coalesce(r.role, 'user') AS role
+FROM l LEFT JOIN r ON r.user_id = l.id
+"""

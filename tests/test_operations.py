@@ -27,6 +27,7 @@ CASES = [
     ("validate_tables", O.validate_tables, I.VALIDATE_TABLES_SQL),
     ("request_conversion", O.request_conversion, D.REQUEST_CONVERSION_SQL),
     ("load_raw_tables", O.load_raw_tables, O.LOAD_RAW_TABLES_SQL),
+    ("user_directory", O.user_directory, A.USER_DIRECTORY_SQL),
 ]
 
 
