@@ -42,3 +42,12 @@ def hundredths(h: str) -> str:
 def pct(num: str, den: str) -> str:
     """num / den * 100 rounded half away from zero to 2 places; den > 0."""
     return hundredths(half_up(f"10000 * ({num})", den))
+
+
+def stable_id(namespace: str, key: str) -> str:
+    """The UUID-shaped id ``chairtime.functions.ids.stable_id`` derives from a key."""
+    h = f"sha256('{namespace}' || chr(1) || coalesce(CAST({key} AS VARCHAR), ''))"
+    return (
+        f"(substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-5' || substr({h}, 14, 3) || '-8' || "
+        f"substr({h}, 18, 3) || '-' || substr({h}, 21, 12))"
+    )
