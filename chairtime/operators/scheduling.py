@@ -25,34 +25,34 @@ QUICK_BOOK_FIRST_START = 9 * 3600
 QUICK_BOOK_LAST_START = 19 * 3600
 
 
-def _blocked(probes: DataFrame, appointments: DataFrame, key: list[str], ps: str, pe: str, exclude: str | None = None) -> DataFrame:
-    """Probe rows (by ``key``) that some live appointment overlaps."""
-    b = blocking_appointments(appointments).withColumnRenamed("id", "_appt_id")
-    cond: Column = (
-        (F.col("p.staff_id") == F.col("b.staff_id"))
-        & (F.col("p.appointment_date") == F.col("b.appointment_date"))
-        & blocks(F.col("b.s"), F.col("b.e"), F.col(f"p.{ps}"), F.col(f"p.{pe}"))
-    )
-    if exclude:
-        # A probe without an appointment to exclude excludes nothing.
-        cond = cond & (F.col(f"p.{exclude}").isNull() | (F.col("b._appt_id") != F.col(f"p.{exclude}")))
-    return probes.alias("p").join(b.alias("b"), cond, "left_semi").select(*[F.col(f"p.{k}") for k in key])
-
-
 def check_availability(probes: DataFrame, appointments: DataFrame, exclude_col: str | None = None) -> DataFrame:
-    """Adds ``is_available`` to probes (staff_id, appointment_date, start_time, end_time).
+    """Adds ``is_available`` to probes (probe_id, staff_id, appointment_date, start_time, end_time).
 
     True when no live appointment of that employee and date overlaps. Shifts
-    are not consulted and a NULL employee is always free. ``exclude_col``
-    names a probe column holding an appointment id that must not count.
-    Probe rows need a unique ``probe_id``.
+    are not consulted and a probe without an employee is always free (and
+    skips the join, so NULL keys never pile up in one partition).
+    ``exclude_col`` names a probe column holding an appointment id that must
+    not count. One left join on (staff_id, appointment_date), with the overlap
+    as residual condition, feeds a count grouped by keys that include the
+    join keys, so the count reuses the join's partitioning.
     """
-    blocked = _blocked(probes, appointments, ["probe_id"], "start_time", "end_time", exclude_col).withColumn(
-        "_blocked", F.lit(True)
+    cols = probes.columns
+    b = blocking_appointments(appointments)
+    cond = (
+        (F.col("p.staff_id") == F.col("b.staff_id"))
+        & (F.col("p.appointment_date") == F.col("b.appointment_date"))
+        & blocks(F.col("b.s"), F.col("b.e"), F.col("p.start_time"), F.col("p.end_time"))
     )
-    return probes.join(blocked, "probe_id", "left").select(
-        probes["*"], F.col("_blocked").isNull().alias("is_available")
+    if exclude_col:
+        # A probe without an appointment to exclude excludes nothing.
+        cond = cond & (F.col(f"p.{exclude_col}").isNull() | (F.col("b.id") != F.col(f"p.{exclude_col}")))
+    staffed = probes.filter(F.col("staff_id").isNotNull()).alias("p")
+    matched = staffed.join(b.alias("b"), cond, "left").select(*[F.col(f"p.{c}") for c in cols], F.col("b.id").alias("_hit"))
+    checked = matched.groupBy("staff_id", "appointment_date", *[c for c in cols if c not in ("staff_id", "appointment_date")]).agg(
+        (F.count("_hit") == 0).alias("is_available")
     )
+    free = probes.filter(F.col("staff_id").isNull()).withColumn("is_available", F.lit(True))
+    return checked.select(*cols, "is_available").unionByName(free)
 
 
 def request_probes(requests: DataFrame, services: DataFrame) -> DataFrame:
