@@ -217,3 +217,14 @@ def test_write_rules_by_table_and_action(spark):
                                    "change_id string, actor string, action string, old struct<user_id:string>, new struct<user_id:string>")
     got = dict((r["change_id"], r["is_allowed"]) for r in A.authorize_changes(visits, "customers", customers, roles).collect())
     assert got == {"v1": True, "v2": False, "v3": False}
+
+
+def test_split_keeps_identical_copies_once_and_quarantines_the_rest(spark):
+    rows = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", "y"), ("b", "z"), ("c", "w"), ("d", "v")],
+                                 "id string, v string")
+    found = spark.createDataFrame([("t", "a", "pk"), ("t", "b", "pk"), ("t", "c", "status")],
+                                  "table_name string, row_id string, rule string")
+    valid, quarantined = I.split_valid(rows, found)
+    assert sorted(map(tuple, valid.collect())) == [("a", "x"), ("d", "v")]
+    assert sorted((r["id"], r["v"], r["rules"]) for r in quarantined.collect()) == [
+        ("b", "y", ["pk"]), ("b", "z", ["pk"]), ("c", "w", ["status"])]
