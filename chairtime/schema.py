@@ -83,8 +83,16 @@ RAW: dict[str, StructType] = {
         ("notes", S), ("status", S), ("confirmed_at", TS), ("confirmation_token", S),
         ("appointment_id", S), ("created_at", TS), ("updated_at", TS),
     ),
+    # The business profile; opening hours and social links are JSON objects.
+    "business_info": _struct(
+        ("id", S), ("business_name", S), ("phone", S), ("email", S), ("address", S), ("description", S),
+        ("opening_hours", S), ("social_media", S), ("created_at", TS), ("updated_at", TS),
+    ),
 }
 
+# Columns stored as JSON object text and read as string maps.
+JSON_COLUMNS: dict[str, list[str]] = {"business_info": ["opening_hours", "social_media"]}
+
 # Columns stored as HH:MM[:SS] text and read as integer seconds since midnight.
 TIME_COLUMNS: dict[str, list[str]] = {
     "appointments": ["start_time", "end_time"],

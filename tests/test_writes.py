@@ -228,3 +228,20 @@ def test_split_keeps_identical_copies_once_and_quarantines_the_rest(spark):
     assert sorted(map(tuple, valid.collect())) == [("a", "x"), ("d", "v")]
     assert sorted((r["id"], r["v"], r["rules"]) for r in quarantined.collect()) == [
         ("b", "y", ["pk"]), ("b", "z", ["pk"]), ("c", "w", ["status"])]
+
+
+def test_profile_json_reads_as_map_and_unnests(spark, tmp_path):
+    from chairtime.operators import catalog as E
+    from chairtime.sources.tables import read_table
+
+    # A made-up business profile.
+    profile = spark.createDataFrame(
+        [("0", "Studio", None, None, None, None, '{"monday":"9 to 7","sunday":"10 to 6"}', None, None, None)],
+        "id string, business_name string, phone string, email string, address string, description string, "
+        "opening_hours string, social_media string, created_at timestamp, updated_at timestamp",
+    )
+    profile.write.parquet(str(tmp_path / "business_info.parquet"))
+    info = read_table(spark, str(tmp_path), "business_info")
+    assert dict(info.collect()[0]["opening_hours"]) == {"monday": "9 to 7", "sunday": "10 to 6"}
+    got = sorted((r["day"], r["hours"]) for r in E.opening_hours(info).collect())
+    assert got == [("Monday", "9 to 7"), ("Sunday", "10 to 6")]
