@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from chairtime.functions.intervals import blocking_appointments, blocks
 from chairtime.functions.joins import bounded_broadcast
-from chairtime.functions.sqltext import tod
+from chairtime.functions.numeric import nonzero
+from chairtime.functions.sqltext import pct, tod
 from chairtime.functions.timeofday import at_time_of_day, seconds_of_timestamp, weekday_sunday0
 
 SLOT_STEP_SECONDS = 900
@@ -427,3 +428,69 @@ ASSIGN_SKILLS_SQL = """
 SELECT st.id AS staff_id, sv.id AS service_id, false AS is_expert
 FROM staff st CROSS JOIN services sv WHERE st.is_active AND sv.is_active
 """
+
+
+def shift_utilisation(schedules: DataFrame, appointments: DataFrame, start, end) -> DataFrame:
+    """Per employee and week (Monday): scheduled shift hours, booked hours and their ratio.
+
+    Scheduled time is the available shift of each day's weekday for every day
+    of [start, end]; booked time is the length of live appointments of those
+    days (an empty or inverted one counts 0). Both sides are summed per
+    staff-day first, on the staff-day partitioning of the live appointments.
+    """
+    s = start if isinstance(start, dt.date) else dt.date.fromisoformat(start)
+    e = end if isinstance(end, dt.date) else dt.date.fromisoformat(end)
+    shifts = schedules.filter(F.coalesce(F.col("is_available"), F.lit(False))).select(
+        "staff_id",
+        F.col("day_of_week").alias("_dow"),
+        F.greatest(F.col("end_time") - F.col("start_time"), F.lit(0)).alias("shift_s"),
+    )
+    days = (
+        schedules.select("staff_id")
+        .distinct()
+        .select("staff_id", F.explode(F.sequence(F.lit(s), F.lit(e))).alias("appointment_date"))
+        .withColumn("_dow", weekday_sunday0("appointment_date"))
+    )
+    planned = days.join(shifts, ["staff_id", "_dow"], "inner").groupBy("staff_id", "appointment_date").agg(
+        F.sum("shift_s").alias("shift_s")
+    )
+    booked = (
+        blocking_appointments(appointments)
+        .filter(F.col("appointment_date").between(F.lit(s), F.lit(e)))
+        .groupBy("staff_id", "appointment_date")
+        .agg(F.sum(F.greatest(F.col("e") - F.col("s"), F.lit(0))).alias("booked_s"))
+    )
+    per_day = planned.join(booked, ["staff_id", "appointment_date"], "full")
+    week = F.to_date(F.date_trunc("week", F.col("appointment_date").cast("timestamp")))
+    per_week = per_day.groupBy("staff_id", week.alias("week")).agg(
+        F.coalesce(F.sum("shift_s"), F.lit(0)).alias("shift_s"),
+        F.coalesce(F.sum("booked_s"), F.lit(0)).alias("booked_s"),
+    )
+    return per_week.select(
+        "staff_id",
+        "week",
+        F.round(F.col("shift_s") / F.lit(3600.0), 4).alias("scheduled_hours"),
+        F.round(F.col("booked_s") / F.lit(3600.0), 4).alias("booked_hours"),
+        F.round(
+            F.col("booked_s").cast("decimal(20,0)") * F.lit(100) / nonzero(F.col("shift_s")).cast("decimal(20,0)"), 2
+        ).cast("decimal(20,2)").alias("utilisation_pct"),
+    )
+
+
+SHIFT_UTILISATION_SQL = f"""
+WITH {_LIVE}, {_SHIFTS},
+days AS (SELECT DISTINCT s.staff_id, CAST(d AS DATE) AS date FROM staff_schedules s,
+         unnest(generate_series(DATE '2024-01-01', DATE '2025-06-30', INTERVAL 1 DAY)) t(d)),
+planned AS (SELECT days.staff_id, days.date, sum(greatest(sh.se - sh.ss, 0)) AS shift_s
+            FROM days JOIN sh ON sh.staff_id = days.staff_id AND sh.day_of_week = dayofweek(days.date) GROUP BY 1, 2),
+booked AS (SELECT staff_id, appointment_date AS date, sum(greatest(e - s, 0)) AS booked_s FROM live
+           WHERE appointment_date BETWEEN DATE '2024-01-01' AND DATE '2025-06-30' GROUP BY 1, 2),
+per_day AS (SELECT coalesce(p.staff_id, b.staff_id) AS staff_id, coalesce(p.date, b.date) AS date,
+                   coalesce(p.shift_s, 0) AS shift_s, coalesce(b.booked_s, 0) AS booked_s
+            FROM planned p FULL JOIN booked b ON b.staff_id = p.staff_id AND b.date = p.date),
+w AS (SELECT staff_id, CAST(date_trunc('week', date) AS DATE) AS week, sum(shift_s) AS shift_s, sum(booked_s) AS booked_s
+      FROM per_day GROUP BY 1, 2)
+SELECT staff_id, week, round(shift_s / 3600.0, 4) AS scheduled_hours, round(booked_s / 3600.0, 4) AS booked_hours,
+       CASE WHEN shift_s > 0 THEN {pct('booked_s', 'shift_s')} END AS utilisation_pct
+FROM w
+"""

@@ -90,6 +90,11 @@ def free_slots_all_staff(spark, data_dir, start=SPAN_START, end=SPAN_END, minute
     return C.free_slots_all_staff(t.staff_schedules, t.appointments, start, end, minutes)
 
 
+def shift_utilisation(spark, data_dir, start=SPAN_START, end=SPAN_END) -> DataFrame:
+    t = _t(spark, data_dir)
+    return C.shift_utilisation(t.staff_schedules, t.appointments, start, end)
+
+
 def calendar_events(spark, data_dir) -> DataFrame:
     t = _t(spark, data_dir)
     return C.calendar_events(t.appointments, t.customers, t.staff, t.services)
