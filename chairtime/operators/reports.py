@@ -41,17 +41,21 @@ def _ts_range(col: str, start: DateLike, end: DateLike) -> Column:
     return (F.col(col) >= F.lit(lo).cast("timestamp")) & (F.col(col) < F.lit(hi).cast("timestamp"))
 
 
-def completed_appointments(appointments: DataFrame, start: DateLike, end: DateLike, scope=(), cluster=None) -> DataFrame:
+APPOINTMENT_FIELDS = ("appointment_date", "staff_id", "service_id", "start_time", "end_time")
+
+
+def completed_appointments(appointments: DataFrame, start: DateLike, end: DateLike, scope=(), cluster=None, fields=APPOINTMENT_FIELDS) -> DataFrame:
     """Completed appointments with a date in the window, each id once.
 
-    Copies of an appointment are identical rows, so ``distinct`` removes them
-    as a hash aggregate. ``cluster`` hash-partitions first by keys that the
-    caller groups by next, so the de-duplication and that grouping share one
-    shuffle.
+    Copies of an appointment are identical rows, so ``distinct`` over the id
+    and the ``fields`` a caller needs removes them as a hash aggregate (and
+    the scan reads only those columns). ``cluster`` hash-partitions first by
+    keys that the caller groups by next, so the de-duplication and that
+    grouping share one shuffle.
     """
     df = appointments.filter(
         (F.col("status") == "completed") & F.col("appointment_date").between(_d(start), _d(end))
-    ).select(*scope, "id", "appointment_date", "staff_id", "service_id", "start_time", "end_time")
+    ).select(*scope, "id", *dict.fromkeys(["appointment_date", *fields]))
     if cluster:
         df = df.repartition(*cluster)
     return df.distinct()
@@ -83,7 +87,9 @@ def service_revenue_daily(appointments, services, start, end, scope=()) -> DataF
     """
     scope = list(scope)
     per_service = (
-        completed_appointments(appointments, start, end, scope, cluster=[*scope, "appointment_date", "service_id"])
+        completed_appointments(
+            appointments, start, end, scope, cluster=[*scope, "appointment_date", "service_id"], fields=("service_id",)
+        )
         .groupBy(*scope, F.col("appointment_date").alias("date"), "service_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -201,7 +207,7 @@ def top_services(services, categories, appointments, start, end, limit: int = 10
     unless ``zero_unbooked``. Ties go to the smaller service id.
     """
     counts = (
-        completed_appointments(appointments, start, end)
+        completed_appointments(appointments, start, end, fields=("service_id",))
         .filter(F.col("service_id").isNotNull())
         .groupBy("service_id")
         .agg(F.count(F.lit(1)).alias("booking_count"))
@@ -447,7 +453,7 @@ def peak_counts(appointments, start, end, scope=()) -> DataFrame:
     """Completed appointments per (scope, date, start hour, weekday)."""
     scope = list(scope)
     return (
-        completed_appointments(appointments, start, end, scope)
+        completed_appointments(appointments, start, end, scope, fields=("start_time",))
         .filter(F.col("start_time").isNotNull())
         .groupBy(
             *scope,
