@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairtime.llm import bpe, chat, packing, sharding, simhash, topk
+from chairtime.llm import bpe, chat, packing, quality, sharding, simhash, topk, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -93,3 +93,28 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     found = topk.top_k(rows.where("vec_id % 50 = 0"), rows, "vec_id", "steps", 5)
     return found.withColumn("score", F.col("score").cast("long"))
+
+
+def held_out() -> Column:
+    """One document in five, which no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def _labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    return read(spark, data_dir, "labels").where(~held_out()).select("doc_id", F.col(kind).alias("label"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones that are not held out."""
+    docs = read(spark, data_dir, "documents")
+    ranking = quality.train(docs, _labels(spark, data_dir, "quality"), "doc_id", "text")
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality.score("text", ranking).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.BORDER).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones that are not held out."""
+    docs = read(spark, data_dir, "documents")
+    model = toxicity.train(docs, _labels(spark, data_dir, "toxic"), "doc_id", "text")
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
