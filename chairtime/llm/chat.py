@@ -12,8 +12,6 @@ no text can hold a marker and every text can be read back exactly.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W

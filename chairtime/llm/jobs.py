@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairtime.llm import bpe, chat, packing, quality, sharding, simhash, topk, toxicity
+from chairtime.llm import bpe, chat, packing, quality, secrets, sharding, simhash, topk, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -118,3 +118,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train(docs, _labels(spark, data_dir, "toxic"), "doc_id", "text")
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate secret of every document, with the forest's score."""
+    docs = read(spark, data_dir, "documents")
+    found = secrets.scan(docs, "text", "source")
+    keys = docs.select("doc_id", "source", secrets.row_key("text", "source"))
+    return keys.join(found, "row_key").select("doc_id", "source", "finding", "score", "is_secret")
