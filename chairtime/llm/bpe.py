@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chairtime.llm.batches import parts
 from chairtime.llm.vocabulary import Vocabulary, parse_vocabulary, split_words, vocabulary_file
 
 #: Encoded words kept between batches; beyond it the store starts anew.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 150_000
 #: Longer words are encoded but not kept.
 KEPT_LENGTH = 40
 NEVER = 1 << 60
@@ -114,8 +115,8 @@ class TrieEncoder:
         """The packed ids of each text."""
         pieces, fresh = [], set()
         for text in texts:
-            parts = self.vocabulary.split_special(text or "")
-            split = [[part] if n % 2 else split_words(part) for n, part in enumerate(parts)]
+            between = self.vocabulary.split_special(text or "")
+            split = [[part] if n % 2 else split_words(part) for n, part in enumerate(between)]
             for n in range(0, len(split), 2):
                 fresh.update(split[n])
             pieces.append(split)
@@ -137,12 +138,6 @@ def _encoder(content: bytes) -> TrieEncoder:
     return TrieEncoder(parse_vocabulary(content))
 
 
-def _in_slices(values: pa.Array, most: int = 8_000_000) -> Iterator[pa.Array]:
-    """Runs of rows of about ``most`` bytes, so that Python holds few of them at a time."""
-    step = max(1, int(len(values) * most / max(1, values.nbytes)))
-    return (values[n : n + step] for n in range(0, len(values), step))
-
-
 def encode(text: Column | str, tokenizer_path: str) -> Column:
     """Token ids (``array<int>``) of whole texts, as ``tokenizers`` gives them without added special tokens.
 
@@ -154,8 +149,8 @@ def encode(text: Column | str, tokenizer_path: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(content)
-        for batch in batches:
-            packed = [p for part in _in_slices(batch) for p in encoder.encode(part.to_pylist())]
+        for batch in parts(batches):
+            packed = list(encoder.encode(batch.to_pylist()))
             ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "<i4")))
 
@@ -173,7 +168,7 @@ def decode(ids: Column | str, tokenizer_path: str) -> Column:
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = parse_vocabulary(content).texts()
-        for batch in batches:
+        for batch in parts(batches):
             values = batch.flatten().to_numpy(zero_copy_only=False)
             ends = np.cumsum([0, *(n or 0 for n in batch.value_lengths().to_pylist())])
             yield pa.array(

@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chairtime.llm.batches import parts
+
 WINDOW = 64
 LEVELS = 1000
 #: Windows of lower entropy are runs of few signs and say nothing about a text.
@@ -135,7 +137,7 @@ def digest(text: Column | str, rarity: list[int]) -> Column:
 
     @F.arrow_udf("string")
     def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in parts(batches):
             runs = _runs(t.as_py() for t in batch)
             yield pa.array([_filters(f) for run in runs for f in _features(run, order)], pa.string())
 

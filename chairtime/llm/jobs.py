@@ -42,9 +42,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document cut and packed into sequences of 1,024 tokens."""
-    docs = read(spark, data_dir, "documents")
-    ids = packing.token_ids("text", default_tokenizer())
-    placed = packing.pack(docs.select("doc_id", ids.alias("ids")), "doc_id", "ids")
+    placed = packing.pack(read(spark, data_dir, "documents"), "doc_id", "text", default_tokenizer())
     return placed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), F.col("row_tokens").alias("doc_tokens"), "sequence_id", "offset"
     )

@@ -25,12 +25,13 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chairtime.llm.batches import parts
 from chairtime.llm.vocabulary import WORDS, parse_vocabulary, vocabulary_file
 
-POOL_TOKENS = 4_000_000
+POOL_TOKENS = 2_000_000
 #: Gaps shorter than this are padded rather than filled with a cut piece.
 LEAST_CUT = 8
 
@@ -121,79 +122,72 @@ class Packer:
             self.waiting.clear()
 
 
+@functools.lru_cache(maxsize=1)
+def _encoding(content: bytes) -> tiktoken.Encoding:
+    vocabulary = parse_vocabulary(content)
+    return tiktoken.Encoding("file", pat_str=WORDS, mergeable_ranks=vocabulary.ids, special_tokens=vocabulary.special)
+
+
 def pack(
-    df: DataFrame, id_col: str, ids_col: str, prompt_col: str | None = None, end_id: int = 0, limits: Limits = Limits()
+    df: DataFrame,
+    id_col: str,
+    text_col: str,
+    tokenizer_path: str,
+    prompt_col: str | None = None,
+    end_id: int = 0,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Place the token ids of every row, followed by ``end_id``, into sequences.
 
-    ``prompt_col`` counts the leading ids that bear no loss (NULL: none do). One
-    row per piece: the row's id, ``start`` (ids of the row before it),
+    A row is its prompt, whose tokens bear no loss, and its text. One row per
+    piece comes back: the row's id, ``start`` (ids of the row before it),
     ``length``, ``ids`` (little-endian 32-bit integers), ``row_tokens``,
     ``sequence_id`` (unique, with gaps between tasks) and ``offset`` within the
-    sequence. NULL ids count as an empty row, which still has its end. Rows that
-    repeat are packed as often as they come; other columns are left out.
+    sequence. NULL and empty texts still have their end. Rows that repeat are
+    packed as often as they come; other columns are left out.
     """
     key = df.schema[id_col]
-    prompt = F.lit(0) if prompt_col is None else F.coalesce(F.col(prompt_col).cast("int"), F.lit(0))
-    rows = df.select(F.col(id_col), F.col(ids_col).alias("_ids"), prompt.alias("_prompt"))
+    prompt = F.lit("") if prompt_col is None else F.col(prompt_col)
+    rows = df.select(F.col(id_col), F.col(text_col).alias("_text"), prompt.alias("_prompt"))
     arrow_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[key.dataType.simpleString()]
     names = [id_col, "start", "length", "ids", "row_tokens", "sequence_id", "offset"]
     schema = pa.schema(
         zip(names, [arrow_type, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()])
     )
+    content = vocabulary_file(tokenizer_path)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(limits, TaskContext.get().partitionId() << 36)
+        encoding, packer = _encoding(content), Packer(limits, TaskContext.get().partitionId() << 36)
+        encode = lambda text: encoding.encode_to_numpy(text or "", allowed_special="all").astype("<i4")
         keys: list = []
         docs: list[np.ndarray] = []
-
-        def table(pieces) -> pa.RecordBatch:
-            rows = [
-                (keys[p.doc], p.start, p.length, docs[p.doc][p.start : p.start + p.length].tobytes(), len(docs[p.doc]), s, o)
-                for p, s, o in pieces
-            ]
-            return pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema=schema)
-
-        held, ready = 0, []
-        for batch in batches:
-            ids = batch.column(1)
-            values = ids.flatten().to_numpy(zero_copy_only=False)
-            ends = np.cumsum([0, *(n or 0 for n in ids.value_lengths().to_pylist())])
-            prompts = batch.column(2).to_pylist()
-            for n, key_value in enumerate(batch.column(0).to_pylist()):
-                own = np.append(values[ends[n] : ends[n + 1]], end_id).astype("<i4")
+        ready: list[tuple[Piece, int, int]] = []
+
+        def flush() -> pa.RecordBatch:
+            pieces = [*ready, *packer.pack()]
+            columns = zip(
+                *(
+                    (keys[p.doc], p.start, p.length, docs[p.doc][p.start : p.start + p.length].tobytes(), len(docs[p.doc]), s, o)
+                    for p, s, o in pieces
+                )
+            )
+            for done in (ready, keys, docs):
+                done.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+        held = 0
+        for batch in parts(batches):
+            for key_value, text, masked in zip(*(column.to_pylist() for column in batch.columns)):
+                start = encode(masked)
                 keys.append(key_value)
-                docs.append(own)
-                ready += packer.add(Piece(len(docs) - 1, 0, len(own), min(max(0, prompts[n]), len(own))))
-                held += len(own)
+                docs.append(np.concatenate([start, encode(text), np.array([end_id], "<i4")]))
+                ready += packer.add(Piece(len(docs) - 1, 0, len(docs[-1]), len(start)))
+                held += len(docs[-1])
                 if held >= POOL_TOKENS:
-                    yield table([*ready, *packer.pack()])
+                    yield flush()
                     held = 0
-                    for done in (ready, keys, docs):
-                        done.clear()
         if docs:
-            yield table([*ready, *packer.pack()])
+            yield flush()
 
     out = f"`{id_col}` {key.dataType.simpleString()}, start long, length long, ids binary, row_tokens long, sequence_id long, offset long"
     return rows.mapInArrow(placed, out)
-
-
-@functools.lru_cache(maxsize=1)
-def _encoding(content: bytes) -> tiktoken.Encoding:
-    vocabulary = parse_vocabulary(content)
-    return tiktoken.Encoding("file", pat_str=WORDS, mergeable_ranks=vocabulary.ids, special_tokens=vocabulary.special)
-
-
-def token_ids(text: Column | str, tokenizer_path: str) -> Column:
-    """Token ids (``array<int>``) of whole texts by the compiled encoder; NULL and empty texts have none."""
-    content = vocabulary_file(tokenizer_path)
-
-    @F.arrow_udf("array<int>")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoding = _encoding(content)
-        for batch in batches:
-            found = [encoding.encode_to_numpy(t.as_py() or "", allowed_special="all").astype(np.int32) for t in batch]
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.empty(0, np.int32)])))
-
-    return ids(text)

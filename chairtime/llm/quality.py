@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chairtime.llm.batches import parts
+
 #: Labelled texts that are learned from, chosen by a hash of their id.
 LABELLED = 20_000
 PAIRS = 100_000
@@ -54,7 +56,7 @@ def measures(text: str | None) -> list[float]:
 def measured(text: Column | str) -> Column:
     @F.arrow_udf("array<double>")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in parts(batches):
             yield pa.array([measures(t.as_py()) for t in batch], pa.list_(pa.float64()))
 
     return measure(text)
@@ -115,7 +117,7 @@ def score(text: Column | str, ranking: Ranking) -> Column:
 
     @F.arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in parts(batches):
             values = np.array([measures(t.as_py()) for t in batch]).reshape(len(batch), -1)
             yield pa.array(ranking.score(values) if len(batch) else [], pa.float64())
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from chairtime.llm.batches import parts
 from chairtime.llm.components import connected_components
 from chairtime.session import checkpoint_root
 
@@ -46,7 +47,7 @@ def fingerprint(text: Column | str, shingle: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in parts(batches):
             yield pa.array([fingerprint_of(t.as_py(), shingle) for t in batch], pa.int64())
 
     return hashed(text)

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chairtime.llm.batches import parts
 from chairtime.llm.quality import labelled_sample
 
 #: Labelled texts of each kind that are learned from, chosen by a hash of their id.
@@ -39,7 +40,7 @@ REPORTING = frozenset(
 )
 _WORD = re.compile(r"[^\W\d_]+")
 _QUOTES = re.compile("[\"“”„«»]")
-KEPT_WORDS = 300_000
+KEPT_WORDS = 100_000
 
 
 @dataclass
@@ -167,7 +168,7 @@ def _counted(text: Column | str, entries: list[str], weights: tuple[float, ...]
     @F.arrow_udf("double" if weights else "array<double>")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lexicon = Lexicon(entries)
-        for batch in batches:
+        for batch in parts(batches):
             counts = [lexicon.counts(t.as_py()) for t in batch]
             if weights is None:
                 yield pa.array(counts, pa.list_(pa.float64()))

@@ -48,8 +48,7 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sequences of 1,024 tokens, one row per piece of a document."""
-    ids = packing.token_ids("text", jobs.default_tokenizer())
-    return packing.pack(docs.select("doc_id", ids.alias("ids")), "doc_id", "ids")
+    return packing.pack(docs, "doc_id", "text", jobs.default_tokenizer())
 
 
 STAGES = [
