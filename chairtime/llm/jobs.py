@@ -50,12 +50,14 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 24 shards of near-equal bytes."""
-    placed = sharding.shard(read(spark, data_dir, "documents"), "doc_id", "text", 24)
     text = F.coalesce("text", F.lit(""))
-    return placed.select(
+    docs = read(spark, data_dir, "documents").select(
+        "doc_id", "text", (F.octet_length(text).cast("long") + 8).alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return sharding.shard(docs, "doc_id", "text", 24).select(
         "doc_id",
-        (F.octet_length(text).cast("long") + 8).alias("size"),
-        F.crc32(text).alias("text_crc32"),
+        "size",
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
