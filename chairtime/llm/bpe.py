@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterable, Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from chairtime.llm.batches import parts
 from chairtime.llm.vocabulary import Vocabulary, parse_vocabulary, split_words, vocabulary_file
 
 #: Encoded words kept between batches; beyond it the store starts anew.
-KEPT_WORDS = 150_000
+KEPT_WORDS = 400_000
 #: Longer words are encoded but not kept.
 KEPT_LENGTH = 40
 NEVER = 1 << 60
@@ -39,10 +40,13 @@ class TrieEncoder:
         self.length = {i: len(t) for t, i in vocabulary.ids.items()}
         self.rank = {(a, b): n for n, (a, b, _) in enumerate(vocabulary.merges)}
         self.parts = {t: (a, b, n) for n, (a, b, t) in enumerate(vocabulary.merges)}
+        # The longest token by its last three bytes; what is not here ends in no longer token than two bytes.
         self.longest: dict[bytes, int] = {}
         for token in vocabulary.ids:
-            self.longest[token[-2:]] = max(len(token), self.longest.get(token[-2:], 1))
+            if len(token) > 2:
+                self.longest[token[-3:]] = max(len(token), self.longest.get(token[-3:], 3))
         self.apart: dict[tuple[int, int], bool] = {}
+        self.special = {s: pack("<i", i) for s, i in vocabulary.special.items()}
         self.words: dict[str, bytes] = {}
 
     def stay_apart(self, left: int, right: int) -> bool:
@@ -87,7 +91,9 @@ class TrieEncoder:
                 shared += 1
             del last[shared:]
             for end in range(shared + 1, len(word) + 1):
-                start = max(0, end - longest.get(word[max(0, end - 2) : end], 1))
+                start = end - longest.get(word[end - 3 : end], 2) if end > 2 else 0
+                if start < 0:
+                    start = 0
                 while True:
                     token = ids.get(word[start:end])
                     if token is not None:
@@ -105,7 +111,7 @@ class TrieEncoder:
             while at:
                 tokens.append(last[at - 1])
                 at -= length[tokens[-1]]
-            out[text] = np.array(tokens[::-1], "<i4").tobytes()
+            out[text] = pack(f"<{len(tokens)}i", *reversed(tokens))
             before = word
         if len(apart) > 4 * KEPT_WORDS:
             apart.clear()
@@ -113,24 +119,25 @@ class TrieEncoder:
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The packed ids of each text."""
-        pieces, fresh = [], set()
-        for text in texts:
-            between = self.vocabulary.split_special(text or "")
-            split = [[part] if n % 2 else split_words(part) for n, part in enumerate(between)]
-            for n in range(0, len(split), 2):
-                fresh.update(split[n])
-            pieces.append(split)
+        if len(self.words) > KEPT_WORDS:
+            self.words = {}
         known = self.words
-        found = self.encode_words(w for w in fresh if w not in known)
-        if len(known) + len(found) > KEPT_WORDS:
-            found |= {w: known[w] for w in fresh if w in known}
-            known.clear()
-        known.update((w, t) for w, t in found.items() if len(w) <= KEPT_LENGTH)
-        special = {s: np.array([i], "<i4").tobytes() for s, i in self.vocabulary.special.items()}
-        for split in pieces:
-            yield b"".join(
-                special[w] if n % 2 else known.get(w) or found[w] for n, words in enumerate(split) for w in words
-            )
+        known.update(self.special)
+        rows, fresh = [], set()
+        for text in texts:
+            words = []
+            for n, part in enumerate(self.vocabulary.split_special(text or "")):
+                words += [part] if n % 2 else split_words(part)
+            found = list(map(known.get, words))
+            gaps = [(n, words[n]) for n, packed in enumerate(found) if packed is None]
+            fresh.update(word for _, word in gaps)
+            rows.append((found, gaps))
+        encoded = self.encode_words(fresh)
+        for found, gaps in rows:
+            for n, word in gaps:
+                found[n] = encoded[word]
+            yield b"".join(found)
+        known.update((word, packed) for word, packed in encoded.items() if len(word) <= KEPT_LENGTH)
 
 
 @functools.lru_cache(maxsize=1)
@@ -167,13 +174,15 @@ def decode(ids: Column | str, tokenizer_path: str) -> Column:
 
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = parse_vocabulary(content).texts()
+        known = parse_vocabulary(content).texts()
+        tokens = [known.get(i, b"") for i in range(max(known) + 2)]
         for batch in parts(batches):
             values = batch.flatten().to_numpy(zero_copy_only=False)
+            values = np.where((values < 0) | (values >= len(tokens)), len(tokens) - 1, values)
             ends = np.cumsum([0, *(n or 0 for n in batch.value_lengths().to_pylist())])
             yield pa.array(
                 [
-                    b"".join([tokens.get(i, b"") for i in values[a:b].tolist()]).decode("utf-8", "replace")
+                    b"".join(map(tokens.__getitem__, values[a:b].tolist())).decode("utf-8", "replace")
                     for a, b in zip(ends[:-1], ends[1:])
                 ],
                 pa.string(),

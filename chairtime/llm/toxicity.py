@@ -182,7 +182,7 @@ def _counted(text: Column | str, entries: list[str], weights: tuple[float, ...]
 def fit(counts: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
     """Logistic weights, drawn towards what each kind of match means where labels say nothing."""
     x = np.hstack([np.ones((len(counts), 1)), counts])
-    prior = np.array([-3.0, 6.0, 5.0, 1.5])
+    prior = np.array([-3.0, 6.0, 6.0, 1.5])
     weights, ridge = prior.copy(), np.diag([0.05, 0.5, 0.5, 0.5])
     for _ in range(25):
         chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
