@@ -5,19 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a catalogue-sized side is broadcast on request.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    Only for catalogue-sized tables (staff, services, roles): the check counts
-    the rows, and a larger table is left to Spark's own join choice.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def left_join_nullable_key(big: DataFrame, small: DataFrame, key: str) -> DataFrame:
     """``big`` left-joined to ``small`` on ``key``, with NULL-key rows kept out of the join.
 

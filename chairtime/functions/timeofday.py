@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted shapes: two-digit hour 00-23, minutes and optional seconds 00-59.
-TIME_OF_DAY_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?$"
+TIME_OF_DAY_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?\z"
 
 SECONDS_PER_DAY = 86400
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chairtime.functions.ids import stable_id
-from chairtime.functions.joins import bounded_broadcast
 from chairtime.functions.numeric import shortest_decimal_text
 
 UNCATEGORIZED = "Uncategorized"
@@ -132,7 +131,7 @@ def customer_visits(customers: DataFrame, user_roles: DataFrame) -> DataFrame:
     cols = ["name", "email", "service", "service_price", "created_at"]
     admins = viewers.filter("is_admin").select(F.col("user_id").alias("viewer_id"))
     v = customers.select(F.col("id").alias("visit_id"), "user_id", *cols)
-    admin_rows = v.crossJoin(bounded_broadcast(admins)).select(
+    admin_rows = v.crossJoin(admins).select(
         "viewer_id", "visit_id", *cols, F.substring("user_id", 1, OWNER_PREFIX_LENGTH).alias("owner_prefix")
     )
     own = viewers.filter(~F.col("is_admin")).select(F.col("user_id").alias("viewer_id"))

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chairtime.functions.intervals import blocking_appointments, blocks
-from chairtime.functions.joins import bounded_broadcast
 from chairtime.functions.numeric import nonzero
 from chairtime.functions.sqltext import pct, tod
 from chairtime.functions.timeofday import at_time_of_day, seconds_of_timestamp, weekday_sunday0
@@ -317,7 +316,7 @@ def assign_skills(staff: DataFrame, services: DataFrame) -> DataFrame:
     """
     st = staff.filter(F.coalesce(F.col("is_active"), F.lit(False))).select(F.col("id").alias("staff_id"))
     sv = services.filter(F.coalesce(F.col("is_active"), F.lit(False))).select(F.col("id").alias("service_id"))
-    return st.crossJoin(bounded_broadcast(sv)).select("staff_id", "service_id", F.lit(False).alias("is_expert"))
+    return st.crossJoin(sv).select("staff_id", "service_id", F.lit(False).alias("is_expert"))
 
 
 def mark_experts(skills: DataFrame, staff: DataFrame, services: DataFrame, categories: DataFrame, rules: DataFrame) -> DataFrame:

@@ -29,6 +29,9 @@ from chairtime.functions.numeric import TOTAL, nonzero
 from chairtime.functions.sqltext import half_up, hundredths, utc_ts
 from chairtime.schema import INBOUND_MOVEMENT_TYPES, MOVEMENT_TYPES
 
+#: Parts that a product's ledger rows are dealt to when they meet the product's own row.
+LEDGER_PARTS = 32
+
 BALANCE_COLUMNS = [
     "product_id",
     "current_stock",
@@ -76,7 +79,11 @@ def classify_movements(inventory: DataFrame, movements: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(F.min(_key()).alias("first_inbound"))
     )
-    c = m.join(snap, "product_id", "left").join(first, "product_id", "left")
+    # A few products can hold much of the ledger. Their rows are dealt to
+    # several parts, each of which meets its own copy of the product's row.
+    parts = F.explode(F.sequence(F.lit(0), F.lit(LEDGER_PARTS - 1)))
+    products = snap.join(first, "product_id", "full").withColumn("part", parts)
+    c = m.withColumn("part", F.pmod(F.hash("id"), F.lit(LEDGER_PARTS))).join(products, ["product_id", "part"], "left")
     has = F.coalesce(F.col("has_snapshot"), F.lit(False))
     applied = has | (F.col("first_inbound").isNotNull() & (_key() >= F.col("first_inbound")))
     creates = ~has & (_key() == F.col("first_inbound"))

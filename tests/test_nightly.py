@@ -30,4 +30,4 @@ def test_nightly_tables_equal_direct_reports(spark, data_root):
         stored = spark.read.parquet(listing[name]["path"])
         assert stored.count() == listing[name]["row_count"]
         assert_same(spark_rows(stored), spark_rows(df), name)
-    assert len(listing) == 13
+    assert len(listing) == 19

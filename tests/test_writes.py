@@ -160,8 +160,13 @@ def test_delete_cascade_removes_visits_appointments_and_links(spark):
     alone = spark.createDataFrame([("u1",)], "login_id string")
     impact = {r["login_id"]: tuple(r)[1:] for r in I.deletion_impact(alone, customers, appts.filter("id = 'a1'"), requests, movements).collect()}
     assert impact == {"u1": (False, 1, 1, 1)}
-    r, v, a, q = I.delete_cascade(alone, roles, customers, appts, requests)
-    assert [x["id"] for x in v.collect()] == ["c2"] and [x["id"] for x in a.collect()] == ["a2"]
+    # With a2 in the table the login is still needed, and nothing goes.
+    r, v, a, q, blocked = I.delete_cascade(alone, roles, customers, appts, requests, movements)
+    assert (r.count(), v.count(), a.count()) == (2, 2, 2) and [x["login_id"] for x in blocked.collect()] == ["u1"]
+    assert dict((x["id"], x["appointment_id"]) for x in q.collect()) == {"q1": "a1", "q2": "a2"}
+    # Without it the login's role, visit and appointment go, and the request loses its link.
+    r, v, a, q, blocked = I.delete_cascade(alone, roles, customers, appts.filter("id = 'a1'"), requests, movements)
+    assert [x["id"] for x in v.collect()] == ["c2"] and a.count() == 0 and blocked.count() == 0
     assert dict((x["id"], x["appointment_id"]) for x in q.collect()) == {"q1": None, "q2": "a2"}
     assert [x["user_id"] for x in r.collect()] == ["u2"]
 
