@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairtime.functions.ids import stable_id
@@ -25,6 +25,26 @@ def listing(df: DataFrame, order_by: list[str], active_only: bool = True) -> Dat
     return df.orderBy(*order_by, "id")
 
 
+def category_pickers(service_categories: DataFrame, product_categories: DataFrame) -> DataFrame:
+    """Categories on offer in the service form (active ones) and the product form, numbered in display order."""
+    columns = ("id", "name", "display_order")
+    offered = _active(service_categories).select(F.lit("service").alias("picker"), *columns).unionByName(
+        product_categories.select(F.lit("product").alias("picker"), *columns)
+    )
+    order = Window.partitionBy("picker").orderBy(F.col("display_order").asc_nulls_last(), "id")
+    return offered.select("picker", F.row_number().over(order).alias("position"), F.col("id").alias("category_id"), "name")
+
+
+CATEGORY_PICKERS_SQL = """
+WITH offered AS (
+    SELECT 'service' AS picker, id, name, display_order FROM service_categories WHERE is_active
+    UNION ALL SELECT 'product', id, name, display_order FROM product_categories)
+SELECT picker, CAST(row_number() OVER (PARTITION BY picker ORDER BY display_order NULLS LAST, id) AS INTEGER) AS position,
+       id AS category_id, name
+FROM offered
+"""
+
+
 def staff_listing(staff: DataFrame) -> DataFrame:
     """Active employees for pickers, by name."""
     return _active(staff).select("id", "name", "email", "phone", "role").orderBy("name", "id")

@@ -426,6 +426,22 @@ def customer_retention_by_email(customers, start, end, cohort_days: int = 30) ->
     )
 
 
+def repeat_booking_interval(customers: DataFrame) -> DataFrame:
+    """Per email seen on two or more days, the median number of days between one visit day and the next.
+
+    Visits are reduced to days before the window, so even an email that many
+    people share has no more rows there than the calendar has days.
+    """
+    days = customers.filter(F.col("created_at").isNotNull()).select("email", F.to_date("created_at").alias("day")).distinct()
+    before = F.lag("day").over(Window.partitionBy("email").orderBy("day"))
+    gaps = days.withColumn("gap", F.date_diff("day", before))
+    return (
+        gaps.groupBy("email")
+        .agg(F.count("*").alias("visit_days"), F.max("day").alias("last_visit"), F.percentile("gap", F.lit(0.5)).alias("median_days"))
+        .filter("visit_days > 1")
+    )
+
+
 def customer_profiles(customers) -> DataFrame:
     """One profile per exact email value: visits, first/last visit, spend."""
     return customers.groupBy("email").agg(
@@ -673,6 +689,13 @@ SELECT CAST(c AS BIGINT) AS cohort_people, CAST(r AS BIGINT) AS returned_people,
 FROM n
 """
 
+REPEAT_BOOKING_INTERVAL_SQL = f"""
+WITH days AS (SELECT DISTINCT email, CAST({utc_ts('created_at')} AS DATE) AS day FROM customers WHERE created_at IS NOT NULL),
+gaps AS (SELECT email, day, day - lag(day) OVER (PARTITION BY email ORDER BY day) AS gap FROM days)
+SELECT email, count(*) AS visit_days, max(day) AS last_visit, median(gap) AS median_days
+FROM gaps GROUP BY email HAVING count(*) > 1
+"""
+
 CUSTOMER_PROFILES_SQL = f"""
 SELECT email, CAST(count(*) AS BIGINT) AS visits, min({utc_ts('created_at')}) AS first_visit,
        max({utc_ts('created_at')}) AS last_visit, CAST(sum(service_price) AS DECIMAL(28,4)) AS total_spend,

@@ -13,6 +13,7 @@ raw tables are scanned and shuffled once, not once per day.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -185,6 +186,14 @@ def dashboard_kpis_job(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS) -> Data
     return dashboard_kpis(Tables(use_utc(spark), data_dir), as_of, days)
 
 
+def dashboard_lookbacks(spark, data_dir, as_of=AS_OF, lookbacks=(7, 30, 90)) -> DataFrame:
+    """The headline row of every login for each lookback that the dashboard offers."""
+    t = Tables(use_utc(spark), data_dir)
+    rows = [dashboard_kpis(t, as_of, days).withColumn("days", F.lit(days)) for days in lookbacks]
+    all_rows = reduce(DataFrame.unionByName, rows)
+    return all_rows.select("user_id", "days", *(c for c in all_rows.columns if c not in ("user_id", "days")))
+
+
 def dashboard_kpis_backfill_job(spark, data_dir, first=dt.date(2024, 1, 31), last=AS_OF, days=LOOKBACK_DAYS) -> DataFrame:
     return dashboard_kpis_backfill(Tables(use_utc(spark), data_dir), first, last, days)
 

@@ -49,6 +49,11 @@ FROM appointments
 # ---------------------------------------------------------------- catalogue
 
 
+def category_pickers(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    return E.category_pickers(t.service_categories, t.product_categories)
+
+
 def staff_listing(spark, data_dir) -> DataFrame:
     return E.staff_listing(_t(spark, data_dir).staff)
 

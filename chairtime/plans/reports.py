@@ -75,6 +75,10 @@ def appointment_summary(spark, data_dir, start=SPAN_START, end=SPAN_END) -> Data
     return R.appointment_summary(_t(spark, data_dir).appointments, start, end)
 
 
+def repeat_booking_interval(spark, data_dir) -> DataFrame:
+    return R.repeat_booking_interval(_t(spark, data_dir).customers)
+
+
 def peak_slots(spark, data_dir, start=SPAN_START, end=SPAN_END, limit=1) -> DataFrame:
     return R.peak_slots(_t(spark, data_dir).appointments, start, end, limit)
 

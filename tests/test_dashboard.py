@@ -78,3 +78,14 @@ def test_dashboard_matches_reference_sql(spark, data_root, folder):
 
     d = f"{data_root}/{folder}"
     assert_same(spark_rows(DB.dashboard_kpis_job(spark, d)), sql_rows(duck(d), DB.DASHBOARD_KPIS_SQL), folder)
+
+
+def test_lookbacks_agree_with_the_dashboard(spark, data_root):
+    from chairtime.plans.dashboard import dashboard_kpis_job, dashboard_lookbacks
+
+    d = f"{data_root}/sf0.01"
+    rows = dashboard_lookbacks(spark, d).collect()
+    month = sorted(tuple(r)[:1] + tuple(r)[2:] for r in rows if r["days"] == 30)
+    assert month == sorted(tuple(r) for r in dashboard_kpis_job(spark, d).collect())
+    assert {r["days"] for r in rows} == {7, 30, 90} and len(rows) == 3 * len(month)
+    assert all(r["retention_rate"] == 0 for r in rows if r["days"] == 7)

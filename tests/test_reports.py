@@ -1,6 +1,8 @@
 import pytest
 
+from chairtime.operators import catalog as C
 from chairtime.operators import reports as R
+from chairtime.plans import operations as O
 from chairtime.plans import reports as P
 from tests.reference import assert_same, duck, spark_rows, sql_rows
 
@@ -15,6 +17,8 @@ CASES = [
     ("customer_summary_by_email", P.customer_summary_by_email, R.CUSTOMER_SUMMARY_BY_EMAIL_SQL),
     ("customer_retention_by_email", P.customer_retention_by_email, R.CUSTOMER_RETENTION_BY_EMAIL_SQL),
     ("customer_profiles", P.customer_profiles, R.CUSTOMER_PROFILES_SQL),
+    ("repeat_booking_interval", P.repeat_booking_interval, R.REPEAT_BOOKING_INTERVAL_SQL),
+    ("category_pickers", O.category_pickers, C.CATEGORY_PICKERS_SQL),
     ("peak_slots", P.peak_slots, R.PEAK_SLOTS_SQL),
     ("appointment_summary", P.appointment_summary, R.APPOINTMENT_SUMMARY_SQL),
     ("no_show_rate_by_customer", P.no_show_rate_by_customer, R.NO_SHOW_RATE_BY_CUSTOMER_SQL),
