@@ -25,7 +25,7 @@ from chairtime.llm.batches import parts
 from chairtime.llm.vocabulary import Vocabulary, parse_vocabulary, split_words, vocabulary_file
 
 #: Encoded words kept between batches; beyond it the store starts anew.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 300_000
 #: Longer words are encoded but not kept.
 KEPT_LENGTH = 40
 NEVER = 1 << 60
@@ -160,6 +160,7 @@ def encode(text: Column | str, tokenizer_path: str) -> Column:
             packed = list(encoder.encode(batch.to_pylist()))
             ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+        encoder.words = {}  # the next task of this worker may do something else
 
     return ids(text)
 
