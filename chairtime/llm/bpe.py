@@ -25,7 +25,9 @@ from chairtime.llm.batches import parts
 from chairtime.llm.vocabulary import Vocabulary, parse_vocabulary, split_words, vocabulary_file
 
 #: Encoded words kept between batches; beyond it the store starts anew.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 250_000
+#: Neighbouring tokens whose fit is remembered.
+KEPT_PAIRS = 200_000
 #: Longer words are encoded but not kept.
 KEPT_LENGTH = 40
 NEVER = 1 << 60
@@ -45,7 +47,7 @@ class TrieEncoder:
         for token in vocabulary.ids:
             if len(token) > 2:
                 self.longest[token[-3:]] = max(len(token), self.longest.get(token[-3:], 3))
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
         self.special = {s: pack("<i", i) for s, i in vocabulary.special.items()}
         self.words: dict[str, bytes] = {}
 
@@ -99,10 +101,10 @@ class TrieEncoder:
                     if token is not None:
                         if not start:
                             break
-                        pair = (last[start - 1], token)
+                        pair = last[start - 1] << 32 | token
                         fits = apart.get(pair)
                         if fits is None:
-                            fits = apart[pair] = self.stay_apart(*pair)
+                            fits = apart[pair] = self.stay_apart(last[start - 1], token)
                         if fits:
                             break
                     start += 1
@@ -113,7 +115,7 @@ class TrieEncoder:
                 at -= length[tokens[-1]]
             out[text] = pack(f"<{len(tokens)}i", *reversed(tokens))
             before = word
-        if len(apart) > 4 * KEPT_WORDS:
+        if len(apart) > KEPT_PAIRS:
             apart.clear()
         return out
 
