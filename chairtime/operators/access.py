@@ -241,33 +241,15 @@ def admin_users(user_roles: DataFrame) -> DataFrame:
     )
 
 
-def derive_logins(user_roles, customers, appointments, movements) -> DataFrame:
-    """Logins seen anywhere in the tables, with first and last activity.
+def user_directory(users: DataFrame, user_roles: DataFrame) -> DataFrame:
+    """Every login with its role; of several role rows the one with the smallest id counts.
 
-    Email is not recorded in the business tables and stays NULL.
+    Logins without a role row, or with an empty role, are ordinary users.
     """
-    seen = (
-        user_roles.select(F.col("user_id").alias("id"), F.col("created_at").alias("at"))
-        .unionByName(customers.select(F.col("user_id").alias("id"), F.col("created_at").alias("at")))
-        .unionByName(appointments.select(F.col("created_by").alias("id"), F.col("created_at").alias("at")))
-        .unionByName(movements.select(F.col("created_by").alias("id"), F.col("created_at").alias("at")))
-        .filter(F.col("id").isNotNull())
-    )
-    return seen.groupBy("id").agg(
-        F.lit(None).cast("string").alias("email"),
-        F.min("at").alias("created_at"),
-        F.max("at").alias("last_sign_in_at"),
-    )
-
-
-def user_directory(users: DataFrame, user_roles: DataFrame) -> DataFrame:
-    """Every login with its role, 'user' when it has no role row."""
-    r = user_roles.filter(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("id")).agg(
-        F.max("role").alias("role")
-    )
-    return users.join(r, "id", "left").select(
-        "id", "email", "created_at", "last_sign_in_at", F.coalesce(F.col("role"), F.lit(DEFAULT_ROLE)).alias("role")
-    )
+    first = F.min(F.struct(F.col("id").isNull(), "id", "role"))["role"]
+    roles = user_roles.groupBy(F.col("user_id").alias("id")).agg(first.alias("role"))
+    role = F.coalesce(F.nullif("role", F.lit("")), F.lit(DEFAULT_ROLE))
+    return users.join(roles, "id", "left").select("id", "email", "created_at", "last_sign_in_at", role.alias("role"))
 
 
 def upsert_roles(user_roles: DataFrame, changes: DataFrame, caller: str, caller_is_admin: bool, now: dt.datetime):
@@ -330,16 +312,10 @@ WHERE user_id IS NOT NULL AND role = 'admin'
 """
 
 
-# Logins seen anywhere in the tables with first and last activity, and their role.
 USER_DIRECTORY_SQL = """
-WITH seen AS (
-  SELECT user_id AS id, created_at FROM user_roles
-  UNION ALL SELECT user_id, created_at FROM customers
-  UNION ALL SELECT created_by, created_at FROM appointments
-  UNION ALL SELECT created_by, created_at FROM stock_movements),
-l AS (SELECT id, min(created_at) AS first_at, max(created_at) AS last_at FROM seen WHERE id IS NOT NULL GROUP BY id),
-r AS (SELECT user_id, max(role) AS role FROM user_roles WHERE user_id IS NOT NULL GROUP BY 1)
-SELECT l.id, CAST(NULL AS VARCHAR) AS email, l.first_at AT TIME ZONE 'UTC' AS created_at,
-       l.last_at AT TIME ZONE 'UTC' AS last_sign_in_at, coalesce(r.role, 'user') AS role
-FROM l LEFT JOIN r ON r.user_id = l.id
+WITH r AS (SELECT user_id, role, row_number() OVER (PARTITION BY user_id ORDER BY id NULLS LAST, role NULLS FIRST) AS n
+           FROM user_roles)
+SELECT u.id, u.email, u.created_at AT TIME ZONE 'UTC' AS created_at, u.last_sign_in_at AT TIME ZONE 'UTC' AS last_sign_in_at,
+       CASE WHEN coalesce(r.role, '') = '' THEN 'user' ELSE r.role END AS role
+FROM users u LEFT JOIN r ON r.user_id = u.id AND r.n = 1
 """

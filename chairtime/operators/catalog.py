@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairtime.functions.ids import stable_id
 from chairtime.functions.numeric import shortest_decimal_text
+from chairtime.schema import WEEKDAYS
 
 UNCATEGORIZED = "Uncategorized"
 OWNER_PREFIX_LENGTH = 8
@@ -128,15 +129,15 @@ def load_catalog(entries: DataFrame, categories: DataFrame, parent_col: str = "c
 
 
 def opening_hours(business_info: DataFrame) -> DataFrame:
-    """One row per weekday of each profile's opening-hours object."""
-    return business_info.select(
-        "id", "business_name", F.explode("opening_hours").alias("day", "hours")
-    ).select("id", "business_name", F.initcap("day").alias("day"), "hours")
+    """One row per profile and weekday with the hours as written; profiles without hours have none."""
+    days = F.array(*(F.struct(F.lit(d.title()).alias("day"), F.col(f"opening_hours.{d}").alias("hours")) for d in WEEKDAYS))
+    return business_info.where("opening_hours is not null").select("id", "business_name", F.inline(days))
 
 
-def parse_opening_hours(json_text: Column) -> Column:
-    """Opening hours stored as a JSON object text, as a map."""
-    return F.from_json(json_text, "map<string,string>")
+OPENING_HOURS_SQL = " UNION ALL ".join(
+    f"SELECT id, business_name, '{d.title()}' AS day, opening_hours.{d} AS hours FROM business_info WHERE opening_hours IS NOT NULL"
+    for d in WEEKDAYS
+)
 
 
 def customer_visits(customers: DataFrame, user_roles: DataFrame) -> DataFrame:

@@ -68,6 +68,10 @@ def services_by_category(spark, data_dir) -> DataFrame:
     return E.services_by_category(t.services, t.service_categories)
 
 
+def opening_hours(spark, data_dir) -> DataFrame:
+    return E.opening_hours(_t(spark, data_dir).business_info)
+
+
 def customer_visits(spark, data_dir) -> DataFrame:
     t = _t(spark, data_dir)
     return E.customer_visits(t.customers, t.user_roles)
@@ -202,8 +206,7 @@ def admin_users(spark, data_dir) -> DataFrame:
 
 def user_directory(spark, data_dir) -> DataFrame:
     t = _t(spark, data_dir)
-    logins = A.derive_logins(t.user_roles, t.customers, t.appointments, t.stock_movements)
-    return A.user_directory(logins, t.user_roles)
+    return A.user_directory(t.users, t.user_roles)
 
 
 def validate_tables(spark, data_dir, out_dir: str | None = None) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 S, I, B, D, TS = StringType(), IntegerType(), BooleanType(), DateType(), TimestampType()
 MONEY = DecimalType(10, 2)
 QTY = DecimalType(18, 4)
+WEEKDAYS = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
 
 
 def _struct(*cols) -> StructType:
@@ -83,16 +84,15 @@ RAW: dict[str, StructType] = {
         ("notes", S), ("status", S), ("confirmed_at", TS), ("confirmation_token", S),
         ("appointment_id", S), ("created_at", TS), ("updated_at", TS),
     ),
-    # The business profile; opening hours and social links are JSON objects.
+    "users": _struct(("id", S), ("email", S), ("created_at", TS), ("last_sign_in_at", TS)),
     "business_info": _struct(
         ("id", S), ("business_name", S), ("phone", S), ("email", S), ("address", S), ("description", S),
-        ("opening_hours", S), ("social_media", S), ("created_at", TS), ("updated_at", TS),
+        ("opening_hours", _struct(*((day, S) for day in WEEKDAYS))),
+        ("social_media", _struct(("facebook", S), ("instagram", S), ("twitter", S))),
+        ("created_at", TS), ("updated_at", TS),
     ),
 }
 
-# Columns stored as JSON object text and read as string maps.
-JSON_COLUMNS: dict[str, list[str]] = {"business_info": ["opening_hours", "social_media"]}
-
 # Columns stored as HH:MM[:SS] text and read as integer seconds since midnight.
 TIME_COLUMNS: dict[str, list[str]] = {
     "appointments": ["start_time", "end_time"],

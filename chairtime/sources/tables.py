@@ -11,10 +11,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chairtime.functions.timeofday import tod_seconds
-from chairtime.schema import JSON_COLUMNS, RAW, TIME_COLUMNS
+from chairtime.schema import RAW, TIME_COLUMNS
 from chairtime.session import checkpoint_root
 
 
@@ -35,17 +34,9 @@ def with_time_seconds(df: DataFrame, table: str) -> DataFrame:
     return df.withColumns({c: tod_seconds(c) for c in cols})
 
 
-def with_json_maps(df: DataFrame, table: str) -> DataFrame:
-    """Replace the table's JSON object text columns by string maps."""
-    cols = JSON_COLUMNS.get(table, [])
-    if not cols:
-        return df
-    return df.withColumns({c: F.from_json(F.col(c), "map<string,string>") for c in cols})
-
-
 def read_table(spark: SparkSession, base: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Typed scan: declared schema, times of day as seconds, JSON objects as maps."""
-    return with_json_maps(with_time_seconds(read_raw(spark, base, table, fmt), table), table)
+    """Typed scan: declared schema, times of day as seconds."""
+    return with_time_seconds(read_raw(spark, base, table, fmt), table)
 
 
 class Tables:

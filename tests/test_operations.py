@@ -28,6 +28,7 @@ CASES = [
     ("request_conversion", O.request_conversion, D.REQUEST_CONVERSION_SQL),
     ("load_raw_tables", O.load_raw_tables, O.LOAD_RAW_TABLES_SQL),
     ("user_directory", O.user_directory, A.USER_DIRECTORY_SQL),
+    ("opening_hours", O.opening_hours, E.OPENING_HOURS_SQL),
     ("shift_utilisation", O.shift_utilisation, C.SHIFT_UTILISATION_SQL),
 ]
 

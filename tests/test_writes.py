@@ -235,18 +235,20 @@ def test_split_keeps_identical_copies_once_and_quarantines_the_rest(spark):
         ("b", "y", ["pk"]), ("b", "z", ["pk"]), ("c", "w", ["status"])]
 
 
-def test_profile_json_reads_as_map_and_unnests(spark, tmp_path):
-    from chairtime.operators import catalog as E
-    from chairtime.sources.tables import read_table
-
-    # A made-up business profile.
-    profile = spark.createDataFrame(
-        [("0", "Studio", None, None, None, None, '{"monday":"9 to 7","sunday":"10 to 6"}', None, None, None)],
-        "id string, business_name string, phone string, email string, address string, description string, "
-        "opening_hours string, social_media string, created_at timestamp, updated_at timestamp",
-    )
-    profile.write.parquet(str(tmp_path / "business_info.parquet"))
-    info = read_table(spark, str(tmp_path), "business_info")
-    assert dict(info.collect()[0]["opening_hours"]) == {"monday": "9 to 7", "sunday": "10 to 6"}
-    got = sorted((r["day"], r["hours"]) for r in E.opening_hours(info).collect())
-    assert got == [("Monday", "9 to 7"), ("Sunday", "10 to 6")]
+def test_opening_hours_of_profiles(spark):
+    # Made-up business profiles; the second has no hours.
+    hours = ("9 to 7", None, None, None, None, "Closed", "10 to 6")
+    profiles = make(spark, "business_info", [{"id": "0", "business_name": "Studio", "opening_hours": hours}, {"id": "1"}])
+    got = {(r["id"], r["day"]): r["hours"] for r in E.opening_hours(profiles).collect()}
+    assert len(got) == 7 and got["0", "Tuesday"] is None
+    assert (got["0", "Monday"], got["0", "Saturday"], got["0", "Sunday"]) == ("9 to 7", "Closed", "10 to 6")
+
+
+def test_directory_takes_the_first_role_row(spark):
+    # Made-up logins: two role rows, an empty role, no role row, and a role row of a removed login.
+    users = make(spark, "users", [{"id": "u1", "email": "a@example.com"}, {"id": "u2"}, {"id": "u3"}])
+    roles = make(spark, "user_roles", [
+        {"id": "r2", "user_id": "u1", "role": "user"}, {"id": "r1", "user_id": "u1", "role": "Admin"},
+        {"id": "r3", "user_id": "u2", "role": ""}, {"id": "r4", "user_id": "gone", "role": "admin"}])
+    got = {r["id"]: (r["email"], r["role"]) for r in A.user_directory(users, roles).collect()}
+    assert got == {"u1": ("a@example.com", "Admin"), "u2": (None, "user"), "u3": (None, "user")}
