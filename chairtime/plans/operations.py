@@ -14,6 +14,7 @@ from chairtime.operators import access as A
 from chairtime.operators import bookings as D
 from chairtime.operators import catalog as E
 from chairtime.operators import integrity as I
+from chairtime.operators import margins
 from chairtime.operators import scheduling as C
 from chairtime.operators import stock as B
 from chairtime.functions.sqltext import tod
@@ -188,6 +189,11 @@ def reorder_suggestions(spark, data_dir, as_of=AS_OF, days=30, cover_days=14) ->
     return B.reorder_suggestions(t.products, _balances(t), t.stock_movements, as_of, days, cover_days)
 
 
+def sales_margin(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    return margins.sales_margin(t.stock_movements, t.products)
+
+
 def open_inventory(spark, data_dir, quantity=50) -> DataFrame:
     return B.open_inventory(_t(spark, data_dir).products, quantity)
 

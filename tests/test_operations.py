@@ -4,6 +4,7 @@ from chairtime.operators import access as A
 from chairtime.operators import bookings as D
 from chairtime.operators import catalog as E
 from chairtime.operators import integrity as I
+from chairtime.operators import margins
 from chairtime.operators import scheduling as C
 from chairtime.plans import operations as O
 from tests.reference import assert_same, duck, spark_rows, sql_rows
@@ -29,6 +30,7 @@ CASES = [
     ("load_raw_tables", O.load_raw_tables, O.LOAD_RAW_TABLES_SQL),
     ("user_directory", O.user_directory, A.USER_DIRECTORY_SQL),
     ("opening_hours", O.opening_hours, E.OPENING_HOURS_SQL),
+    ("sales_margin", O.sales_margin, margins.SALES_MARGIN_SQL),
     ("shift_utilisation", O.shift_utilisation, C.SHIFT_UTILISATION_SQL),
 ]
 
