@@ -24,6 +24,17 @@ def is_blocking_status(status: Column) -> Column:
     return status.isNotNull() & ~status.isin(*NON_BLOCKING_STATUSES)
 
 
+def busy_intervals(appointments):
+    """Distinct (staff_id, appointment_date, s, e) of live appointments, partitioned by staff-day.
+
+    Enough to tell whether a slot is free, and bounded per staff-day however
+    many appointments share a time.
+    """
+    live = appointments.filter(is_blocking_status(F.col("status")) & F.col("staff_id").isNotNull())
+    times = live.select("staff_id", "appointment_date", F.col("start_time").alias("s"), F.col("end_time").alias("e"))
+    return times.repartition("staff_id", "appointment_date").distinct()
+
+
 def blocking_appointments(appointments):
     """Distinct live appointments as (staff_id, appointment_date, id, s, e).
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chairtime.functions.intervals import blocking_appointments, blocks
+from chairtime.functions.intervals import blocking_appointments, blocks, busy_intervals
 from chairtime.functions.numeric import nonzero
 from chairtime.functions.sqltext import pct, tod
 from chairtime.functions.timeofday import at_time_of_day, seconds_of_timestamp, weekday_sunday0
@@ -37,7 +37,7 @@ def check_availability(probes: DataFrame, appointments: DataFrame, exclude_col:
     join keys, so the count reuses the join's partitioning.
     """
     cols = probes.columns
-    b = blocking_appointments(appointments)
+    b = blocking_appointments(appointments) if exclude_col else busy_intervals(appointments)
     cond = (
         (F.col("p.staff_id") == F.col("b.staff_id"))
         & (F.col("p.appointment_date") == F.col("b.appointment_date"))
@@ -47,7 +47,7 @@ def check_availability(probes: DataFrame, appointments: DataFrame, exclude_col:
         # A probe without an appointment to exclude excludes nothing.
         cond = cond & (F.col(f"p.{exclude_col}").isNull() | (F.col("b.id") != F.col(f"p.{exclude_col}")))
     staffed = probes.filter(F.col("staff_id").isNotNull()).alias("p")
-    matched = staffed.join(b.alias("b"), cond, "left").select(*[F.col(f"p.{c}") for c in cols], F.col("b.id").alias("_hit"))
+    matched = staffed.join(b.alias("b"), cond, "left").select(*[F.col(f"p.{c}") for c in cols], F.col("b.staff_id").alias("_hit"))
     checked = matched.groupBy("staff_id", "appointment_date", *[c for c in cols if c not in ("staff_id", "appointment_date")]).agg(
         (F.count("_hit") == 0).alias("is_available")
     )
@@ -131,7 +131,7 @@ def shift_slots(days: DataFrame, schedules: DataFrame, step: int = SLOT_STEP_SEC
 def free_slots(days: DataFrame, schedules: DataFrame, appointments: DataFrame, key: list[str], step: int = SLOT_STEP_SECONDS) -> DataFrame:
     """Shift slots of ``days`` rows that no live appointment overlaps."""
     cand = shift_slots(days, schedules, step)
-    b = blocking_appointments(appointments)
+    b = busy_intervals(appointments)
     cond = (
         (F.col("c.staff_id") == F.col("b.staff_id"))
         & (F.col("c.appointment_date") == F.col("b.appointment_date"))

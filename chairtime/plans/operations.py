@@ -14,7 +14,7 @@ from chairtime.operators import access as A
 from chairtime.operators import bookings as D
 from chairtime.operators import catalog as E
 from chairtime.operators import integrity as I
-from chairtime.operators import margins
+from chairtime.operators import demand, margins, people, planning
 from chairtime.operators import scheduling as C
 from chairtime.operators import stock as B
 from chairtime.functions.sqltext import tod
@@ -194,6 +194,20 @@ def sales_margin(spark, data_dir) -> DataFrame:
     return margins.sales_margin(t.stock_movements, t.products)
 
 
+def unify_customers(spark, data_dir) -> DataFrame:
+    return people.unify_customers(_t(spark, data_dir).customers)
+
+
+def plan_requests(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    return planning.plan_requests(t.online_booking_requests, t.services, t.staff, t.staff_schedules, t.appointments)
+
+
+def hours_against_demand(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    return demand.hours_against_demand(t.business_info, t.online_booking_requests)
+
+
 def open_inventory(spark, data_dir, quantity=50) -> DataFrame:
     return B.open_inventory(_t(spark, data_dir).products, quantity)
 
@@ -215,8 +229,13 @@ def user_directory(spark, data_dir) -> DataFrame:
     return A.user_directory(t.users, t.user_roles)
 
 
-def validate_tables(spark, data_dir, out_dir: str | None = None) -> DataFrame:
-    """Every constraint violation of the fact tables.
+def validate_catalog(spark, data_dir, out_dir: str | None = None) -> DataFrame:
+    """Every constraint violation of the master tables, which are split like the fact tables."""
+    return validate_tables(spark, data_dir, out_dir, I.CATALOG_TABLES)
+
+
+def validate_tables(spark, data_dir, out_dir: str | None = None, tables=I.CHECKED_TABLES) -> DataFrame:
+    """Every constraint violation of ``tables``, the fact tables by default.
 
     Each checked table is also split, under ``out_dir`` (a fresh folder by
     default), into ``<table>/valid`` (identical copies kept once) and
@@ -224,8 +243,8 @@ def validate_tables(spark, data_dir, out_dir: str | None = None) -> DataFrame:
     """
     t = _t(spark, data_dir)
     root = out_dir or work_path(spark, "validated")
-    stored = write_table(I.validate_tables(t), f"{root}/violations")
-    for name in I.CHECKED_TABLES:
+    stored = write_table(I.validate_tables(t, tables), f"{root}/violations")
+    for name in tables:
         valid, quarantined = I.split_valid(getattr(t, name), stored.filter(F.col("table_name") == name))
         write_table(valid, f"{root}/{name}/valid")
         write_table(quarantined, f"{root}/{name}/quarantine")

@@ -84,6 +84,25 @@ RAW: dict[str, StructType] = {
         ("notes", S), ("status", S), ("confirmed_at", TS), ("confirmation_token", S),
         ("appointment_id", S), ("created_at", TS), ("updated_at", TS),
     ),
+    "staff_services": _struct(("id", S), ("staff_id", S), ("service_id", S), ("is_expert", B), ("created_at", TS)),
+    "business_hours": _struct(
+        ("id", S), ("day_of_week", I), ("open_time", S), ("close_time", S), ("is_open", B), ("created_at", TS), ("updated_at", TS),
+    ),
+    "service_addons": _struct(
+        ("id", S), ("service_id", S), ("name", S), ("price", MONEY), ("duration_minutes", I), ("is_active", B),
+        ("created_at", TS), ("updated_at", TS),
+    ),
+    "appointment_services": _struct(
+        ("id", S), ("appointment_id", S), ("service_id", S), ("price", MONEY), ("duration_minutes", I), ("created_at", TS),
+    ),
+    "supplier_orders": _struct(
+        ("id", S), ("order_number", S), ("supplier_name", S), ("status", S), ("order_date", TS), ("expected_date", TS),
+        ("received_date", TS), ("total_amount", MONEY), ("notes", S), ("created_by", S), ("created_at", TS), ("updated_at", TS),
+    ),
+    "supplier_order_items": _struct(
+        ("id", S), ("order_id", S), ("product_id", S), ("quantity", I), ("unit_cost", MONEY), ("total_cost", MONEY),
+        ("received_quantity", I), ("created_at", TS),
+    ),
     "users": _struct(("id", S), ("email", S), ("created_at", TS), ("last_sign_in_at", TS)),
     "business_info": _struct(
         ("id", S), ("business_name", S), ("phone", S), ("email", S), ("address", S), ("description", S),
@@ -98,6 +117,7 @@ TIME_COLUMNS: dict[str, list[str]] = {
     "appointments": ["start_time", "end_time"],
     "staff_schedules": ["start_time", "end_time"],
     "online_booking_requests": ["preferred_time"],
+    "business_hours": ["open_time", "close_time"],
 }
 
 
@@ -115,7 +135,11 @@ REQUEST_STATUSES = ["pending", "confirmed", "rejected", "cancelled"]
 MOVEMENT_TYPES = ["purchase", "sale", "adjustment", "return", "damage"]
 INBOUND_MOVEMENT_TYPES = ["purchase", "return"]
 
-# Per table: allowed values, maximum lengths and foreign keys (column -> parent table).
+ORDER_STATUSES = ["pending", "ordered", "shipped", "received", "cancelled"]
+WEEKDAY_NUMBERS = list(range(7))
+
+# Per table: allowed values, maximum lengths, foreign keys (column -> parent table),
+# columns that need a value, and groups of columns that no two rows share (rule -> columns).
 CONSTRAINTS: dict[str, dict] = {
     "appointments": {
         "allowed": {"status": APPOINTMENT_STATUSES},
@@ -135,10 +159,64 @@ CONSTRAINTS: dict[str, dict] = {
         "foreign_keys": {"service_id": "services", "staff_id": "staff", "appointment_id": "appointments"},
         "not_null": ["customer_name", "customer_email", "customer_phone", "preferred_date", "preferred_time"],
     },
+    "service_categories": {"lengths": {"name": 100}, "not_null": ["name"]},
+    "services": {
+        "lengths": {"name": 200},
+        "foreign_keys": {"category_id": "service_categories"},
+        "not_null": ["name", "duration_minutes", "price"],
+    },
+    "staff": {
+        "lengths": {"name": 200, "email": 255, "phone": 20, "role": 50},
+        "not_null": ["name", "email"],
+        "unique": {"unique_email": ["email"]},
+    },
+    "staff_schedules": {
+        "allowed": {"day_of_week": WEEKDAY_NUMBERS},
+        "foreign_keys": {"staff_id": "staff"},
+        "not_null": ["day_of_week", "start_time", "end_time"],
+        "unique": {"unique_staff_day": ["staff_id", "day_of_week"]},
+    },
+    "product_categories": {"not_null": ["name"]},
+    "products": {
+        "foreign_keys": {"category_id": "product_categories"},
+        "not_null": ["name", "unit_price"],
+        "unique": {"unique_sku": ["sku"]},
+    },
+    "inventory": {
+        "foreign_keys": {"product_id": "products"},
+        "not_null": ["current_stock"],
+        "unique": {"unique_product_id": ["product_id"]},
+    },
+    "user_roles": {"foreign_keys": {"user_id": "users"}, "not_null": ["role"], "unique": {"unique_user_id": ["user_id"]}},
+    "users": {},
+    "business_info": {"lengths": {"business_name": 200, "phone": 20, "email": 255}, "not_null": ["business_name"]},
+    "staff_services": {
+        "foreign_keys": {"staff_id": "staff", "service_id": "services"},
+        "unique": {"unique_staff_service": ["staff_id", "service_id"]},
+    },
+    "business_hours": {
+        "allowed": {"day_of_week": WEEKDAY_NUMBERS},
+        "not_null": ["day_of_week", "open_time", "close_time"],
+        "unique": {"unique_day_of_week": ["day_of_week"]},
+    },
+    "service_addons": {"lengths": {"name": 200}, "foreign_keys": {"service_id": "services"}, "not_null": ["name", "price"]},
+    "appointment_services": {
+        "foreign_keys": {"appointment_id": "appointments", "service_id": "services"},
+        "not_null": ["price", "duration_minutes"],
+    },
+    "supplier_orders": {
+        "allowed": {"status": ORDER_STATUSES},
+        "not_null": ["order_number", "supplier_name"],
+        "unique": {"unique_order_number": ["order_number"]},
+    },
+    "supplier_order_items": {
+        "foreign_keys": {"order_id": "supplier_orders", "product_id": "products"},
+        "not_null": ["quantity", "unit_cost"],
+    },
 }
 
 # Column defaults applied to rows that do not carry the column at all.
-# "now" is the caller's clock; "new_id" is a fresh key.
+# "now" and "today" are the caller's clock; "new_id" is a fresh key.
 DEFAULTS: dict[str, dict] = {
     "appointments": {
         "id": "new_id", "status": "scheduled", "notes": None, "total_price": None,
@@ -161,4 +239,18 @@ DEFAULTS: dict[str, dict] = {
     "stock_movements": {"id": "new_id", "created_at": "now"},
     "customers": {"id": "new_id", "created_at": "now"},
     "user_roles": {"id": "new_id", "role": "user", "created_at": "now"},
+    "staff": {
+        "id": "new_id", "role": "Nail Technician", "is_active": True, "hire_date": "today",
+        "created_at": "now", "updated_at": "now",
+    },
+    "staff_services": {"id": "new_id", "is_expert": False, "created_at": "now"},
+    "staff_schedules": {"id": "new_id", "is_available": True, "created_at": "now", "updated_at": "now"},
+    "business_hours": {"id": "new_id", "is_open": True, "created_at": "now", "updated_at": "now"},
+    "service_categories": {"id": "new_id", "display_order": 0, "is_active": True, "created_at": "now", "updated_at": "now"},
+    "service_addons": {"id": "new_id", "duration_minutes": 0, "is_active": True, "created_at": "now", "updated_at": "now"},
+    "appointment_services": {"id": "new_id", "created_at": "now"},
+    "product_categories": {"id": "new_id", "display_order": 0, "created_at": "now", "updated_at": "now"},
+    "inventory": {"id": "new_id", "current_stock": 0, "reserved_stock": 0, "available_stock": 0, "updated_at": "now"},
+    "supplier_orders": {"id": "new_id", "status": "pending", "order_date": "now", "created_at": "now", "updated_at": "now"},
+    "supplier_order_items": {"id": "new_id", "received_quantity": 0, "created_at": "now"},
 }
