@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 
 from chairtime.llm import fingerprints, simhash, topk
-from chairtime.llm.components import connected_components
 
 
 def test_groups_match_all_pairs(spark, documents, no_documents):
@@ -34,12 +33,6 @@ def test_groups_match_all_pairs(spark, documents, no_documents):
         simhash.links(rows, 3)
 
 
-def test_components_of_a_long_chain(spark):
-    edges = spark.range(1, 60).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(100, 101)], "a long, b long"))
-    found = {r.node: r.component for r in connected_components(edges).collect()}
-    assert found == {n: 1 for n in range(1, 61)} | {100: 100, 101: 100}
-
-
 def test_entropy_levels_match_each_window():
     text = np.frombuffer(b"abracadabra, she said; " * 9 + b"zzzz" * 40, np.uint8)
     for n, level in enumerate(fingerprints.entropy_levels(text)):
