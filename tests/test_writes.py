@@ -3,12 +3,17 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from chairtime.operators import access as A
+from chairtime.operators import additions
 from chairtime.operators import bookings as D
 from chairtime.operators import catalog as E
 from chairtime.operators import integrity as I
 from chairtime.operators import scheduling as C
 from chairtime.operators import stock as B
+from chairtime.plans import writes
 from chairtime.schema import typed_schema
 
 NOW = dt.datetime(2025, 6, 30, 12, 0)
@@ -95,6 +100,57 @@ def test_confirmation_rejects_past_midnight_and_is_repeatable(spark):
     assert again == {k: v["appointment_id"] for k, v in got.items()}
 
 
+def test_stored_confirmations_survive_reruns_and_stops(spark, tmp_path, monkeypatch):
+    requests = make(spark, "online_booking_requests", [
+        {"id": r, "customer_name": r, "service_id": "v1", "preferred_date": dt.date(2025, 7, 1), "preferred_time": at, "status": "pending"}
+        for r, at in (("r1", 36000), ("r2", 40000), ("late", 86000))
+    ])
+    services = make(spark, "services", [{"id": "v1", "name": "Cut", "duration_minutes": 30, "price": Decimal("20.00")}])
+    decisions = requests.selectExpr("id as request_id", "cast(null as date) date", "cast(null as int) time", "cast(null as string) staff")
+    out = str(tmp_path / "confirmed")
+    run = lambda: writes.store_confirmations(requests, services, decisions, "u1", NOW, out).collect()
+    append = writes.append_missing
+
+    def stop_at_appointments(rows, path, key="id"):
+        if path.endswith("/appointments"):
+            raise RuntimeError("stopped")
+        return append(rows, path, key)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(writes, "append_missing", stop_at_appointments)
+        with pytest.raises(RuntimeError):
+            run()
+    assert sorted(run()) == sorted(run())
+    stored = {name: spark.read.parquet(f"{out}/{name}").collect() for name in ("customers", "appointments", "online_booking_requests", "rejects")}
+    assert {name: len(rows) for name, rows in stored.items()} == {"customers": 2, "appointments": 2, "online_booking_requests": 2, "rejects": 1}
+    assert {r.appointment_id for r in stored["online_booking_requests"]} == {a.id for a in stored["appointments"]}
+    assert {a.customer_id for a in stored["appointments"]} == {v.id for v in stored["customers"]}
+
+
+def test_new_staff_and_products_are_checked_against_stored_ones(spark):
+    # Made-up entries: one email and one SKU are stored, others are entered twice.
+    entries = spark.createDataFrame(
+        [("e1", NOW, "Ann", "a@x.org", None), ("e2", NOW, "Bo", "b@x.org", "1"), ("e3", NOW, "Bob", "b@x.org", "2")],
+        "entry_id string, submitted_at timestamp, name string, email string, phone string",
+    )
+    services = make(spark, "services", [{"id": "v1", "is_active": True}, {"id": "v2", "is_active": False}])
+    new = additions.onboard_staff(entries, make(spark, "staff", [{"id": "t1", "email": "a@x.org"}]), services, NOW)
+    (bo,) = new["staff"].collect()
+    assert (bo.entry_id, bo.role, bo.is_active, bo.hire_date, bo.created_at) == ("e2", "Nail Technician", True, NOW.date(), NOW)
+    assert new["staff_schedules"].count() == 6 and new["staff_services"].count() == 1
+    assert {r.entry_id: r.reasons for r in new["rejects"].collect()} == {"e1": ["email is already stored"], "e3": ["email was entered before"]}
+
+    rows = [("p1", "Twice", "s1"), ("p2", "One", "s1"), ("p3", "None", "s1"), ("p4", None, "old"), ("p5", "Twice", "old"), ("p6", None, " "), ("p7", None, None)]
+    entries = spark.createDataFrame(rows, "entry_id string, category_name string, sku string").withColumn("submitted_at", F.lit(NOW))
+    categories = make(spark, "product_categories", [{"id": "c1", "name": "Twice"}, {"id": "c2", "name": "Twice"}, {"id": "c3", "name": "One"}])
+    accepted, rejects = additions.import_rows(entries, "products", categories, NOW, make(spark, "products", [{"id": "p", "sku": "old"}]))
+    assert {r.entry_id: (r.category_id, r.sku, r.low_stock_threshold) for r in accepted.collect()} == {
+        "p2": ("c3", "s1", 10), "p6": (None, None, 10), "p7": (None, None, 10)
+    }
+    assert {r.entry_id: len(r.reasons) for r in rejects.collect()} == {"p1": 1, "p3": 1, "p4": 1, "p5": 2}
+    assert additions.empty_stock(accepted, NOW).where("current_stock = 0 and id is not null").count() == 3
+
+
 def test_register_products_rejects_blank_names_and_later_skus(spark):
     entries = make(spark, "products", [
         {"id": "p1", "name": "A", "sku": "S1", "category_id": " ", "created_at": dt.datetime(2024, 1, 2)},
