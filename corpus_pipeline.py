@@ -31,13 +31,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group; rows that repeat an id are one document.
+    """The document with the smallest id of each group; rows that agree in id and text are one document.
 
-    Documents without an id are grouped like others and stay only if none of their group has one.
+    Rows that share an id but not their text are documents of their own, and so
+    are rows without an id; those stay only if none of their group has one.
     """
-    groups = simhash.near_duplicates(docs, "doc_id", "text")
-    kept = groups.select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.md5("text").alias("digest"))
+    keyed = docs.withColumn("_key", key)
+    kept = simhash.near_duplicates(keyed, "_key", "text").select(F.col("component_id").alias("_key")).distinct()
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,16 @@ def test_stages_take_what_the_last_one_kept(spark, sf001, documents, tmp_path):
     assert docs.select("doc_id").distinct().count() > 100
 
 
+def test_documents_without_an_id_or_with_a_shared_one_stay(spark):
+    # Texts made up for the test.
+    rows = [(None, "rain fell on the old harbour all night"), (None, "bread is sold at the corner from six"), (None, None)]
+    rows += [(7, "the ferry leaves twice a day in winter"), (7, "nobody had seen the blue bicycle since")]
+    copies = [(7, "the ferry leaves twice a day in winter"), (9, "nobody had seen the blue bicycle since"), (None, "bread is sold at the corner from six")]
+    docs = spark.createDataFrame(rows + copies, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted(rows, key=str)
+
+
 @pytest.mark.parametrize("job, label, least", [(jobs.quality_scores, "quality", 0.95), (jobs.toxicity_scores, "toxic", 0.9)])
 def test_held_out_accuracy(spark, sf01, job, label, least):
     known = job(spark, sf01).where("held_out").join(jobs.read(spark, sf01, "labels"), "doc_id")
