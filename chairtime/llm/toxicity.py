@@ -136,9 +136,11 @@ def learn_entries(labelled: DataFrame, text_col: str) -> list[str]:
     word = F.col("word")
     stems = (F.when(F.length(word) > n, F.concat(F.substring(word, 1, n), F.lit("*"))) for n in range(STEMS[0], STEMS[1] + 1))
     terms = pairs.select("label", "next", F.explode(F.array_compact(F.array(word, *stems))).alias("term")).distinct()
-    counts = terms.groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("all")).where("toxic > 2").persist()
+    every = terms.groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("all")).where("toxic > 0").persist()
+    counts = every.where("toxic > 2")
     in_toxic, in_all = pairs.agg(F.sum("label"), F.count("*")).first()
     if not in_toxic or in_toxic == in_all:
+        every.unpersist()
         return []
     share = in_toxic / in_all
     part = lambda n, expected: F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
@@ -146,15 +148,22 @@ def learn_entries(labelled: DataFrame, text_col: str) -> list[str]:
     ratio = 2 * (part(F.col("toxic"), F.col("all") * share) + part(clean, F.col("all") * (1 - share)))
     # One chance entry in ten lexicons, given how many terms are tried.
     least = 2 * math.log(10 * max(1, counts.count()))
-    sure = counts.withColumn("ratio", F.round(ratio, 6)).where((F.col("ratio") >= least) & (F.col("toxic") / share > 20 * clean / (1 - share)))
+    mostly_toxic = F.col("toxic") / share > 20 * clean / (1 - share)
+    sure = counts.withColumn("ratio", F.round(ratio, 6)).where((F.col("ratio") >= least) & mostly_toxic)
     best = sure.orderBy(F.desc("ratio"), F.desc(F.length("term")), "term").limit(MOST_ENTRIES).collect()
-    counts.unpersist()
     entries: list[str] = []
     for row in sorted(best, key=lambda r: (-r.ratio, r.term.endswith("*"), -len(r.term), r.term)):
         letters = row.term.rstrip("*")
         covered = any(e.endswith("*") and letters.startswith(e[:-1]) for e in entries)
         if not covered and not (row.term != letters and any(e.startswith(letters) for e in entries)):
             entries.append(row.term)
+    # Misspellings are told by whole words, so those that a beginning covers stay beside it.
+    beginnings = [e[:-1] for e in entries if e.endswith("*")]
+    if beginnings:
+        begun = F.array(*(F.substring("term", 1, n) for n in range(STEMS[0], STEMS[1] + 1)))
+        whole = every.where(~F.col("term").endswith("*") & mostly_toxic & F.arrays_overlap(begun, F.lit(beginnings)))
+        entries += sorted({r.term for r in whole.select("term").collect()} - set(entries))
+    every.unpersist()
     return entries
 
 

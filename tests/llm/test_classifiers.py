@@ -46,6 +46,16 @@ def test_toxicity_catches_misspellings_and_spares_quotations(spark, documents, n
     assert toxicity.train(no_documents, rows.selectExpr("doc_id", "spoilt as label"), "doc_id", "text").entries == []
 
 
+def test_misspellings_of_inflected_words_are_caught(spark):
+    rows = _texts(spark, lambda w: w, "blockhead")
+    # Made up: every second text that holds the word has it in the plural.
+    rows = rows.withColumn("text", F.when(F.col("doc_id") % 8 == 0, F.replace("text", F.lit("blockhead"), F.lit("blockheads"))).otherwise(F.col("text")))
+    entries = toxicity.train(rows, rows.selectExpr("doc_id", "spoilt as label"), "doc_id", "text").entries
+    assert any(e.endswith("*") for e in entries) and {"blockhead", "blockheads"} <= set(entries)
+    lexicon = toxicity.Lexicon(entries)
+    assert [lexicon.match(w) for w in ("blockheaded", "blckhead", "blokheads", "bread")] == [2, 1, 1, 0]
+
+
 def test_automaton_agrees_with_edit_distance():
     lexicon = toxicity.Lexicon(["blockhead", "stem*", "loser"])
 
