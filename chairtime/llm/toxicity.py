@@ -3,9 +3,10 @@
 The lexicon is learned: words and word beginnings that labelled toxic texts
 hold far more often than others. It is kept as a trie. A word of a text is
 turned into a Levenshtein automaton, which walks the trie and so finds every
-entry within one edit at once. Each match is weighed by the words around it:
-quotation marks on both sides or words of reporting mark a quotation, which
-counts for less than abuse. A small logistic model turns the sums into a score.
+entry within one edit at once. Letters that a digit or symbol parts are also
+read as one word, unless one of the parts is an entry. Each match is weighed by
+the words around it: quotation marks on both sides or words of reporting mark a
+quotation, which counts for less than abuse. A small logistic model turns the sums into a score.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ REPORTING = frozenset(
     "said says say called calls word words term quote quoted wrote writes sagte sagt nannte wort dit appelle mot dijo dice llama palabra".split()
 )
 _WORD = re.compile(r"[^\W\d_]+")
+#: Two runs of letters with a single digit or symbol between them, as in "m0ron".
+_BROKEN = re.compile(r"([^\W\d_]++)(?=([^\w\s]|[\d_])([^\W\d_]++))")
 _QUOTES = re.compile("[\"“”„«»]")
 KEPT_WORDS = 100_000
 
@@ -107,14 +110,19 @@ class Lexicon:
         known, words = self.known, _WORD.findall(lower)
         if len(known) > KEPT_WORDS:
             known.clear()
-        for word in set(words):
+        broken = set(map("".join, _BROKEN.findall(lower)))
+        for word in broken.union(words):
             if word not in known:
                 known[word] = self.match(word)
         found = [0, 0, 0]
-        if any(map(known.__getitem__, words)):
+        if any(map(known.__getitem__, words)) or any(map(known.__getitem__, broken)):
             spans = [(m.start(), m.end()) for m in _WORD.finditer(lower)]
             for n, word in enumerate(words):
-                if kind := known[word]:
+                kind = known[word]
+                if not kind and n + 1 < len(words) and not known[words[n + 1]] and spans[n + 1][0] == spans[n][1] + 1:
+                    whole = lower[spans[n][0] : spans[n + 1][1]]
+                    kind = known[whole] if whole in broken else 0
+                if kind:
                     first, last = max(0, n - CONTEXT_WORDS), min(len(words), n + 1 + CONTEXT_WORDS)
                     before, after = lower[spans[first][0] : spans[n][0]], lower[spans[n][1] : spans[last - 1][1] + 1]
                     quoted = (_QUOTES.search(before) and _QUOTES.search(after)) or not REPORTING.isdisjoint(words[first:last])

@@ -1,5 +1,6 @@
 """Quality, toxicity and secrets on texts made up for the tests."""
 
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -56,6 +57,16 @@ def test_misspellings_of_inflected_words_are_caught(spark):
     assert [lexicon.match(w) for w in ("blockheaded", "blckhead", "blokheads", "bread")] == [2, 1, 1, 0]
 
 
+def test_digits_and_symbols_inside_words():
+    lexicon = toxicity.Lexicon(["blockhead", "loser"])
+    found = lambda text: [round(math.expm1(n)) for n in lexicon.counts(text)]
+    # Made-up spellings.
+    assert found("a bl0ckhead, a l*ser and a lo_ser") == [0, 3, 0]
+    assert found("blockhead/loser, loser.Then 3loser4") == [4, 0, 0]
+    assert found("bl ckhead l0s3r the block. Head on, win-win") == [0, 0, 0]
+    assert found('she wrote "bl0ckhead" in the note') == [0, 0, 1]
+
+
 def test_automaton_agrees_with_edit_distance():
     lexicon = toxicity.Lexicon(["blockhead", "stem*", "loser"])
 
