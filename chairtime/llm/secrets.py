@@ -1,7 +1,7 @@
 """Credentials in texts: candidates by pattern, false positives removed by a random forest.
 
 A candidate is a run of 12 or more signs as keys and passwords use them, with a
-digit in it. Most are harmless: card numbers, ids, hashes. A forest tells them
+digit in it, or whatever is assigned to a name like "password". Most are harmless: card numbers, ids, hashes. A forest tells them
 apart by the candidate's length, how often it changes between kinds of signs,
 how much of it dictionary words cover, the path of its text and the words next
 to it. It learns from labelled findings; where none have been reviewed,
@@ -23,12 +23,20 @@ from chairtime.session import checkpoint_root
 #: Signs that keys, tokens and passwords are made of.
 SIGNS = r"[A-Za-z0-9_+/=\-]"
 CANDIDATE = rf"(?<!{SIGNS})(?=[A-Za-z_+/=\-]*+[0-9]|AKIA|ASIA){SIGNS}{{12,}}+"
-#: Names that values are assigned to, before the value.
-ASSIGNED = r"(?i)(passw(or)?d|pwd|secret|token|api_?key|access_?key|private_?key|auth)\w*[\"']?\s*[:=]+\s*[\"']?$"
+#: Names that secrets are assigned to (not authors or tokenizers), up to the value.
+NAMED = r"(?i)(passw(or)?d|pwd|secret|token(?!i[sz])|api_?key|access_?key|private_?key|auth(?!or(?!i[sz])))\w*+[\"']?+\s*+[:=]++\s*+[\"']?+"
+ASSIGNED = NAMED + "$"
+_QUOTED = r"(?<={0})(?!{0})[^\r\n]+?(?=(?<!(?<!\\)\\){0})"
+#: A name with its value: all between two quotation marks, or else all up to white space but for separators at the end.
+ASSIGNMENT = NAMED + "(" + _QUOTED.format('"') + "|" + _QUOTED.format("'") + r"|[^\s\"']\S*?(?=[,;\"']*+(?!\S)))"
 #: Forms that providers give their keys.
 KEY_FORMS = r"^((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})$"
 #: Forms of harmless values: numbers, dates, UUIDs.
 PLAIN_FORMS = r"^([0-9+\-/=_]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})$"
+#: Assigned values that are no secrets: up to three signs, no letter or digit, known constants, placeholders, calls and subscripts.
+HARMLESS_VALUES = r"(?i)^(.{1,3}|[^\p{L}\p{N}]+|none|null|true|false|[<$%{].*|[a-z_][\w.]*[(\[].*)$"
+#: Shorter secrets are blanked only where they stand alone, not inside other words.
+ALONE = 12
 CONTEXT = 40
 #: Labelled findings that the forest learns from, chosen by a hash.
 LABELLED = 20_000
@@ -45,14 +53,19 @@ def dictionary(texts: DataFrame, text_col: str) -> DataFrame:
 
 
 def candidates(df: DataFrame, text_col: str, path_col: str) -> DataFrame:
-    """One row per text and distinct candidate: ``row_key``, ``path``, ``finding``, and the text ``before`` and ``after`` it.
+    """Every candidate of every text, once for each name it is assigned to: ``row_key``, ``path``, ``finding``, and the text ``before`` and ``after`` it.
 
     ``row_key`` is a hash of the text and its path; rows that agree in both share their findings.
     """
     path = F.coalesce(F.col(path_col).cast("string"), F.lit(""))
     found = df.select(row_key(text_col, path_col), path.alias("path"), F.col(text_col).alias("text"))
-    found = found.withColumn("finding", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), 0))))
-    at = F.call_function("locate", F.col("finding"), F.col("text"))
+    runs, assignments = (F.array_distinct(F.regexp_extract_all("text", F.lit(p), F.lit(0))) for p in (CANDIDATE, ASSIGNMENT))
+    places = F.concat(
+        F.transform(runs, lambda run: F.struct(run.alias("whole"), run.alias("finding"))),
+        F.transform(assignments, lambda a: F.struct(a.alias("whole"), F.regexp_replace(a, "^" + NAMED, "").alias("finding"))),
+    )
+    found = found.withColumn("place", F.explode(places)).select("*", "place.*")
+    at = F.call_function("locate", F.col("whole"), F.col("text")) + F.length("whole") - F.length("finding")
     return found.select(
         "row_key",
         "path",
@@ -79,6 +92,7 @@ def features(found: DataFrame, words: DataFrame) -> DataFrame:
             "folder": F.regexp_extract("path", r"^([^/]*)/", 1),
             "ending": F.regexp_extract("path", r"(\.[^./]+)$", 1),
             "assigned": F.col("before").rlike(r"[:=]\s*[\"']?$").cast("double"),
+            "quoted": F.col("before").rlike(r"[\"']$").cast("double"),
             "word_before": F.when(F.regexp_count("before", F.lit(r"\p{L}{2,}")) > 0, neighbour("before", -1)).otherwise("-"),
             "word_after": F.when(F.regexp_count("after", F.lit(r"\p{L}{2,}")) > 0, neighbour("after", 1)).otherwise("-"),
         }
@@ -88,18 +102,25 @@ def features(found: DataFrame, words: DataFrame) -> DataFrame:
     shaped = shaped.join(covered, ["row_key", "finding"], "left")
     shaped = shaped.withColumn("covered", F.least(F.lit(1.0), F.coalesce("covered", F.lit(0)) / F.length(finding)))
     hasher = FeatureHasher(inputCols=["folder", "ending", "word_before", "word_after"], outputCol="hashed", numFeatures=HASHED)
-    numbers = ["size", "changes", "digits", "covered", "assigned"]
+    numbers = ["size", "changes", "digits", "covered", "assigned", "quoted"]
     return VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features").transform(hasher.transform(shaped)).drop(
         *numbers, "folder", "ending", "word_before", "word_after", "hashed"
     )
 
 
 def rule_labels(found: DataFrame) -> DataFrame:
-    """``found`` with a ``label``: 1 for assigned secrets and provider keys, 0 for numbers and UUIDs, NULL for the rest."""
-    secret = F.col("finding").rlike(KEY_FORMS) | F.col("before").rlike(ASSIGNED)
+    """``found`` with a ``label``: 1 for assigned secrets and provider keys, 0 for numbers, UUIDs and harmless values, NULL for the rest.
+
+    Without quotation marks, a value of letters alone or a short number is a
+    word or an amount ("tokens: 512").
+    """
+    finding, named = F.col("finding"), F.col("before").rlike(ASSIGNED)
+    plain = ~F.col("before").rlike(r"[\"']$") & finding.rlike(r"^([\p{L}_.]+|[0-9.]{1,11})$")
+    harmless = named & (finding.rlike(HARMLESS_VALUES) | plain)
+    secret = finding.rlike(KEY_FORMS) | (named & ~harmless)
     # "password=abc123" is one run of signs
-    secret = secret | F.col("finding").rlike(r"(?i)^\w*(passw(or)?d|pwd|secret|token|key)=+\S{8,}")
-    return found.withColumn("label", F.when(secret, 1.0).when(F.col("finding").rlike(PLAIN_FORMS), 0.0))
+    secret = secret | finding.rlike(r"(?i)^\w*(passw(or)?d|pwd|secret|token|key)=+\S{8,}")
+    return found.withColumn("label", F.when(secret, 1.0).when(harmless | finding.rlike(PLAIN_FORMS), 0.0))
 
 
 def train(labelled: DataFrame) -> RandomForestClassificationModel | None:
@@ -126,7 +147,10 @@ def scan(df: DataFrame, text_col: str, path_col: str, labelled: DataFrame | None
     """
     checkpoint_root(df.sparkSession)
     words = dictionary(df, text_col)
-    found = features(candidates(df, text_col, path_col).dropDuplicates(["row_key", "finding"]), words).checkpoint()
+    # Of several places of one candidate, the one after a telling name counts.
+    place = F.struct(F.col("before").rlike(ASSIGNED).alias("named"), "path", "before", "after")
+    found = candidates(df, text_col, path_col).groupBy("row_key", "finding").agg(F.max(place).alias("place"))
+    found = features(found.select("row_key", "place.path", "finding", "place.before", "place.after"), words).checkpoint()
     known = rule_labels(found) if labelled is None else features(labelled.withColumn("row_key", F.xxhash64("path", "before")), words)
     forest = train(known)
     if forest is None:
@@ -142,5 +166,11 @@ def redact(df: DataFrame, found: DataFrame, text_col: str, path_col: str, mark:
     secrets = found.where("is_secret").groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct(-F.length("finding"), "finding"))).alias("_secrets"))
     keyed = df.withColumn("_row_key", row_key(text_col, path_col))
     joined = keyed.join(secrets.withColumnRenamed("row_key", "_row_key"), "_row_key", "left")
-    clean = F.aggregate("_secrets", F.col(text_col), lambda text, s: F.replace(text, s["finding"], F.lit(mark)))
+
+    def blanked(text: Column, secret: Column) -> Column:
+        literal = F.concat(F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+        alone = F.concat(F.lit(r"(?<![\p{L}\p{N}])"), literal, F.lit(r"(?![\p{L}\p{N}])"))
+        return F.when(F.length(secret) < ALONE, F.array_join(F.split(text, alone), mark)).otherwise(F.replace(text, secret, F.lit(mark)))
+
+    clean = F.aggregate("_secrets", F.col(text_col), lambda text, s: blanked(text, s["finding"]))
     return joined.withColumn(text_col, F.coalesce(clean, F.col(text_col))).select(*df.columns)

@@ -103,3 +103,20 @@ def test_secrets_are_found_and_blanked(spark, documents, no_documents):
     after = secrets.redact(df, found, "text", "source")
     assert after.where("source not like '%.py' or source is null").exceptAll(df).count() == 0 and after.count() == df.count()
     assert secrets.scan(no_documents, "text", "source").collect() == []
+
+
+def test_assigned_values_of_any_form_are_judged(spark):
+    # Made-up credentials and harmless values.
+    rows = [(f'token = "{n:02d}f3a9c7e1b{n * 7919 % 9973:04d}d5e6a7b8" set', None) for n in range(40)]
+    rows += [(f"card {4000000000000000 + n * 7919} paid, tokens: {n + 100} and password = read(n{n})", None) for n in range(40)]
+    cases = {
+        'password: "Tr0ub4dor" then Tr0ub4dor, not Tr0ub4dors': 'password: "[secret]" then [secret], not Tr0ub4dors',
+        'secret = "correcthorsebatterystaple"': 'secret = "[secret]"',
+        "pwd='a!b@c.d\\Ee$1' # old": "pwd='[secret]' # old",
+        "password=p@ss!w0rd, user=ann": "password=[secret], user=ann",
+        'author = "Ann Lee", password = "" or token == "("': 'author = "Ann Lee", password = "" or token == "("',
+    }
+    df = spark.createDataFrame(rows + [(c, None) for c in cases], "text string, source string")
+    clean = [r.text for r in secrets.redact(df, secrets.scan(df, "text", "source"), "text", "source").collect()]
+    assert set(cases.values()) <= set(clean)
+    assert {t for t, _ in rows[40:]} <= set(clean)
