@@ -1,8 +1,10 @@
 """Similarity digests of texts from their least probable byte windows.
 
-Every window of 64 bytes has an entropy, and some entropies are rarer than
-others in a corpus. Among 64 neighbouring windows the rarest wins, the leftmost
-of equals; windows that win often are the text's features. They go into Bloom
+Every window of 16 bytes has an entropy, and some entropies are rarer than
+others in a corpus. Among 16 neighbouring windows the rarest wins, the leftmost
+of equals; windows that win often are the text's features. Texts whose windows
+all fit into one filter keep every window, and those under 64 bytes also every
+run of 4 bytes, so that short texts that share a part share features. They go into Bloom
 filters of 2,048 bits, 160 to a filter, chained as the text grows. Two digests
 are compared by the share of bits they have in common beyond what chance gives.
 """
@@ -20,14 +22,18 @@ from pyspark.sql import functions as F
 
 from chairtime.llm.batches import parts
 
-WINDOW = 64
+WINDOW = 16
+#: Texts of fewer bytes also have every run of ``SHORT_WINDOW`` bytes as a feature.
+SHORT, SHORT_WINDOW = 64, 4
 LEVELS = 1000
 #: Windows of lower entropy are runs of few signs and say nothing about a text.
 LEAST_LEVEL = 100
-LEAST_WINS = 16
+LEAST_WINS = 4
 FILTER_BITS, FILTER_FEATURES, HASHES = 2048, 160, 5
+#: Filters of a digest compared at once with all of the other.
+COMPARED = 256
 #: Bytes of text looked at together.
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 18
 
 _counts = np.arange(WINDOW + 1)
 _weights = np.round(1024 * _counts * np.log2(np.maximum(_counts, 1))).astype(np.int64)
@@ -36,7 +42,7 @@ _GAIN = np.diff(_weights, prepend=0)
 
 
 def entropy_levels(text: np.ndarray) -> np.ndarray:
-    """Entropy of the window that starts at each byte, from 0 (one sign) to 1000 (64 different ones)."""
+    """Entropy of the window that starts at each byte, from 0 (one sign) to 1000 (all different)."""
     after, before = np.ones(len(text), np.uint8), np.ones(len(text), np.uint8)
     for lag in range(1, WINDOW):
         same = text[:-lag] == text[lag:]
@@ -95,21 +101,28 @@ def _features(run: list[bytes], order: np.ndarray) -> Iterator[list[int]]:
         levels = entropy_levels(signs)
         rank[: len(levels)] = order[levels]
         rank[~valid] = LEVELS + 2
-        # A text's last 63 bytes start no window, so runs of 64 starts that
+        # A text's last 15 bytes start no window, so runs of 16 starts that
         # begin in a text never see the next one's windows.
         lowest = rank * len(valid) + np.arange(len(valid))
-        for step in (1, 2, 4, 8, 16, 32):
+        for step in (1, 2, 4, 8):
             lowest = np.minimum(lowest[:-step], lowest[step:])
         winners = lowest[valid[: len(lowest)]] % len(valid)
         wins = np.bincount(winners, minlength=len(signs))[: len(signs)]
     end = 0
     for text in run:
         own = wins[end : end + len(text)]
-        if len(text) < WINDOW:
-            yield [xxhash.xxh3_64_intdigest(text)] if text else []
-        else:
+        starts = len(text) - WINDOW + 1
+        if starts > FILTER_FEATURES:
             chosen = np.flatnonzero(own >= min(LEAST_WINS, own.max()))
-            yield list(dict.fromkeys(xxhash.xxh3_64_intdigest(text[n : n + WINDOW]) for n in chosen.tolist()))
+        elif starts > 0:
+            telling = np.flatnonzero(rank[end : end + starts] <= LEVELS)
+            chosen = telling if len(telling) else np.arange(starts)
+        else:
+            chosen = np.arange(0)
+        pieces = [text[n : n + WINDOW] for n in chosen.tolist()]
+        if 0 < len(text) < SHORT:
+            pieces += [text[n : n + SHORT_WINDOW] for n in range(max(1, len(text) - SHORT_WINDOW + 1))]
+        yield list(dict.fromkeys(map(xxhash.xxh3_64_intdigest, pieces)))
         end += len(text)
 
 
@@ -128,8 +141,8 @@ def digest(text: Column | str, rarity: list[int]) -> Column:
     """The chained filters of a whole text, in base 64; empty for NULL and empty texts.
 
     ``rarity`` counts the windows of each entropy level (``level_counts``); only
-    digests made with the same counts can be compared. Texts shorter than a
-    window are one feature.
+    digests made with the same counts can be compared. Texts of up to
+    ``SHORT_WINDOW`` bytes are one feature.
     """
     counts = np.array(rarity)
     order = np.argsort(np.argsort(counts, kind="stable"), kind="stable")
@@ -155,11 +168,13 @@ def likeness(one: str, other: str) -> float:
         for d in sorted((one, other), key=lambda d: (len(d), d))
     ]
     set_bits = [b.sum(1) for b in bits]
-    common = bits[0] @ bits[1].T
-    chance = np.outer(*set_bits) / FILTER_BITS
-    most = np.minimum.outer(*set_bits)
-    score = np.clip((common - chance) / np.maximum(most - chance, 1), 0, 1).max(1)
-    return float(np.average(score, weights=set_bits[0]))
+    scores = []
+    for n in range(0, len(bits[0]), COMPARED):
+        common = bits[0][n : n + COMPARED] @ bits[1].T
+        chance = np.outer(set_bits[0][n : n + COMPARED], set_bits[1]) / FILTER_BITS
+        most = np.minimum.outer(set_bits[0][n : n + COMPARED], set_bits[1])
+        scores.append(np.clip((common - chance) / np.maximum(most - chance, 1), 0, 1).max(1))
+    return float(np.average(np.concatenate(scores), weights=set_bits[0]))
 
 
 def similarity(one: Column | str, other: Column | str) -> Column:

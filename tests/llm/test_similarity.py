@@ -36,8 +36,22 @@ def test_groups_match_all_pairs(spark, documents, no_documents):
 def test_entropy_levels_match_each_window():
     text = np.frombuffer(b"abracadabra, she said; " * 9 + b"zzzz" * 40, np.uint8)
     for n, level in enumerate(fingerprints.entropy_levels(text)):
-        share = np.unique(text[n : n + 64], return_counts=True)[1] / 64
-        assert abs(level - 1000 * -(share * np.log2(share)).sum() / 6) <= 1.5
+        share = np.unique(text[n : n + fingerprints.WINDOW], return_counts=True)[1] / fingerprints.WINDOW
+        assert abs(level - 1000 * -(share * np.log2(share)).sum() / np.log2(fingerprints.WINDOW)) <= 1.5
+
+
+def test_short_texts_that_share_a_half_are_alike(spark):
+    rng = np.random.default_rng(8)
+    made = lambda n: "".join(rng.choice(list("etaoin shrdlu.,"), n))
+    rows = []
+    for n in (12, 20, 33, 62, 64, 66, 100, 126, 174, 178, 300):
+        one, other = made(n), made(n)
+        rows.append((n, one, one[: n - n // 2] + other[: n // 2], other, one[: n // 2] + "#" + one[n // 2 + 1 :]))
+    df = spark.createDataFrame(rows, "n int, a string, half string, other string, edit string")
+    rarity = fingerprints.level_counts(df, "a")
+    digests = df.select("n", *(fingerprints.digest(c, rarity).alias(c) for c in ("a", "half", "other", "edit")))
+    for r in digests.select("n", *(fingerprints.similarity("a", c).alias(c) for c in ("half", "other", "edit"))).collect():
+        assert r.half > 0.2 and r.edit > 0.2 and r.other < 0.15, r
 
 
 def test_likeness_of_equal_edited_and_other_texts(spark, documents, no_documents):
