@@ -17,6 +17,7 @@ run again reads them in the same order.
 from __future__ import annotations
 
 import functools
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -28,12 +29,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chairtime.llm import bpe
 from chairtime.llm.batches import parts
 from chairtime.llm.vocabulary import WORDS, parse_vocabulary, vocabulary_file
 
 POOL_TOKENS = 2_000_000
 #: Gaps shorter than this are padded rather than filled with a cut piece.
 LEAST_CUT = 8
+#: Runs of blanks that the fast tokenizer's pattern can't step back over.
+_LONG_BLANK = re.compile(r"\s{5000}")
 
 
 @dataclass(frozen=True)
@@ -128,6 +132,13 @@ def _encoding(content: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("file", pat_str=WORDS, mergeable_ranks=vocabulary.ids, special_tokens=vocabulary.special)
 
 
+def token_ids(text: str | None, content: bytes) -> np.ndarray:
+    """The ids of a whole text as little-endian 32-bit integers; ``content`` is a vocabulary file's."""
+    if text and _LONG_BLANK.search(text):
+        return np.frombuffer(next(bpe.TrieEncoder(parse_vocabulary(content)).encode([text])), "<i4")
+    return _encoding(content).encode_to_numpy(text or "", allowed_special="all").astype("<i4")
+
+
 def pack(
     df: DataFrame,
     id_col: str,
@@ -157,8 +168,7 @@ def pack(
     content = vocabulary_file(tokenizer_path)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, packer = _encoding(content), Packer(limits, TaskContext.get().partitionId() << 36)
-        encode = lambda text: encoding.encode_to_numpy(text or "", allowed_special="all").astype("<i4")
+        packer = Packer(limits, TaskContext.get().partitionId() << 36)
         keys: list = []
         docs: list[np.ndarray] = []
         ready: list[tuple[Piece, int, int]] = []
@@ -178,9 +188,9 @@ def pack(
         held = 0
         for batch in parts(batches):
             for key_value, text, masked in zip(*(column.to_pylist() for column in batch.columns)):
-                start = encode(masked)
+                start = token_ids(masked, content)
                 keys.append(key_value)
-                docs.append(np.concatenate([start, encode(text), np.array([end_id], "<i4")]))
+                docs.append(np.concatenate([start, token_ids(text, content), np.array([end_id], "<i4")]))
                 ready += packer.add(Piece(len(docs) - 1, 0, len(docs[-1]), len(start)))
                 held += len(docs[-1])
                 if held >= POOL_TOKENS:

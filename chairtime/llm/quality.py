@@ -10,14 +10,15 @@ share of poor texts among the labels.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chairtime.llm import logistic
 from chairtime.llm.batches import parts
 
 #: Labelled texts that are learned from, chosen by a hash of their id.
@@ -45,7 +46,7 @@ def measures(text: str | None) -> list[float]:
     return [
         *shares.tolist(),
         np.log1p(len(data)),
-        len(data) / n if n < 3 else min(30.0, len(data) / n),
+        np.log1p(len(data) / n),
         np.log1p(distinct) / np.log1p(n),
         sum(a == b for a, b in zip(words, words[1:])) / n,
         sum(c for sign, c in ends.items() if not sign.isalnum() and sign not in ".,") / n,
@@ -80,7 +81,7 @@ class Ranking:
 
 
 def fit_pairs(values: np.ndarray, good: np.ndarray, pairs: int = PAIRS) -> Ranking:
-    """Fit by Newton steps on random pairs. Without both kinds of labels every text scores above the border."""
+    """Fit on random pairs; the border is still open. Without both kinds of labels every text scores above it."""
     middle, spread = np.zeros(values.shape[1]), np.ones(values.shape[1])
     if good.all() or not good.any():
         return Ranking(middle, spread, middle, -1.0)
@@ -88,13 +89,20 @@ def fit_pairs(values: np.ndarray, good: np.ndarray, pairs: int = PAIRS) -> Ranki
     x = np.clip((values - middle) / spread, -8, 8)
     rng = np.random.default_rng(0)
     won, lost = (rng.choice(np.flatnonzero(side), pairs) for side in (good, ~good))
-    difference = x[won] - x[lost]
-    weights, ridge = np.zeros(x.shape[1]), 1e-3 * pairs * np.eye(x.shape[1])
-    for _ in range(25):
-        miss = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-        curve = (difference * (miss * (1 - miss))[:, None]).T @ difference + ridge
-        weights = weights + np.linalg.solve(curve, difference.T @ miss - ridge @ weights)
-    return Ranking(middle, spread, weights, float(np.quantile(x @ weights, 1 - good.mean(), method="midpoint")))
+    difference, none = x[won] - x[lost], np.zeros(x.shape[1])
+    return Ranking(middle, spread, logistic.fit(difference, np.ones(pairs), none + 1e-3 * pairs, none), 0.0)
+
+
+def border(worths: DataFrame) -> float:
+    """The quantile of all ``worths`` (``worth``, ``label``) that leaves as many texts below as are labelled poor."""
+    worths = worths.persist()
+    try:
+        poor = worths.agg(F.avg((F.col("label") != 1).cast("int"))).first()[0]
+        below = worths.agg(F.percentile_approx("worth", F.lit(poor), 100_000)).first()[0]
+        above = worths.where(F.col("worth") > below).agg(F.min("worth")).first()[0]
+        return below if above is None else (below + above) / 2
+    finally:
+        worths.unpersist()
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, most: int) -> DataFrame:
@@ -104,21 +112,35 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, most: int)
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> Ranking:
-    """Learn from ``labels`` (id, ``label`` 1 or 0) of at most ``LABELLED`` texts; NULL labels are passed over."""
+    """Learn from ``labels`` (id, ``label`` 1 or 0).
+
+    The weights come from at most ``LABELLED`` texts, the border from all that
+    have a label. NULL labels and ids are passed over, and a repeated document or
+    label counts as often as it comes. Without documents or without both labels
+    every text is good.
+    """
     sample = labelled_sample(docs.select(id_col, text_col), labels.where("label is not null"), id_col, LABELLED)
     rows = sample.select(id_col, measured(text_col).alias("values"), "label").collect()
     rows.sort(key=lambda r: (r[0], r["values"]))
     values = np.array([r["values"] for r in rows]).reshape(len(rows), len(measures("")))
-    return fit_pairs(values, np.array([r["label"] == 1 for r in rows], bool))
+    ranking = fit_pairs(values, np.array([r["label"] == 1 for r in rows], bool))
+    if not ranking.weights.any():
+        return ranking
+    # Worths are shuffled to their labels, not texts.
+    worths = docs.select(id_col, _of_texts(text_col, ranking.worth).alias("worth"))
+    return replace(ranking, border=border(worths.join(labels.where("label is not null"), id_col).select("worth", "label")))
 
 
-def score(text: Column | str, ranking: Ranking) -> Column:
-    """Quality from 0 to 1 of whole texts; good ones score ``BORDER`` or more. NULL counts as empty."""
-
+def _of_texts(text: Column | str, value: Callable[[np.ndarray], np.ndarray]) -> Column:
     @F.arrow_udf("double")
-    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in parts(batches):
             values = np.array([measures(t.as_py()) for t in batch]).reshape(len(batch), -1)
-            yield pa.array(ranking.score(values) if len(batch) else [], pa.float64())
+            yield pa.array(value(values) if len(batch) else [], pa.float64())
+
+    return of(text)
+
 
-    return scored(text)
+def score(text: Column | str, ranking: Ranking) -> Column:
+    """Quality from 0 to 1 of whole texts; good ones score ``BORDER`` or more. NULL counts as empty."""
+    return _of_texts(text, ranking.score)

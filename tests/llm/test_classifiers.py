@@ -3,9 +3,11 @@
 import math
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from chairtime.llm import quality, secrets, toxicity
+from chairtime.llm import logistic, quality, secrets, toxicity
 
 
 def _texts(spark, poor, odd_word, n=400):
@@ -54,21 +56,34 @@ def test_misspellings_of_inflected_words_are_caught(spark):
     entries = toxicity.train(rows, rows.selectExpr("doc_id", "spoilt as label"), "doc_id", "text").entries
     assert any(e.endswith("*") for e in entries) and {"blockhead", "blockheads"} <= set(entries)
     lexicon = toxicity.Lexicon(entries)
-    assert [lexicon.match(w) for w in ("blockheaded", "blckhead", "blokheads", "bread")] == [2, 1, 1, 0]
+    assert [lexicon.match(w) for w in ("blockheaded", "blckhead", "blokheads", "bread")] == [toxicity.EXACT, toxicity.NEAR, toxicity.NEAR, None]
 
 
 def test_digits_and_symbols_inside_words():
     lexicon = toxicity.Lexicon(["blockhead", "loser"])
     found = lambda text: [round(math.expm1(n)) for n in lexicon.counts(text)]
     # Made-up spellings.
-    assert found("a bl0ckhead, a l*ser and a lo_ser") == [0, 3, 0]
-    assert found("blockhead/loser, loser.Then 3loser4") == [4, 0, 0]
-    assert found("bl ckhead l0s3r the block. Head on, win-win") == [0, 0, 0]
-    assert found('she wrote "bl0ckhead" in the note') == [0, 0, 1]
+    assert found("a bl0ckhead, a l*ser and a lo_ser") == [0, 3, 0, 0]
+    assert found("blockhead/loser, loser.Then 3loser4") == [4, 0, 0, 0]
+    assert found("bl ckhead l0s3r the block. Head on, win-win") == [0, 0, 0, 0]
+    assert found('she wrote "bl0ckhead" in the note') == [0, 0, 0, 1]
+    assert found("in other words, you blockhead") == [1, 0, 0, 0]
+
+
+def test_context_of_quotations_is_learned(spark):
+    # Made-up texts: clean ones only report the word, toxic ones use it.
+    rows = [(f"line {n}: the minutes note that he muttered blockhead before lunch", 0) for n in range(60)]
+    rows += [(f"go away {n} you are nothing but a blockhead and everyone knows", 1) for n in range(60)]
+    context = toxicity.learn_context(spark.createDataFrame(rows, "text string, label int"), "text", ["blockhead"])
+    lexicon = toxicity.Lexicon(["blockhead"], context)
+    kind = lambda text: [n > 0 for n in lexicon.counts(text)].index(True)
+    assert kind("she muttered blockhead before tea") == toxicity.QUOTED
+    assert kind("you are a blockhead") == kind("what a blockhead") == toxicity.EXACT
 
 
 def test_automaton_agrees_with_edit_distance():
-    lexicon = toxicity.Lexicon(["blockhead", "stem*", "loser"])
+    entries = ["blockhead", "scum", "oaf", "loser"]
+    lexicon = toxicity.Lexicon([*entries, "stem*"])
 
     def distance(a, b):
         row = list(range(len(b) + 1))
@@ -80,14 +95,15 @@ def test_automaton_agrees_with_edit_distance():
 
     rng = random.Random(2)
     for _ in range(4_000):
-        word = list(rng.choice(["blockhead", "loser"]))
+        word = list(rng.choice(entries))
         for _ in range(rng.randrange(3)):
             at = rng.randrange(len(word) + 1)
             word[at : at + rng.randrange(2)] = rng.choice(["", "e", "x"])
         word = "".join(word)
-        near = min(distance(word, e) for e in ("blockhead", "loser"))
-        assert lexicon.match(word) == {0: 2, 1: 1}.get(near, 0), word
-    assert lexicon.match("stemming") == 2 and lexicon.match("ste") == 0
+        near = min((distance(word, e), len(e) < toxicity.LONG) for e in entries)
+        expected = {(1, False): toxicity.NEAR, (1, True): toxicity.NEAR_SHORT}.get(near)
+        assert lexicon.match(word) == (toxicity.EXACT if not near[0] else expected), word
+    assert lexicon.match("stemming") == toxicity.EXACT and lexicon.match("ste") is None
 
 
 def test_secrets_are_found_and_blanked(spark, documents, no_documents):
@@ -120,3 +136,20 @@ def test_assigned_values_of_any_form_are_judged(spark):
     clean = [r.text for r in secrets.redact(df, secrets.scan(df, "text", "source"), "text", "source").collect()]
     assert set(cases.values()) <= set(clean)
     assert {t for t, _ in rows[40:]} <= set(clean)
+
+
+def test_logistic_fit_ends_at_the_least_loss():
+    rng = np.random.default_rng(1)
+    # Made up so that whole Newton steps would swing: far prior, nearly separable.
+    x = np.hstack([np.ones((3_000, 1)), np.log1p(rng.poisson(0.05, (3_000, 2)) * 50)])
+    hit = (x[:, 1] > 0).astype(float)
+    ridge, prior = np.array([0.05, 0.5, 0.5]), np.array([-3.0, 6.0, 6.0])
+    weights = logistic.fit(x, hit, ridge, prior)
+    slope = x.T @ (hit - 1 / (1 + np.exp(-x @ weights))) - ridge * (weights - prior)
+    assert np.abs(slope).max() < 1e-2 and weights[0] < 0 < weights[1]
+    with pytest.raises(ArithmeticError):
+        logistic.STEPS, steps = 1, logistic.STEPS
+        try:
+            logistic.fit(x, hit, ridge, prior)
+        finally:
+            logistic.STEPS = steps

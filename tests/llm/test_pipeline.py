@@ -28,7 +28,14 @@ def test_documents_without_an_id_or_with_a_shared_one_stay(spark):
     assert sorted(kept, key=str) == sorted(rows, key=str)
 
 
-@pytest.mark.parametrize("job, label, least", [(jobs.quality_scores, "quality", 0.95), (jobs.toxicity_scores, "toxic", 0.9)])
-def test_held_out_accuracy(spark, sf01, job, label, least):
-    known = job(spark, sf01).where("held_out").join(jobs.read(spark, sf01, "labels"), "doc_id")
-    assert known.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_held_out_documents(spark, data_root, scale):
+    """Nine of ten toxic or poor documents are found and 98 of 100 clean ones spared; tiny tables may miss one."""
+    folder = f"{data_root}/{scale}"
+    labels = jobs.read(spark, folder, "labels")
+    for job, good, bad in ((jobs.quality_scores, "quality = 1", "quality = 0"), (jobs.toxicity_scores, "toxic = 0", "toxic = 1")):
+        kind = good.split()[0]
+        known = job(spark, folder).where("held_out").join(labels, "doc_id").withColumn("right", (F.col("predicted") == F.col(kind)).cast("int"))
+        spared, clean = known.where(good).agg(F.sum("right"), F.count("*")).first()
+        found, spoilt = known.where(bad).agg(F.sum("right"), F.count("*")).first()
+        assert found >= min(0.9 * spoilt, spoilt - 1) and spared >= min(0.98 * clean, clean - 1), (kind, found, spoilt, spared, clean)
