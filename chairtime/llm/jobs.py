@@ -10,13 +10,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairtime.llm import bpe, chat, packing, quality, secrets, sharding, simhash, topk, toxicity
+from chairtime.llm import bpe, chat, packing, quality, secrets, sharding, simhash, topk, toxicity, url_filter
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+#: What to read of three top-level domains, whatever the block list says.
+URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
+
+
 def default_tokenizer() -> str:
     """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -126,3 +130,8 @@ def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     found = secrets.scan(docs, "text", "source")
     keys = docs.select("doc_id", "source", secrets.row_key("text", "source"))
     return keys.join(found, "row_key").select("doc_id", "source", "finding", "score", "is_secret")
+
+
+def judged_urls(pages: DataFrame, listed: DataFrame) -> DataFrame:
+    """The verdict on every page (page_id, url) by ``URL_RULES`` and a list of blocked addresses (url)."""
+    return url_filter.judge(pages, "url", listed, "url", URL_RULES).drop("url")

@@ -40,16 +40,18 @@ ALONE = 12
 CONTEXT = 40
 #: Labelled findings that the forest learns from, chosen by a hash.
 LABELLED = 20_000
-DICTIONARY_WORDS = 20_000
+#: Words are runs of letters; in this share of all texts they belong to the dictionary.
+WORD = r"\p{L}{4,}+"
+COMMON = 1e-4
 TREES, DEPTH, BORDER = 30, 8, 0.5
 HASHED = 64
 
 
 def dictionary(texts: DataFrame, text_col: str) -> DataFrame:
-    """The most frequent words of four or more letters in all texts, at most ``DICTIONARY_WORDS``."""
-    words = F.regexp_extract_all(F.lower(text_col), F.lit("[a-z]{4,12}"), 0)
+    """The words of four or more letters, of any script, that occur in more than one text and in a share of ``COMMON``."""
+    words = F.regexp_extract_all(F.lower(text_col), F.lit(WORD), 0)
     counts = texts.select(F.explode(F.array_distinct(words)).alias("word")).groupBy("word").count()
-    return counts.where("count > 1").orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).select("word")
+    return counts.where(F.col("count") >= max(2, COMMON * texts.count())).select("word")
 
 
 def candidates(df: DataFrame, text_col: str, path_col: str) -> DataFrame:
@@ -80,7 +82,7 @@ def row_key(text_col: str, path_col: str) -> Column:
 
 
 def features(found: DataFrame, words: DataFrame) -> DataFrame:
-    """``found`` with a ``features`` vector; ``words`` is a dictionary of bounded size."""
+    """``found`` with a ``features`` vector; ``words`` is the dictionary."""
     finding = F.col("finding")
     changes = F.regexp_count(finding, F.lit("[a-z](?![a-z])|[A-Z](?![A-Z])|[0-9](?![0-9])|[^A-Za-z0-9](?=[A-Za-z0-9])"))
     neighbour = lambda column, index: F.coalesce(F.element_at(F.regexp_extract_all(F.lower(column), F.lit(r"\p{L}{2,}"), 0), F.lit(index)), F.lit("-"))
@@ -97,8 +99,8 @@ def features(found: DataFrame, words: DataFrame) -> DataFrame:
             "word_after": F.when(F.regexp_count("after", F.lit(r"\p{L}{2,}")) > 0, neighbour("after", 1)).otherwise("-"),
         }
     )
-    parts = shaped.select("row_key", "finding", F.explode(F.array_distinct(F.regexp_extract_all(F.lower(finding), F.lit("[a-z]{4,12}"), 0))).alias("word"))
-    covered = parts.join(F.broadcast(words), "word").groupBy("row_key", "finding").agg(F.sum(F.length("word")).alias("covered"))
+    parts = shaped.select("row_key", "finding", F.explode(F.array_distinct(F.regexp_extract_all(F.lower(finding), F.lit(WORD), 0))).alias("word"))
+    covered = parts.join(words, "word").groupBy("row_key", "finding").agg(F.sum(F.length("word")).alias("covered"))
     shaped = shaped.join(covered, ["row_key", "finding"], "left")
     shaped = shaped.withColumn("covered", F.least(F.lit(1.0), F.coalesce("covered", F.lit(0)) / F.length(finding)))
     hasher = FeatureHasher(inputCols=["folder", "ending", "word_before", "word_after"], outputCol="hashed", numFeatures=HASHED)
