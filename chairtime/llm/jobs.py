@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairtime.llm import bpe, chat, packing, quality, secrets, sharding, simhash, topk, toxicity, url_filter
+from chairtime.llm import bpe, chat, divergence, packing, quality, secrets, sharding, simhash, topk, toxicity, url_filter
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -135,3 +135,8 @@ def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_urls(pages: DataFrame, listed: DataFrame) -> DataFrame:
     """The verdict on every page (page_id, url) by ``URL_RULES`` and a list of blocked addresses (url)."""
     return url_filter.judge(pages, "url", listed, "url", URL_RULES).drop("url")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the words of each source differ from those of its language and of every other source."""
+    return divergence.audit(read(spark, data_dir, "documents"), "lang", "source", "text")
