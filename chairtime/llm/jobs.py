@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairtime.llm import bpe, chat, divergence, packing, quality, secrets, sharding, simhash, topk, toxicity, url_filter
+from chairtime.llm import bpe, chat, clustering, divergence, packing, quality, secrets, sharding, simhash, topk, toxicity, url_filter
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -90,11 +90,15 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     )
 
 
+def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in whole steps of 1/256; components that are no finite number become NULL."""
+    step = lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x.cast("double")))
+    return read(spark, data_dir, "embeddings").select("vec_id", F.transform("embedding", step).alias("steps"))
+
+
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every 50th embedding, by inner product of components in steps of 1/256."""
-    rows = read(spark, data_dir, "embeddings").select(
-        "vec_id", F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x.cast("double")))).alias("steps")
-    )
+    rows = _steps(spark, data_dir)
     found = topk.top_k(rows.where("vec_id % 50 = 0"), rows, "vec_id", "steps", 5)
     return found.withColumn("score", F.col("score").cast("long"))
 
@@ -140,3 +144,11 @@ def judged_urls(pages: DataFrame, listed: DataFrame) -> DataFrame:
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the words of each source differ from those of its language and of every other source."""
     return divergence.audit(read(spark, data_dir, "documents"), "lang", "source", "text")
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding of 64 components in one of 40 clusters."""
+    whole = _steps(spark, data_dir).where((F.size("steps") == 64) & F.forall("steps", lambda x: x.isNotNull()))
+    found = clustering.k_means(whole, "vec_id", "steps", 40, "sha2(concat('2:', vec_id), 256)")
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.withColumn("centroid_sha256", F.sha2(centroid, 256)).drop("centroid")
