@@ -7,6 +7,7 @@ import datetime as dt
 import random
 import tempfile
 
+import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -114,3 +115,14 @@ def test_stream_equals_batch_with_late_redelivered_rows_and_a_restart(spark):
     H.start_balance_stream(spark, f"{landing}/*", inv, sink, ckpt, typed_schema("stock_movements")).awaitTermination()
     got = {tuple(r) for r in H.current_balances(spark.read.parquet(sink), inv).collect()}
     assert got == want
+
+
+def test_a_hot_product_reaches_its_state_as_a_few_sums(spark):
+    """Of 20,000 movements of one product in a batch, hardly any are shuffled, with or without an opening row."""
+    for opened in (True, False):
+        moves = [{"product_id": "hot", "movement_type": "purchase" if n % 10 == 0 else "sale", "quantity": 1, "id": str(n),
+                  "created_at": pd.Timestamp(2024, 1, 1) + pd.Timedelta(minutes=n)} for n in range(20_000)]
+        chunk = pd.DataFrame(moves).assign(_has_snapshot=opened, _opening=5, _reserved=0, _open_restock=pd.NaT, _open_sale=pd.NaT)
+        shuffled = pd.concat(H._combine(iter([chunk[:9_000], chunk[9_000:]])))
+        assert shuffled["quantity"].sum() == 20_000 and len(shuffled) <= 4
+        assert shuffled["sale_at"].max() == chunk["created_at"].iloc[-1]
