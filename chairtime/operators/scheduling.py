@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairtime.functions.intervals import blocking_appointments, blocks, busy_intervals
@@ -83,25 +83,55 @@ def request_availability(requests: DataFrame, services: DataFrame, appointments:
 
 
 def double_bookings(appointments: DataFrame) -> DataFrame:
-    """Live appointments that another live appointment of the same employee and day overlaps."""
+    """Live appointments that another live appointment of the same employee and day overlaps.
+
+    Overlaps are counted on the day's time line, without pairs. Only
+    appointments that end before they start, which few do, are compared with the
+    day's distinct intervals.
+    """
     live = blocking_appointments(appointments)
-    a, b = live.alias("a"), live.alias("b")
-    cond = (
-        (F.col("a.staff_id") == F.col("b.staff_id"))
-        & (F.col("a.appointment_date") == F.col("b.appointment_date"))
-        & (F.col("a.id") != F.col("b.id"))
-        & blocks(F.col("b.s"), F.col("b.e"), F.col("a.s"), F.col("a.e"))
+    counted = overlaps_on_line(live).unionByName(overlaps_of_wrapped(live))
+    return counted.filter("conflict_count > 0").select("id", "staff_id", "appointment_date", "conflict_count").withColumnRenamed(
+        "id", "appointment_id"
     )
-    pairs = a.join(b, cond, "inner").select(
-        F.col("a.id").alias("appointment_id"),
-        F.col("a.staff_id").alias("staff_id"),
-        F.col("a.appointment_date").alias("appointment_date"),
-        F.col("b.id").alias("other"),
+
+
+def overlaps_on_line(live: DataFrame) -> DataFrame:
+    """How many other rows of ``live`` overlap each one that doesn't end before it starts.
+
+    Intervals of positive length overlap an appointment if they start before its
+    end, less those that end by its start; all others if they end by its end,
+    less those that start before its start. Every appointment therefore puts its
+    times on one of two lines, and asks each for the count so far. ``turn``
+    orders what falls on one second: it decides whether the border itself counts.
+    """
+    def on_line(upper: bool, at: str, turn: int, counts: bool) -> Column:
+        fields = {"upper": F.lit(upper), "at": F.col(at), "turn": F.lit(turn), "counts": F.lit(int(counts))}
+        return F.struct(*(c.alias(name) for name, c in fields.items()))
+
+    outside = [on_line(True, "e", 0, True), on_line(False, "s", 3, True)]
+    points = (
+        F.when(F.col("s") < F.col("e"), F.array(
+            on_line(True, "s", 2, True), on_line(False, "e", 1, True), on_line(True, "e", 1, False), on_line(False, "s", 2, False)))
+        .when(F.col("s") == F.col("e"), F.array(*outside, on_line(True, "e", 3, False), on_line(False, "s", 0, False)))
+        .when(F.col("s") > F.col("e"), F.array(*outside))
     )
-    # Both sides hold each id once, so the pairs are distinct and a count suffices.
-    return pairs.groupBy("staff_id", "appointment_date", "appointment_id").agg(
-        F.count(F.lit(1)).cast("long").alias("conflict_count")
-    ).select("appointment_id", "staff_id", "appointment_date", "conflict_count")
+    line = live.select("staff_id", "appointment_date", "id", F.explode(points).alias("p")).select("*", "p.*")
+    so_far = F.sum("counts").over(Window.partitionBy("staff_id", "appointment_date", "upper").orderBy("at", "turn"))
+    asked = line.withColumn("so_far", F.when(F.col("upper"), so_far).otherwise(-so_far)).filter("counts = 0")
+    # Each appointment overlaps itself.
+    return asked.groupBy("staff_id", "appointment_date", "id").agg((F.sum("so_far") - 1).alias("conflict_count"))
+
+
+def overlaps_of_wrapped(live: DataFrame) -> DataFrame:
+    """How many other rows of ``live`` overlap each one that ends before it starts, or lacks a time."""
+    probes = live.filter("s > e or s is null or e is null").alias("p")
+    busy = live.groupBy("staff_id", "appointment_date", "s", "e").agg(F.count(F.lit(1)).alias("n")).alias("b")
+    p, b = (lambda c: F.col(f"p.{c}")), (lambda c: F.col(f"b.{c}"))
+    cond = (p("staff_id") == b("staff_id")) & (p("appointment_date") == b("appointment_date")) & blocks(b("s"), b("e"), p("s"), p("e"))
+    own = F.coalesce(blocks(p("s"), p("e"), p("s"), p("e")), F.lit(False)).cast("int")
+    found = probes.join(busy, cond).select(p("staff_id"), p("appointment_date"), p("id"), own.alias("own"), b("n"))
+    return found.groupBy("staff_id", "appointment_date", "id").agg((F.sum("n") - F.max("own")).alias("conflict_count"))
 
 
 def shift_slots(days: DataFrame, schedules: DataFrame, step: int = SLOT_STEP_SECONDS) -> DataFrame:
