@@ -155,6 +155,12 @@ def revenue_total(daily: DataFrame, scope=()) -> DataFrame:
     )
 
 
+def growth_pct(first: Column, second: Column, days: Column) -> Column:
+    """Growth between two halves of the active days: 0 for fewer than two days, 100 from nothing."""
+    growth = F.round(((second - first) * F.lit(100).cast("decimal(3,0)")) / nonzero(first).cast("decimal(20,2)"), 1)
+    return F.when(F.coalesce(days, F.lit(0)) < 2, F.lit(0.0)).when(first == 0, F.lit(100.0)).otherwise(growth.cast("double"))
+
+
 def revenue_growth(daily: DataFrame, scope=()) -> DataFrame:
     """Growth between the first and second half of the active days.
 
@@ -181,19 +187,7 @@ def revenue_growth(daily: DataFrame, scope=()) -> DataFrame:
         .cast(TOTAL)
         .alias("second_half"),
     )
-    first = F.coalesce(F.col("first_half"), F.lit(0).cast(TOTAL))
-    second = F.coalesce(F.col("second_half"), F.lit(0).cast(TOTAL))
-    n = F.coalesce(F.col("n"), F.lit(0))
-    growth = F.round(((second - first) * F.lit(100).cast("decimal(3,0)")) / nonzero(first).cast("decimal(20,2)"), 1)
-    return halves.select(
-        *scope,
-        first.cast(TOTAL).alias("first_half"),
-        second.cast(TOTAL).alias("second_half"),
-        F.when(n < 2, F.lit(0.0))
-        .when(first == 0, F.lit(100.0))
-        .otherwise(growth.cast("double"))
-        .alias("growth_pct"),
-    )
+    return halves.select(*scope, "first_half", "second_half", growth_pct(F.col("first_half"), F.col("second_half"), F.col("n")).alias("growth_pct"))
 
 
 # ---------------------------------------------------------------- services and staff

@@ -1,13 +1,13 @@
-"""The analytics dashboard's headline row, per login and as a daily history.
+"""The analytics dashboard's headline row, per login, per lookback and as a daily history.
 
-``dashboard_kpis`` applies the row-level rules before any figure is
-computed: admins share one computation over all rows, and ordinary logins
-get their figures from one scoped pass over their (viewer, row) pairs.
+All three read the tables once. Appointments, retail sales and visits become
+daily cells: one row per viewer and date with the sums that any headline
+figure needs. Cells are then attached to the windows they fall into, be they
+several lookbacks of one day or one lookback of many days, and added up.
+Only retention needs more than sums: it follows each email's days.
 
-``dashboard_kpis_backfill`` computes the admin row for every day of a span.
-Every figure is built from per-date aggregates, which are then attached to
-each lookback window they fall into (``days + 1`` windows per date), so the
-raw tables are scanned and shuffled once, not once per day.
+The row-level rules come before any sum. Ordinary logins are viewers of their
+own rows; all rows have one more viewer, whose figures every admin shares.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chairtime.functions.joins import left_join_nullable_key
 from chairtime.functions.numeric import TOTAL, exact_ratio, ratio_pct
 from chairtime.functions.sqltext import half_up, hundredths, pct, tod, utc_date
 from chairtime.operators import access as A
@@ -26,17 +27,7 @@ from chairtime.plans.defaults import AS_OF, LOOKBACK_DAYS
 from chairtime.session import use_utc
 from chairtime.sources.tables import Tables
 
-KPI_COLUMNS = [
-    "total_revenue",
-    "growth_pct",
-    "total_appointments",
-    "completion_rate",
-    "new_customers",
-    "retention_rate",
-    "avg_ticket_size",
-]
-
-_TYPES = {
+KPI_TYPES = {
     "total_revenue": TOTAL,
     "growth_pct": "double",
     "total_appointments": "long",
@@ -45,141 +36,144 @@ _TYPES = {
     "retention_rate": TOTAL,
     "avg_ticket_size": TOTAL,
 }
-
-
-def _kpi(c: str) -> Column:
-    """The figure, with a missing or NULL value as 0."""
-    return F.coalesce(F.col(c), F.lit(0).cast(_TYPES[c])).cast(_TYPES[c]).alias(c)
-
-
-def _figures(daily_revenue: DataFrame, appt_summary: DataFrame, cust_summary: DataFrame, keys: DataFrame, scope: list[str]) -> DataFrame:
-    """Left-join every figure onto the key list and turn missing ones into 0."""
-    total = R.revenue_total(daily_revenue, scope)
-    growth = R.revenue_growth(daily_revenue, scope).select(*scope, "growth_pct")
-    appts = appt_summary.select(*scope, "total_appointments", "completion_rate")
-    cust = cust_summary.select(*scope, "new_customers", "retention_rate", "avg_ticket_size")
-    if scope:
-        j = keys.join(total, scope, "left").join(growth, scope, "left").join(appts, scope, "left").join(cust, scope, "left")
-    else:
-        # Single-row aggregates; the appointment summary may have no row.
-        j = total.crossJoin(growth).crossJoin(cust).join(appts, how="left")
-    return j.select(*scope, *[_kpi(c) for c in KPI_COLUMNS])
-
-
-def dashboard_figures(t: Tables, start, end, scope=(), appointments=None, customers=None):
-    """Daily service and retail revenue, appointment and customer summaries of the given rows."""
-    scope = list(scope)
-    appointments = t.appointments if appointments is None else appointments
-    customers = t.customers if customers is None else customers
-    svc = R.service_revenue_daily(appointments, t.services, start, end, scope)
-    prd = R.product_revenue_daily(t.stock_movements, t.products, start, end)
-    return svc, prd, R.appointment_summary(appointments, start, end, scope), R.customer_summary(customers, start, end, 30, scope)
-
-
-# Scope key of the admins' shared computation over every row; a login id never
-# starts with a NUL character.
+KPI_COLUMNS = list(KPI_TYPES)
+#: The viewer of every row; a login id never starts with a NUL character.
 ALL_ROWS = "\u0000all rows"
+COHORT_DAYS = 30
+WINDOW = ["viewer_id", "as_of", "days"]
 
 
-def dashboard_kpis(t: Tables, as_of=AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """One headline row per login with a role row, over the rows it may see.
+def appointment_cells(appointments: DataFrame, customers: DataFrame, services: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per viewer and date: appointments, completed ones, those with a start time, and their catalogue revenue.
 
-    One scoped pass computes every figure: each ordinary login's visible
-    rows form its own scope, and all rows form one more scope that every
-    admin shares. Ledger sales are visible to everyone, so the daily retail
-    side is computed once and attached to each scope.
+    An appointment is seen by its creator and by the owner of its visit.
     """
-    start = as_of - dt.timedelta(days=days)
-    vw = A.viewers(t.user_roles)
-    ordinary = vw.filter(~F.col("is_admin")).select("viewer_id")
-    everything = F.lit(ALL_ROWS).alias("viewer_id")
-    visits = A.own_visits(t.customers, ordinary).unionByName(t.customers.select("*", everything))
-    appts = A.own_appointments(t.appointments, t.customers, ordinary).unionByName(
-        t.appointments.select("*", everything)
-    )
-    keys = ordinary.unionByName(t.user_roles.sparkSession.range(1).select(everything))
-    scope = ["viewer_id"]
-    svc, prd, appt, cust = dashboard_figures(t, start, as_of, scope, appts, visits)
-    # Scopes (logins) and active days are both small.
-    daily = R.combine_daily(svc, keys.crossJoin(prd), scope)
-    figures = _figures(daily, appt, cust, keys, scope)
-    logins = vw.select(
-        F.col("viewer_id").alias("user_id"),
-        F.when(F.col("is_admin"), F.lit(ALL_ROWS)).otherwise(F.col("viewer_id")).alias("viewer_id"),
+    columns = ["id", "appointment_date", "status", "service_id", "start_time", "created_by", "customer_id"]
+    appts = appointments.filter(F.col("appointment_date").between(start, end)).select(*columns).distinct()
+    owners = customers.select(F.col("id").alias("customer_id"), F.col("user_id").alias("owner"))
+    seen_by = F.array_distinct(F.array_compact(F.array(F.lit(ALL_ROWS), "created_by", "owner")))
+    seen = left_join_nullable_key(appts, owners, "customer_id").withColumn("viewer_id", F.explode(seen_by))
+    done = F.col("status") == "completed"
+    per_service = seen.groupBy("viewer_id", F.col("appointment_date").alias("date"), "service_id").agg(
+        F.count(F.lit(1)).alias("appointments"),
+        F.count(F.when(done, 1)).alias("completed"),
+        F.count(F.when(done & F.col("start_time").isNotNull(), 1)).alias("timed"),
     )
-    return logins.join(figures, "viewer_id", "inner").select("user_id", *KPI_COLUMNS)
+    priced = per_service.join(services.select(F.col("id").alias("service_id"), "price"), "service_id", "left")
+    earned = F.coalesce(F.col("price") * F.col("completed"), F.lit(0)).cast(TOTAL)
+    return priced.select("viewer_id", "date", "appointments", "completed", "timed", earned.alias("revenue"))
 
 
-def _expand_to_windows(df: DataFrame, first: dt.date, last: dt.date, days: int, date_col: str = "date") -> DataFrame:
-    """Attach each per-date row to every window [as_of - days, as_of] containing it."""
-    lo = F.greatest(F.col(date_col), F.lit(first))
-    hi = F.least(F.date_add(F.col(date_col), days), F.lit(last))
-    return df.filter(lo <= hi).withColumn("as_of", F.explode(F.sequence(lo, hi)))
+def visit_days(customers: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per viewer, email and date: visits and what they spent."""
+    until = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
+    visits = customers.filter((F.col("created_at") >= F.lit(dt.datetime.combine(start, dt.time()))) & (F.col("created_at") < F.lit(until)))
+    viewer = F.explode(F.array_compact(F.array(F.lit(ALL_ROWS), "user_id")))
+    seen = visits.select(viewer.alias("viewer_id"), "email", F.to_date("created_at").alias("date"), "service_price")
+    return seen.groupBy("viewer_id", "email", "date").agg(F.count(F.lit(1)).alias("visits"), F.sum("service_price").alias("spend"))
 
 
-def dashboard_kpis_backfill(t: Tables, first=None, last=AS_OF, days: int = LOOKBACK_DAYS, cohort_days: int = 30) -> DataFrame:
-    """The admin headline row for every as_of date in [first, last]."""
-    first = first or (dt.date(last.year, 1, 1) + dt.timedelta(days=days))
-    span_start = first - dt.timedelta(days=days)
-    scope = ["as_of"]
-    daily = R.revenue_by_period(t.appointments, t.services, t.stock_movements, t.products, span_start, last)
-    daily_w = _expand_to_windows(daily, first, last, days)
-    appt_w = _expand_to_windows(R.appointment_daily(t.appointments, span_start, last), first, last, days)
-    peaks_w = _expand_to_windows(R.peak_counts(t.appointments, span_start, last), first, last, days)
-    appt = R.summarize_appointments(appt_w, peaks_w, scope)
-    cust = _customer_summary_windows(t.customers, first, last, days, cohort_days)
-    keys = t.customers.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("as_of")
-    )
-    out = _figures(daily_w, appt, cust, keys, scope)
-    return out.select(F.col("as_of").cast("date"), *KPI_COLUMNS)
+def windows_of(first: Column, last: Column, as_ofs: tuple[dt.date, dt.date], lookbacks: tuple[int, ...], margin: int = 0) -> Column:
+    """Windows [as_of - days, as_of] that hold a day, as an array of (as_of, days).
+
+    A window counts if ``first`` is by its end and ``last`` at least ``margin`` days after its start.
+    """
+    def of(days: int) -> Column:
+        low, high = F.greatest(first, F.lit(as_ofs[0])), F.least(F.date_add(last, days - margin), F.lit(as_ofs[1]))
+        ends = F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<date>"))
+        return F.transform(ends, lambda d: F.struct(d.alias("as_of"), F.lit(days).alias("days")))
 
+    return F.concat(*map(of, lookbacks))
 
-def _customer_summary_windows(customers: DataFrame, first, last, days: int, cohort_days: int) -> DataFrame:
-    """customer_summary for every window [as_of - days, as_of].
 
-    Visit counts and spend come from per-date sums. Retention needs the
-    email: when the window is exactly the cohort period plus its boundary day
-    (days == cohort_days), the only later day is as_of itself and each of its
-    visits is also a cohort visit, so it returns; otherwise (email, date)
-    counts are attached to their windows.
+def returned_visits(per_day: DataFrame, as_ofs: tuple[dt.date, dt.date], lookbacks: tuple[int, ...]) -> DataFrame:
+    """Visits of each window from its cohort's last day on, by emails seen in the cohort.
+
+    The cohort are a window's first ``COHORT_DAYS`` days and the one after. A
+    visit is attached only to windows in which it comes late enough; the days
+    of its email, at most one for each day of the span, tell whether it returns.
     """
-    span_start = first - dt.timedelta(days=days)
-    day = F.to_date("created_at")
-    hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
-    in_span = customers.filter(
-        (F.col("created_at") >= F.lit(dt.datetime.combine(span_start, dt.time())).cast("timestamp"))
-        & (F.col("created_at") < F.lit(hi).cast("timestamp"))
-    )
-    per_day = in_span.groupBy(day.alias("date")).agg(
-        F.count(F.lit(1)).alias("visits"), F.sum("service_price").alias("spend")
-    )
-    w = _expand_to_windows(per_day, first, last, days)
-    base = w.groupBy("as_of").agg(F.sum("visits").alias("visits"), F.sum("spend").alias("spend"))
-    if days == cohort_days:
-        cohort_w = w.groupBy("as_of").agg(F.sum("visits").alias("cohort"))
-        later = per_day.select(F.col("date").alias("as_of"), F.col("visits").alias("returned"))
-        ret = cohort_w.join(later, "as_of", "left")
-    else:
-        per_email_day = in_span.groupBy("email", day.alias("date")).agg(F.count(F.lit(1)).alias("n"))
-        ew = _expand_to_windows(per_email_day, first, last, days)
-        pivot = F.date_sub(F.col("as_of"), days - cohort_days)
-        per_email = ew.groupBy("as_of", "email").agg(
-            F.sum(F.when(F.col("date") <= pivot, F.col("n")).otherwise(0)).alias("c"),
-            F.sum(F.when(F.col("date") >= pivot, F.col("n")).otherwise(0)).alias("r"),
-        )
-        ret = per_email.groupBy("as_of").agg(
-            F.sum("c").alias("cohort"), F.sum(F.when(F.col("c") > 0, F.col("r")).otherwise(0)).alias("returned")
-        )
-    j = base.join(ret, "as_of", "left")
-    cohort = F.coalesce(F.col("cohort"), F.lit(0))
-    returned = F.coalesce(F.col("returned"), F.lit(0))
-    return j.select(
-        "as_of",
-        F.col("visits").cast("long").alias("new_customers"),
-        F.coalesce(ratio_pct(returned, cohort), F.lit(0).cast(TOTAL)).alias("retention_rate"),
-        exact_ratio(F.col("spend"), F.col("visits")).alias("avg_ticket_size"),
+    each = F.struct("date", "visits")
+    emails = per_day.groupBy("viewer_id", "email").agg(F.collect_list(each).alias("all_days"))
+    late = emails.select("viewer_id", "all_days", F.explode("all_days").alias("d")).select("viewer_id", "all_days", "d.*")
+    late = late.withColumn("w", F.explode(windows_of(F.col("date"), F.col("date"), as_ofs, lookbacks, COHORT_DAYS)))
+    start = F.expr("date_sub(w.as_of, w.days)")
+    seen = F.exists("all_days", lambda d: d["date"].between(start, F.date_add(start, COHORT_DAYS)))
+    return late.filter(seen).groupBy("viewer_id", "w.as_of", "w.days").agg(F.sum("visits").alias("returned"))
+
+
+def headline(t: Tables, viewers: DataFrame, as_ofs: tuple[dt.date, dt.date], lookbacks: tuple[int, ...]) -> DataFrame:
+    """The headline row of every viewer for each day of ``as_ofs`` (first and last) and each lookback."""
+    start, end = as_ofs[0] - dt.timedelta(days=max(lookbacks)), as_ofs[1]
+    per_day = visit_days(t.customers, start, end)
+    # Ledger sales are visible to everyone. Viewers and days are both few.
+    sales = viewers.crossJoin(R.product_revenue_daily(t.stock_movements, t.products, start, end))
+    sources = [
+        appointment_cells(t.appointments, t.customers, t.services, start, end),
+        sales.select("viewer_id", "date", F.col("product_revenue").cast(TOTAL).alias("revenue"), F.lit(1).alias("sold")),
+        per_day.select("viewer_id", "date", "visits", "spend"),
+    ]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sources)
+    sums = ["revenue", "sold", "appointments", "completed", "timed", "visits", "spend"]
+    cells = together.groupBy("viewer_id", "date").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums))
+    cells = cells.join(viewers, "viewer_id", "left_semi")
+
+    # Revenue grows between the halves of the days with a completed appointment or a sale.
+    day = cells.withColumn("w", F.explode(windows_of(F.col("date"), F.col("date"), as_ofs, lookbacks))).select("*", "w.*")
+    day = day.withColumn("active", ((F.col("completed") > 0) | (F.col("sold") > 0)).cast("int"))
+    window = Window.partitionBy(*WINDOW)
+    day = day.withColumns({"place": F.sum("active").over(window.orderBy("date")), "active_days": F.sum("active").over(window)})
+    early = F.col("place") <= F.floor(F.col("active_days") / 2)
+    in_cohort = F.col("date") <= F.expr(f"date_add(as_of, {COHORT_DAYS} - days)")
+    total = day.groupBy(*WINDOW).agg(
+        F.sum("revenue").alias("total_revenue"),
+        F.sum(F.when(early, F.col("revenue")).otherwise(0)).cast(TOTAL).alias("first_half"),
+        F.sum(F.when(early, 0).otherwise(F.col("revenue"))).cast(TOTAL).alias("second_half"),
+        F.max("active_days").alias("active_days"),
+        *(F.sum(c).alias(c) for c in ("appointments", "completed", "timed", "visits", "spend")),
+        F.sum(F.when(in_cohort, F.col("visits"))).alias("cohort"),
     )
+    days = F.explode(F.sequence(*map(F.lit, as_ofs)))
+    keys = viewers.select("viewer_id", days.alias("as_of")).select("*", F.explode(F.lit(list(lookbacks))).alias("days"))
+    found = keys.join(total, WINDOW, "left").join(returned_visits(per_day, as_ofs, lookbacks), WINDOW, "left")
+    # Without a completed appointment there is no busiest hour, and the summary of appointments has no row.
+    summarised = F.col("timed") > 0
+    figures = {
+        "total_revenue": F.col("total_revenue"),
+        "growth_pct": R.growth_pct(F.col("first_half"), F.col("second_half"), F.col("active_days")),
+        "total_appointments": F.when(summarised, F.col("appointments")),
+        "completion_rate": F.when(summarised, ratio_pct(F.col("completed"), F.col("appointments"))),
+        "new_customers": F.col("visits"),
+        "retention_rate": ratio_pct(F.coalesce("returned", F.lit(0)), F.col("cohort")),
+        "avg_ticket_size": exact_ratio(F.col("spend"), F.col("visits")),
+    }
+    filled = (F.coalesce(c.cast(KPI_TYPES[name]), F.lit(0).cast(KPI_TYPES[name])).alias(name) for name, c in figures.items())
+    return found.select(*WINDOW, *filled)
+
+
+def _all_rows(t: Tables) -> DataFrame:
+    return t.spark.range(1).select(F.lit(ALL_ROWS).alias("viewer_id"))
+
+
+def dashboard_lookback_rows(t: Tables, as_of: dt.date = AS_OF, lookbacks: tuple[int, ...] = (7, 30, 90)) -> DataFrame:
+    """One headline row per login with a role row and lookback, over the rows that the login may see."""
+    logins = A.viewers(t.user_roles)
+    ordinary = logins.filter(~F.col("is_admin")).select("viewer_id")
+    figures = headline(t, ordinary.unionByName(_all_rows(t)), (as_of, as_of), lookbacks)
+    viewer = F.when(F.col("is_admin"), F.lit(ALL_ROWS)).otherwise(F.col("viewer_id"))
+    logins = logins.select(F.col("viewer_id").alias("user_id"), viewer.alias("viewer_id"))
+    return logins.join(figures, "viewer_id").select("user_id", "days", *KPI_COLUMNS)
+
+
+def dashboard_kpis(t: Tables, as_of: dt.date = AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """One headline row per login with a role row, for one lookback."""
+    return dashboard_lookback_rows(t, as_of, (days,)).drop("days")
+
+
+def dashboard_kpis_backfill(t: Tables, first: dt.date | None = None, last: dt.date = AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The admins' headline row for every as_of date in [first, last]."""
+    first = first or (dt.date(last.year, 1, 1) + dt.timedelta(days=days))
+    return headline(t, _all_rows(t), (first, last), (days,)).select("as_of", *KPI_COLUMNS)
 
 
 def dashboard_kpis_job(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS) -> DataFrame:
@@ -188,10 +182,7 @@ def dashboard_kpis_job(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS) -> Data
 
 def dashboard_lookbacks(spark, data_dir, as_of=AS_OF, lookbacks=(7, 30, 90)) -> DataFrame:
     """The headline row of every login for each lookback that the dashboard offers."""
-    t = Tables(use_utc(spark), data_dir)
-    rows = [dashboard_kpis(t, as_of, days).withColumn("days", F.lit(days)) for days in lookbacks]
-    all_rows = reduce(DataFrame.unionByName, rows)
-    return all_rows.select("user_id", "days", *(c for c in all_rows.columns if c not in ("user_id", "days")))
+    return dashboard_lookback_rows(Tables(use_utc(spark), data_dir), as_of, lookbacks)
 
 
 def dashboard_kpis_backfill_job(spark, data_dir, first=dt.date(2024, 1, 31), last=AS_OF, days=LOOKBACK_DAYS) -> DataFrame:

@@ -30,6 +30,7 @@ def nightly_reports(spark: SparkSession, data_dir: str, out_dir: str | None = No
     start = as_of - dt.timedelta(days=days)
     balances = write_table(B.apply_movements(t.inventory, t.stock_movements), f"{out_dir}/stock_balances")
     daily = R.revenue_by_period(t.appointments, t.services, t.stock_movements, t.products, start, as_of)
+    daily = write_table(daily, f"{out_dir}/daily_revenue")
     reports = {
         "revenue_by_period": daily,
         "revenue_total": R.revenue_total(daily),
