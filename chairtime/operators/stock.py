@@ -382,11 +382,13 @@ def stock_overview(products, categories, balances) -> DataFrame:
 
 def recent_movements(movements, products, limit: int = 10) -> DataFrame:
     """The newest ledger rows (ties to the larger id), with product name."""
-    order = [F.col("created_at").desc_nulls_last(), F.col("id").desc()]
-    newest = movements.distinct().orderBy(*order).limit(limit)
+    newest_first = Window.orderBy(F.col("created_at").desc_nulls_last(), F.col("id").desc())
+    # Copies share a rank, so every task sends on its newest few ids alone, and copies are removed from those.
+    columns = movements.select("id", "product_id", "movement_type", "quantity", "created_at")
+    newest = columns.withColumn("rank", F.dense_rank().over(newest_first)).filter(F.col("rank") <= limit).distinct()
     j = newest.join(products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name")), "product_id", "left")
     return j.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        F.col("rank").cast("int"),
         "id",
         "product_id",
         "product_name",

@@ -7,6 +7,8 @@ session's shared checkpoint root and return what they stored.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from chairtime.functions.sqltext import tod
 from chairtime.plans.defaults import AS_OF, SPAN_END, SPAN_START
 from chairtime.schema import typed_schema
 from chairtime.session import use_utc, work_path
-from chairtime.sources.tables import Tables, read_table, write_table
+from chairtime.sources.tables import Tables, read_table, run_together, write_table
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -237,15 +239,17 @@ def validate_catalog(spark, data_dir, out_dir: str | None = None) -> DataFrame:
 def validate_tables(spark, data_dir, out_dir: str | None = None, tables=I.CHECKED_TABLES) -> DataFrame:
     """Every constraint violation of ``tables``, the fact tables by default.
 
-    Each checked table is also split, under ``out_dir`` (a fresh folder by
-    default), into ``<table>/valid`` (identical copies kept once) and
-    ``<table>/quarantine`` (rows with the rules they break).
+    Each checked table is also stored under ``out_dir`` (a fresh folder by
+    default), identical copies once, with the ``rules`` that a row breaks. Valid
+    rows are in ``<table>/is_valid=true``, the others in ``<table>/is_valid=false``.
     """
     t = _t(spark, data_dir)
     root = out_dir or work_path(spark, "validated")
     stored = write_table(I.validate_tables(t, tables), f"{root}/violations")
-    for name in tables:
-        valid, quarantined = I.split_valid(getattr(t, name), stored.filter(F.col("table_name") == name))
-        write_table(valid, f"{root}/{name}/valid")
-        write_table(quarantined, f"{root}/{name}/quarantine")
+
+    def store(name: str) -> None:
+        judged = I.with_rules(getattr(t, name), stored.filter(F.col("table_name") == name))
+        judged.write.partitionBy("is_valid").parquet(f"{root}/{name}")
+
+    run_together(partial(store, name) for name in tables)
     return stored

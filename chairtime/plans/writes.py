@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from chairtime.operators import bookings as D
 from chairtime.operators import stock as B
 from chairtime.plans.defaults import IDLE_SINCE
 from chairtime.session import checkpoint_root, use_utc, work_path
-from chairtime.sources.tables import Tables, append_missing, read_raw, write_table
+from chairtime.sources.tables import Tables, append_missing, read_raw, run_together, write_table
 
 
 def store_confirmations(requests, services, decisions, user: str | None, now: dt.datetime, out_dir: str) -> DataFrame:
@@ -100,12 +101,13 @@ def append_movements_once(ledger: DataFrame, batch: DataFrame, out_path: str) ->
 def write_all(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each named frame under ``out_dir`` and list (table, path, rows)."""
     spark = next(iter(tables.values())).sparkSession
-    rows = []
-    for name, df in tables.items():
+
+    def store(name: str, df: DataFrame) -> tuple[str, str, int]:
         path = f"{out_dir.rstrip('/')}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        stored = spark.read.parquet(path)
-        rows.append((name, path, stored.count()))
+        return name, path, spark.read.parquet(path).count()
+
+    rows = run_together(partial(store, name, df) for name, df in tables.items())
     return spark.createDataFrame(rows, "table_name string, path string, row_count long").withColumn(
         "written_at", F.current_timestamp()
     )

@@ -9,13 +9,19 @@ uses.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from chairtime.functions.timeofday import tod_seconds
 from chairtime.schema import RAW, TIME_COLUMNS
 from chairtime.session import checkpoint_root
 
+T = TypeVar("T")
+
 
 def table_path(base: str, table: str) -> str:
     return os.path.join(base, f"{table}.parquet")
@@ -58,6 +64,12 @@ class Tables:
         return read_raw(self.spark, self.base, table)
 
 
+def run_together(jobs: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:
+    """The results of independent Spark jobs, a few of which run at a time, so that short ones don't leave the cluster idle."""
+    with ThreadPoolExecutor(at_once) as pool:
+        return [running.result() for running in [pool.submit(inheritable_thread_target(job)) for job in jobs]]
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> DataFrame:
     """Store ``df`` at ``path`` and return what was stored (read back lazily)."""
     w = df.write.mode(mode).format("parquet")

@@ -285,9 +285,9 @@ def test_split_keeps_identical_copies_once_and_quarantines_the_rest(spark):
                                  "id string, v string")
     found = spark.createDataFrame([("t", "a", "pk"), ("t", "b", "pk"), ("t", "c", "status")],
                                   "table_name string, row_id string, rule string")
-    valid, quarantined = I.split_valid(rows, found)
-    assert sorted(map(tuple, valid.collect())) == [("a", "x"), ("d", "v")]
-    assert sorted((r["id"], r["v"], r["rules"]) for r in quarantined.collect()) == [
+    judged = I.with_rules(rows, found)
+    assert sorted((r["id"], r["v"]) for r in judged.where("is_valid").collect()) == [("a", "x"), ("d", "v")]
+    assert sorted((r["id"], r["v"], r["rules"]) for r in judged.where("not is_valid").collect()) == [
         ("b", "y", ["pk"]), ("b", "z", ["pk"]), ("c", "w", ["status"])]
 
 
