@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairtime.operators import additions, integrity, purchasing
+from chairtime.operators import additions, delivery, integrity, purchasing
 from chairtime.operators import bookings as D
 from chairtime.operators import stock as B
 from chairtime.plans.defaults import IDLE_SINCE
@@ -171,3 +171,27 @@ def store_catalogue(services, products, now: dt.datetime, out_dir: str) -> tuple
     new_products = write_table(products[0], f"{out_dir}/products")
     write_table(additions.empty_stock(new_products, now), f"{out_dir}/inventory")
     return write_table(services[0], f"{out_dir}/services"), new_products
+
+
+def store_delivery(delivered: dict[str, DataFrame], now: dt.datetime, out_dir: str) -> DataFrame:
+    """Load a catalogue delivery into the tables under ``out_dir`` and return the outcome of every entry.
+
+    Rejected entries are stored with their reason. Ids follow from entry ids, so
+    a rerun of the same delivery adds nothing. See ``delivery.judge_delivery``
+    for the entries.
+    """
+    judged = {
+        table: write_table(entries, work_path(entries.sparkSession, f"judged-{table}"))
+        for table, entries in delivery.judge_delivery(delivered).items()
+    }
+    outcomes = None
+    for table, entries in judged.items():
+        append_missing(delivery.new_rows(entries, table, now), f"{out_dir}/{table}")
+        append_missing(entries.where("reason is not null").select("entry_id", "reason"), f"{out_dir}/rejects/{table}", "entry_id")
+        of = lambda column, kind: F.col(column).cast(kind) if column in entries.columns else F.lit(None).cast(kind).alias(column)
+        outcome = entries.select(
+            F.lit(table).alias("table_name"), "entry_id", of("name", "string"), "parent_entry_id",
+            of("open_time", "int"), of("close_time", "int"), F.col("reason").isNull().alias("is_loaded"),
+        )
+        outcomes = outcome if outcomes is None else outcomes.unionByName(outcome)
+    return outcomes
