@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chairtime.functions.changes import latest_change
 from chairtime.functions.ids import stable_id
 from chairtime.functions.joins import left_join_nullable_key
 
@@ -62,7 +63,8 @@ def visible_rows(user_roles, customers, appointments, requests, movements) -> Da
     requests_n = requests.agg(F.count_distinct("id").alias("requests"))
     movements_n = movements.agg(F.count_distinct("id").alias("movements"))
     own_v = own_visits(customers, ordinary).groupBy("viewer_id").agg(F.count(F.lit(1)).alias("o_visits"))
-    own_a = own_appointments(appointments, customers, ordinary).groupBy("viewer_id").agg(
+    named = appointments.select("id", "created_by", "customer_id")
+    own_a = own_appointments(named, customers, ordinary).groupBy("viewer_id").agg(
         F.count(F.lit(1)).alias("o_appts")
     )
     own_roles = user_roles.filter(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("viewer_id")).agg(
@@ -255,9 +257,10 @@ def user_directory(users: DataFrame, user_roles: DataFrame) -> DataFrame:
 def upsert_roles(user_roles: DataFrame, changes: DataFrame, caller: str, caller_is_admin: bool, now: dt.datetime):
     """Set or add roles by login id. Only an admin may, and never on its own account.
 
-    ``changes`` carries (user_id, role). Returns (new role table, rejects).
+    ``changes`` carries (user_id, role) and may carry a ``sequence``; of several
+    for one login the latest counts. Returns (new role table, rejects).
     """
-    c = changes.filter(F.col("user_id").isNotNull()).dropDuplicates(["user_id"])
+    c = changes.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(latest_change(changes, "role")["value"].alias("role"))
     reason = (
         F.when(F.lit(not caller_is_admin), F.lit("only an admin may change roles"))
         .when(F.col("user_id") == F.lit(caller), F.lit("an admin may not change its own role"))

@@ -64,29 +64,29 @@ def _stable_folder(spark: SparkSession, name: str, key: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{digest}"
 
 
-def stock_movement_ingest(spark: SparkSession, batch_dir: str, data_dir: str | None = None, ledger_path: str | None = None, out_path: str | None = None) -> DataFrame:
+def ingest_movements(spark: SparkSession, batch_dir: str, data_dir: str, ledger_path: str, out_path: str | None = None) -> DataFrame:
     """Check a delivered batch of stock movements, record it and update balances.
 
     The batch is read with the ledger's declared schema. Rows with an unknown
-    movement type, no product or an unknown product are quarantined with a
-    reason; redelivered ids count once; accepted rows are appended to the
-    ledger only when their id is new; the balances (opening snapshot plus the
-    whole ledger) go to a new folder. Rerunning the same batch leaves ledger
-    and balances unchanged.
+    movement type, no product or an unknown product are stored beside the
+    ledger, in a folder ending in ``-rejects``, with a reason; redelivered ids
+    count once; accepted rows are appended to the ledger only when their id is
+    new; the balances (opening snapshot plus the whole ledger) go to a new
+    folder. Rerunning the same batch leaves ledger and balances unchanged.
     """
-    use_utc(spark)
-    data_dir = data_dir or batch_dir
-    t = Tables(spark, data_dir)
+    t = Tables(use_utc(spark), data_dir)
     batch = read_raw(spark, batch_dir, "stock_movements").dropDuplicates(["id"])
     ok, bad = B.validate_movements(batch, t.products)
-    ledger_path = ledger_path or _stable_folder(spark, "ledger", batch_dir)
-    quarantine = _stable_folder(spark, "quarantine", batch_dir)
-    append_missing(bad, quarantine, "id")
+    append_missing(bad, f"{ledger_path.rstrip('/')}-rejects", "id")
     append_missing(ok, ledger_path, "id")
     ledger = spark.read.schema(ok.schema).parquet(ledger_path)
     balances = B.apply_movements(t.inventory, ledger).select(*B.BALANCE_COLUMNS)
-    out_path = out_path or work_path(spark, "balances")
-    return write_table(balances, out_path)
+    return write_table(balances, out_path or work_path(spark, "balances"))
+
+
+def stock_movement_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the folder's movements as one delivery into a ledger of their own, which reruns find again."""
+    return ingest_movements(spark, data_dir, data_dir, _stable_folder(spark, "ledger", data_dir))
 
 
 # Reference SQL: the balances a delivery of the whole ledger table leads to.

@@ -202,6 +202,23 @@ def test_updates_can_set_null_and_stamp_only_changed_rows(spark):
     assert (got["p2"]["low_stock_threshold"], got["p2"]["updated_at"]) == (7, dt.datetime(2024, 1, 1))
 
 
+def test_the_latest_of_clashing_changes_counts(spark):
+    products = make(spark, "products", [{"id": "p", "name": "A", "low_stock_threshold": 5, "is_active": True}])
+    changes = spark.createDataFrame(
+        [("p", 3, 9, None, ["low_stock_threshold"]), ("p", 1, 7, False, ["low_stock_threshold", "is_active"]), ("p", 2, None, None, ["is_active"])],
+        "id string, sequence int, low_stock_threshold int, is_active boolean, set array<string>",
+    )
+    for log in (changes, changes.orderBy(F.desc("sequence")).repartition(3)):
+        got = I.apply_updates(products, log, ["low_stock_threshold", "is_active"], NOW).first()
+        assert (got["low_stock_threshold"], got["is_active"]) == (9, None)
+    requests = make(spark, "online_booking_requests", [{"id": "q", "status": "pending"}])
+    decided = spark.createDataFrame([("q", 2, "rejected"), ("q", 5, "confirmed"), ("q", 4, "pending")], "id string, sequence int, status string")
+    assert D.set_request_status(requests, decided, NOW).first()["status"] == "confirmed"
+    assert D.set_request_status(requests, decided.drop("sequence"), NOW).first()["status"] == "rejected"
+    table, _ = A.upsert_roles(make(spark, "user_roles", []), decided.selectExpr("id as user_id", "sequence", "status as role"), "x", True, NOW)
+    assert [(r["user_id"], r["role"]) for r in table.collect()] == [("q", "confirmed")]
+
+
 def test_delete_cascade_removes_visits_appointments_and_links(spark):
     roles = make(spark, "user_roles", [{"id": "r1", "user_id": "u1", "role": "user"}, {"id": "r2", "user_id": "u2", "role": "user"}])
     customers = make(spark, "customers", [{"id": "c1", "user_id": "u1"}, {"id": "c2", "user_id": "u2"}])
