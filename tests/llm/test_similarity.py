@@ -84,3 +84,19 @@ def test_top_k_matches_brute_force(spark):
         assert sorted(found[n]) == [(k + 1, m, scores[m]) for k, m in enumerate(best)]
     assert set(found) == set(range(0, 300, 10))
     assert topk.top_k(df.where("false"), df, "id", "v", 7).collect() == []
+
+
+def test_cells_keep_the_best_and_few_others():
+    rng = np.random.default_rng(4)
+    vectors, queries = rng.normal(0, 40, (5_000, 32)), rng.normal(0, 40, (40, 32))
+    vectors[:, 3] = 7  # a component without extent
+    grid = topk.Grid(vectors.min(0), vectors.max(0))
+    ids, exact = np.arange(5_000), queries @ vectors.T
+    lower, upper = grid.bounds(queries, grid.cells(vectors))
+    assert (lower <= exact).all() and (exact <= upper).all()
+    kept = 0
+    for n, near, bounds in topk.near_cells(queries, np.arange(40), grid.cells(vectors), ids, grid, 5):
+        best = [m for m in np.argsort(-exact[n]) if m != n][:5]
+        assert set(best) <= set(near.tolist()) and n not in near and (bounds >= exact[n, near]).all()
+        kept += len(near)
+    assert kept < 0.01 * exact.size
