@@ -141,11 +141,11 @@ def top_k(queries: DataFrame, candidates: DataFrame, id_col: str, vector_col: st
 
     by = ["block", "set", "length"]
     near = cells.groupBy(*by).cogroup(spread.groupBy(*by)).applyInArrow(scan, "query_id long, key long, bound double")
-    near = near.withColumn("place", F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("bound"), "key"))).checkpoint()
-    best = _scores(near.where(F.col("place") <= k), asked, offered).checkpoint()
+    near = near.checkpoint()
+    place = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("bound"), "key"))
+    best = _scores(near.withColumn("place", place).where(F.col("place") <= k), asked, offered)
     reached = best.groupBy("query_id").agg(F.min("score").alias("reached"))
-    rest = near.where(F.col("place") > k).join(reached, "query_id").where(F.col("bound") >= F.col("reached"))
-    found = best.unionByName(_scores(rest.select("query_id", "key"), asked, offered))
+    found = _scores(near.join(reached, "query_id").where(F.col("bound") >= F.col("reached")), asked, offered)
     found = found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
