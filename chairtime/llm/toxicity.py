@@ -40,7 +40,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 #: Runs of letters with at most a single digit or symbol between them, as in "m0ron".
 _TOKEN = re.compile(r"[^\W\d_]+(?:(?:[^\w\s]|[\d_])[^\W\d_]+)*")
 _QUOTES = re.compile("[\"“”„«»]")
-KEPT_TOKENS = 200_000
+KEPT_TOKENS = 100_000
 #: What a match can be; the first three count as abuse.
 EXACT, NEAR, NEAR_SHORT, QUOTED = range(4)
 
