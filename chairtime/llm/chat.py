@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
-#: Tokens counted for the markers and the role of a turn.
-TURN_TOKENS = 4
 
 
 def escape(text: Column) -> Column:
@@ -29,13 +27,22 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
-def word_tokens(text: Column) -> Column:
-    """Words and single signs, a native stand-in for a tokenizer's count."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"))
+def opening(role: Column) -> Column:
+    """What stands before the text of a turn."""
+    return F.concat(F.lit(TURN), escape(role), F.lit(SAYS))
+
+
+def most_tokens(written: Column) -> Column:
+    """The most tokens that any byte-level tokenizer makes of a text: one a byte.
+
+    It holds for every script. English takes about four bytes a token, so a
+    window of English fills about a quarter of its budget in real tokens.
+    """
+    return F.octet_length(written).cast("long")
 
 
 def windows(
-    turns: DataFrame, budget: int = 2048, history_turns: int = 2, history_budget: int = 256, count_tokens=word_tokens
+    turns: DataFrame, budget: int = 8192, history_turns: int = 2, history_budget: int = 1024, count_tokens=most_tokens
 ) -> DataFrame:
     """Format turns (conv_id, turn, role, text) into one row per window.
 
@@ -43,7 +50,8 @@ def windows(
     and length in characters of ``formatted``) and ``repeated`` (how many turns
     at its start repeat earlier ones). A window holds at most ``budget`` tokens
     unless its system turn or a single turn is longer; such a turn stays whole in a
-    window of its own. NULL roles and texts count as empty, NULL turn numbers
+    window of its own. ``count_tokens`` counts a turn as written, markers
+    included; a tokenizer's own count fills windows better. NULL roles and texts count as empty, NULL turn numbers
     come first, turns with one number are ordered by role and text, and repeated
     rows are turns of their own. Other columns are left out.
     """
@@ -51,7 +59,7 @@ def windows(
     order = W.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = order.rowsBetween(W.unboundedPreceding, 0)
     rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-    rows = rows.withColumn("tokens", count_tokens(F.col("text")) + TURN_TOKENS).withColumn("n", F.row_number().over(order))
+    rows = rows.withColumn("tokens", count_tokens(F.concat(opening(F.col("role")), escape(F.col("text")), F.lit(END)))).withColumn("n", F.row_number().over(order))
     system = (F.col("n") == 1) & (F.col("role") == "system")
     rows = rows.withColumns({"system": system, "head": F.first(F.when(system, F.struct("role", "text", "tokens"))).over(so_far)})
     # Turns of up to half the room are cut by the prefix sum; each longer one
@@ -80,11 +88,10 @@ def windows(
     rows = rows.withColumns({"own": F.col("window"), "places": places})
     rows = rows.select("conv_id", "n", "role", "text", "head", "own", F.explode("places").alias("window"))
     new = F.col("own") == F.col("window")
-    start = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(SAYS))
-    piece = F.struct("n", start.alias("start"), escape(F.col("text")).alias("text"), new.alias("new"), (new & (F.col("role") == "assistant")).alias("loss"))
+    piece = F.struct("n", opening(F.col("role")).alias("start"), escape(F.col("text")).alias("text"), new.alias("new"), (new & (F.col("role") == "assistant")).alias("loss"))
     grouped = rows.groupBy("conv_id", "window").agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.first("head").alias("head"))
     again = F.col("head").isNotNull() & (F.col("window") > 1)
-    head = F.when(again, F.concat(F.lit(TURN), escape(F.col("head.role")), F.lit(SAYS), escape(F.col("head.text")), F.lit(END))).otherwise("")
+    head = F.when(again, F.concat(opening(F.col("head.role")), escape(F.col("head.text")), F.lit(END))).otherwise("")
     empty = F.struct(F.char_length("before").alias("at"), F.expr("array()").cast("array<struct<start:int,length:int>>").alias("spans"))
 
     def mark(state: Column, p: Column) -> Column:
