@@ -181,8 +181,7 @@ def similarity(one: Column | str, other: Column | str) -> Column:
     """How alike two digests are, from 0 to 1; two empty ones are equal."""
 
     @F.arrow_udf("double")
-    def compared(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for a, b in batches:
-            yield pa.array([likeness(x or "", y or "") for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
+    def compared(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array([likeness(x.as_py() or "", y.as_py() or "") for x, y in zip(a, b)], pa.float64())
 
     return compared(one, other)
