@@ -197,53 +197,36 @@ def month_end_stock_value(inventory, movements, products, first_month_end, last_
     """Units and value at cost and retail at every month end in the range.
 
     A balance at month end M is the fold over movements created before the
-    midnight after M. Because the fold over a prefix of the ledger is a prefix
-    of the fold, it is the last running balance up to M, carried forward over
-    months without movements; snapshot products start from their opening
-    stock and created products appear from their first applied movement.
+    midnight after M. Stock and its value add up over products and months, so
+    the ledger is summed per (product, month), priced, summed per month and then
+    added up from month to month. What lies before the range counts as of its
+    first month; months before any stock have no row.
     """
     first = first_month_end if isinstance(first_month_end, dt.date) else dt.date.fromisoformat(first_month_end)
     last = last_month_end if isinstance(last_month_end, dt.date) else dt.date.fromisoformat(last_month_end)
-    n_months = (last.year - first.year) * 12 + (last.month - first.month) + 1
-    month_start = first.replace(day=1)
+    n_months = (last.year - first.year) * 12 + (last.month - first.month)
+    opens = F.last_day(F.lit(first))
     # A movement without a time is never "before" a month end.
-    hist = stock_balance_history(inventory, movements.filter(F.col("created_at").isNotNull()))
-    monthly = hist.groupBy(
-        "product_id", F.last_day(F.to_date("created_at")).alias("month_end")
-    ).agg(F.max_by("balance_after", F.struct("created_at", "movement_id")).alias("balance"))
-    opening = snapshot_rows(inventory).select("product_id", F.col("current_stock").cast("long").alias("opening"))
-    product_ids = opening.select("product_id").unionByName(hist.select("product_id")).distinct()
-    grid = product_ids.select(
-        "product_id",
-        F.explode(F.sequence(F.lit(0), F.lit(n_months - 1))).alias("i"),
-    ).select("product_id", F.last_day(F.add_months(F.lit(month_start), F.col("i"))).alias("month_end"))
-    filled = (
-        grid.join(monthly.filter(F.col("month_end") <= F.lit(last)), ["product_id", "month_end"], "left")
-        .join(opening, "product_id", "left")
-        .withColumn(
-            "carried",
-            F.last("balance", ignorenulls=True).over(
-                Window.partitionBy("product_id")
-                .orderBy("month_end")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ),
-        )
-    )
-    early = hist.filter(F.to_date("created_at") < F.lit(month_start)).groupBy("product_id").agg(
-        F.max_by("balance_after", F.struct("created_at", "movement_id")).alias("before_range")
-    )
-    stock = F.coalesce(F.col("carried"), F.col("before_range"), F.col("opening"))
-    priced = (
-        filled.join(early, "product_id", "left")
-        .select("product_id", "month_end", stock.alias("stock"))
-        .filter(F.col("stock").isNotNull())
-        .join(products.select(F.col("id").alias("product_id"), "cost_price", "unit_price"), "product_id", "inner")
-    )
-    return priced.groupBy("month_end").agg(
-        F.sum("stock").cast("long").alias("units"),
-        F.coalesce(F.sum(F.col("stock") * F.coalesce(F.col("cost_price"), F.lit(0))), F.lit(0)).cast(TOTAL).alias("cost_value"),
-        F.coalesce(F.sum(F.col("stock") * F.col("unit_price")), F.lit(0)).cast(TOTAL).alias("retail_value"),
-    )
+    applied = classify_movements(inventory, movements.filter(F.col("created_at").isNotNull())).filter("applied")
+    month = F.greatest(F.last_day(F.to_date("created_at")), opens).alias("month_end")
+    moved = applied.groupBy("product_id", month).agg(F.sum(F.col("quantity").cast("long")).alias("units"))
+    opening = snapshot_rows(inventory).select("product_id", opens.alias("month_end"), F.col("current_stock").cast("long").alias("units"))
+    prices = products.select(F.col("id").alias("product_id"), F.coalesce("cost_price", F.lit(0)).alias("cost_price"), "unit_price")
+    changes = moved.unionByName(opening).join(prices, "product_id").groupBy("month_end").agg(
+        F.sum("units").alias("units"),
+        F.sum(F.col("units") * F.col("cost_price")).alias("cost_value"),
+        F.sum(F.col("units") * F.col("unit_price")).alias("retail_value"),
+    )
+    ends = F.transform(F.sequence(F.lit(0), F.lit(n_months)), lambda i: F.last_day(F.add_months(F.lit(first.replace(day=1)), i)))
+    months = inventory.sparkSession.range(1).select(F.explode(ends).alias("month_end"))
+    so_far = Window.orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
+    total = lambda c: F.sum(c).over(so_far)
+    return months.join(changes, "month_end", "left").select(
+        "month_end",
+        total("units").cast("long").alias("units"),
+        F.coalesce(total("cost_value"), F.lit(0)).cast(TOTAL).alias("cost_value"),
+        F.coalesce(total("retail_value"), F.lit(0)).cast(TOTAL).alias("retail_value"),
+    ).filter("units is not null")
 
 
 def with_generated(df: DataFrame, table: str) -> DataFrame:
