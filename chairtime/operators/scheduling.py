@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chairtime.functions.intervals import blocking_appointments, blocks, busy_intervals
+from chairtime.functions.intervals import blocking_appointments, blocks, busy_intervals, is_blocking_status
 from chairtime.functions.numeric import nonzero
 from chairtime.functions.sqltext import pct, tod
 from chairtime.functions.timeofday import at_time_of_day, seconds_of_timestamp, weekday_sunday0
@@ -87,9 +87,13 @@ def double_bookings(appointments: DataFrame) -> DataFrame:
 
     Overlaps are counted on the day's time line, without pairs. Only
     appointments that end before they start, which few do, are compared with the
-    day's distinct intervals.
+    day's distinct intervals. Copies of an appointment count once.
     """
-    live = blocking_appointments(appointments)
+    times = [F.col("start_time").alias("s"), F.col("end_time").alias("e")]
+    live = (
+        appointments.where(is_blocking_status(F.col("status")) & F.col("staff_id").isNotNull())
+        .select("id", "staff_id", "appointment_date", *times)
+    )
     counted = overlaps_on_line(live).unionByName(overlaps_of_wrapped(live))
     return counted.filter("conflict_count > 0").select("id", "staff_id", "appointment_date", "conflict_count").withColumnRenamed(
         "id", "appointment_id"
@@ -101,30 +105,40 @@ def overlaps_on_line(live: DataFrame) -> DataFrame:
 
     Intervals of positive length overlap an appointment if they start before its
     end, less those that end by its start; all others if they end by its end,
-    less those that start before its start. Every appointment therefore puts its
-    times on one of two lines, and asks each for the count so far. ``turn``
+    less those that start before its start. So every appointment puts its two
+    times on the day's line. One of them opens an interval and asks how many were
+    closed so far, the other closes it and asks how many were opened. ``turn``
     orders what falls on one second: it decides whether the border itself counts.
+    Even turns open, odd ones close. Copies are told by their neighbours on the
+    line, which needs no table of all appointments in memory.
     """
-    def on_line(upper: bool, at: str, turn: int, counts: bool) -> Column:
-        fields = {"upper": F.lit(upper), "at": F.col(at), "turn": F.lit(turn), "counts": F.lit(int(counts))}
-        return F.struct(*(c.alias(name) for name, c in fields.items()))
+    def on_line(at: str, turn: int, other: str) -> Column:
+        return F.struct((F.col(at) * 8 + turn).alias("at"), F.col(other).alias("other"))
 
-    outside = [on_line(True, "e", 0, True), on_line(False, "s", 3, True)]
     points = (
-        F.when(F.col("s") < F.col("e"), F.array(
-            on_line(True, "s", 2, True), on_line(False, "e", 1, True), on_line(True, "e", 1, False), on_line(False, "s", 2, False)))
-        .when(F.col("s") == F.col("e"), F.array(*outside, on_line(True, "e", 3, False), on_line(False, "s", 0, False)))
-        .when(F.col("s") > F.col("e"), F.array(*outside))
+        F.when(F.col("s") < F.col("e"), F.array(on_line("s", 4, "e"), on_line("e", 3, "s")))
+        .when(F.col("s") == F.col("e"), F.array(on_line("e", 2, "s"), on_line("s", 5, "e")))
+        .when(F.col("s") > F.col("e"), F.array(on_line("e", 0, "s"), on_line("s", 7, "e")))
     )
-    line = live.select("staff_id", "appointment_date", "id", F.explode(points).alias("p")).select("*", "p.*")
-    so_far = F.sum("counts").over(Window.partitionBy("staff_id", "appointment_date", "upper").orderBy("at", "turn"))
-    asked = line.withColumn("so_far", F.when(F.col("upper"), so_far).otherwise(-so_far)).filter("counts = 0")
+    day = Window.partitionBy("staff_id", "appointment_date")
+    line = live.repartition("staff_id", "appointment_date").select("staff_id", "appointment_date", "id", F.inline(points))
+    point = F.struct("at", "id", "other")
+    line = line.withColumn("is_copy", F.lag(point).over(day.orderBy("at", "id", "other")).eqNullSafe(point)).where("not is_copy")
+    turn = F.pmod("at", F.lit(8))
+    opens = turn % 2 == 0
+    opened, closed = (F.count_if(c).over(day.orderBy("at")) for c in (opens, ~opens))
+    asked = line.withColumn("so_far", F.when(opens, -closed).otherwise(opened)).where(~turn.isin(0, 7))
     # Each appointment overlaps itself.
     return asked.groupBy("staff_id", "appointment_date", "id").agg((F.sum("so_far") - 1).alias("conflict_count"))
 
 
 def overlaps_of_wrapped(live: DataFrame) -> DataFrame:
-    """How many other rows of ``live`` overlap each one that ends before it starts, or lacks a time."""
+    """How many other rows of ``live`` overlap each one that ends before it starts, or lacks a time.
+
+    Its rows are dealt by date first, unlike those of the time line, so that Spark
+    gives the two to different tasks and none holds both in memory.
+    """
+    live = live.repartition("appointment_date", "staff_id").distinct()
     probes = live.filter("s > e or s is null or e is null").alias("p")
     busy = live.groupBy("staff_id", "appointment_date", "s", "e").agg(F.count(F.lit(1)).alias("n")).alias("b")
     p, b = (lambda c: F.col(f"p.{c}")), (lambda c: F.col(f"b.{c}"))

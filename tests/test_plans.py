@@ -83,3 +83,10 @@ def test_double_bookings_pair_only_wrapped_appointments(no_broadcast, data_root)
     # Appointments are dealt by (staff_id, appointment_date) once for the time line and once for each join side; no further shuffle.
     assert len(exchanges) <= 3 and all("REPARTITION_BY_COL" in e for e in exchanges)
     assert plan.count("SortMergeJoin") == 1
+
+
+def test_double_bookings_sort_appointments_without_a_table_of_them(no_broadcast, data_root):
+    """Copies are told on the sorted time line, so no task holds all its appointments once more to tell them."""
+    plan = plan_of(O.double_bookings(no_broadcast, f"{data_root}/sf0.01"))
+    before_window = plan[plan.rindex("+- Window") :].split("Exchange")[0]
+    assert "Sort" in before_window and "Generate" in before_window and "HashAggregate" not in before_window
