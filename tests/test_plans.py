@@ -1,7 +1,9 @@
 """Plan checks: what the physical plans of the batch jobs must and must not contain."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from chairtime.operators import integrity
 from chairtime.plans import dashboard as DB
 from chairtime.plans import operations as O
 from chairtime.plans import reports as P
@@ -90,3 +92,17 @@ def test_double_bookings_sort_appointments_without_a_table_of_them(no_broadcast,
     plan = plan_of(O.double_bookings(no_broadcast, f"{data_root}/sf0.01"))
     before_window = plan[plan.rindex("+- Window") :].split("Exchange")[0]
     assert "Sort" in before_window and "Generate" in before_window and "HashAggregate" not in before_window
+
+
+def test_rows_without_a_key_are_not_gathered_when_logins_go(no_broadcast):
+    """Most requests have no appointment and some appointments no visit; one task must not get all of them."""
+    s = no_broadcast
+    logins = s.createDataFrame([("a",)], "login_id string")
+    roles = s.createDataFrame([("1", "a"), ("2", "b")], "id string, user_id string")
+    visits = s.createDataFrame([("v", "a"), *((f"v{n}", None) for n in range(400))], "id string, user_id string")
+    appointments = s.createDataFrame([("x", "v"), *((str(n), None) for n in range(400))], "id string, customer_id string")
+    requests = s.createDataFrame([("r", "x"), *((str(n), None) for n in range(400))], "id string, appointment_id string")
+    left = integrity.without_logins(logins, roles, visits, appointments, requests)
+    assert [df.count() for df in left] == [1, 400, 400, 401] and left[3].where("appointment_id is not null").isEmpty()
+    for df in left[1:]:
+        assert df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 200
