@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from chairtime.operators import stock as B
 from chairtime.schema import RAW, typed_schema
 from chairtime.streaming import ledger as H
+from chairtime.streaming.arrivals import BYTES_PER_BATCH, arriving_rows
 
 TYPES = ["purchase", "sale", "adjustment", "return", "damage"]
 PRODUCTS = ["p1", "p2", "p3", "p4"]
@@ -109,14 +110,25 @@ def test_stream_equals_batch_with_late_redelivered_rows_and_a_restart(spark):
 
     for i in range(2):
         drop(i)
-    H.start_balance_stream(spark, f"{landing}/*", inv, sink, ckpt, typed_schema("stock_movements")).awaitTermination()
+    H.start_balance_stream(spark, f"{landing}/*", inv, sink, ckpt, typed_schema("stock_movements"), bytes_per_batch=1).awaitTermination()
     for i in range(2, len(pieces)):
         drop(i)
-    H.start_balance_stream(spark, f"{landing}/*", inv, sink, ckpt, typed_schema("stock_movements")).awaitTermination()
+    H.start_balance_stream(spark, f"{landing}/*", inv, sink, ckpt, typed_schema("stock_movements"), bytes_per_batch=1).awaitTermination()
     got = {tuple(r) for r in H.current_balances(spark.read.parquet(sink), inv).collect()}
     assert got == want
 
 
+def test_small_files_share_a_batch(spark, tmp_path):
+    """A batch costs the same however little it brings, so their number follows the amount of data, not the files."""
+    landing = f"{tmp_path}/landing"
+    spark.range(60).repartition(6).write.parquet(landing)
+    for size, batches in ((BYTES_PER_BATCH, 1), (1, 6)):
+        rows = arriving_rows(spark, landing, "id long", size)
+        query = rows.writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/{size}").trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == batches
+
+
 def test_a_hot_product_reaches_its_state_as_a_few_sums(spark):
     """Of 20,000 movements of one product in a batch, hardly any are shuffled, with or without an opening row."""
     for opened in (True, False):
