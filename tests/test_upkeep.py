@@ -120,7 +120,7 @@ def test_rejected_requests_of_a_stream_keep_their_reasons(spark, data_root, tmp_
     t.raw("online_booking_requests").repartition(3).write.parquet(f"{tmp_path}/landing")
     for _ in range(2):  # the second start finds nothing new
         running = stream.start_request_stream(
-            spark, f"{tmp_path}/landing", RAW["online_booking_requests"], t.services, t.staff, str(tmp_path), NOW
+            spark, f"{tmp_path}/landing", RAW["online_booking_requests"], t.services, t.staff, str(tmp_path), NOW, bytes_per_batch=1
         )
         running.awaitTermination()
     queued, rejected = stream.queued_requests(spark, str(tmp_path)), stream.rejected_requests(spark, str(tmp_path))
