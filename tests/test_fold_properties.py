@@ -129,6 +129,28 @@ def test_small_files_share_a_batch(spark, tmp_path):
         assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == batches
 
 
+def test_state_costs_a_batch_no_more_with_more_products_or_partitions(spark, tmp_path):
+    """3,000 products reach Python in at most 1,024 groups, and the state has two parts a core, not one per shuffle partition."""
+    moves = [{"id": f"m{i}", "product_id": f"p{i}", "movement_type": "return", "quantity": i, "created_at": BASE} for i in range(3_000)]
+    inv, mv = _frames(spark, {}, moves)
+    mv.write.parquet(f"{tmp_path}/landing")
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        query = H.start_balance_stream(spark, f"{tmp_path}/landing", inv, f"{tmp_path}/sink", f"{tmp_path}/ckpt", typed_schema("stock_movements"))
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    operators = [o for p in query.recentProgress for o in p["stateOperators"]]
+    folds = [o["numRowsUpdated"] for o in operators if o["operatorName"] == "applyInPandasWithState"]
+    assert 0 < max(folds) <= 1_024
+    assert {o["numShufflePartitions"] for o in operators} == {2 * spark.sparkContext.defaultParallelism}
+    got = {r["product_id"]: r["current_stock"] for r in spark.read.parquet(f"{tmp_path}/sink").collect()}
+    assert got == {m["product_id"]: m["quantity"] for m in moves}
+
+
 def test_a_hot_product_reaches_its_state_as_a_few_sums(spark):
     """Of 20,000 movements of one product in a batch, hardly any are shuffled, with or without an opening row."""
     for opened in (True, False):
