validate_tables: judge rules before rows are shuffled

Symptom: Checking 0.12 GB of tables shuffled 600 MB, 5.1 times the input.
Evidence: Appointments were shuffled twice at 105 MB, to their visits and to copies of their id, each time with every key and value that a rule names.
Fix: Each rule is judged where its columns are at hand, small parent tables first, so rows are grouped by id with flags only; that grouping replaces a window and a de-duplication.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 765 -> 696 s, shuffle 6.02 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 2.67 GB, longest task 7 -> 18 s, peak JVM execution memory of a task 562 -> 369 MB; at 6 GB of input CPU 2746 -> 2187 s, shuffle 36.10 -> 11.97 GB, spill 0.00 -> 0.00 GB, read 10.46 -> 16.01 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 604 -> 562 MB; with hot keys, at 1 GB of input CPU 769 -> 605 s, shuffle 5.89 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 2.65 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 596 -> 369 MB.

@@ -138,13 +138,14 @@ INBOUND_MOVEMENT_TYPES = ["purchase", "return"]
 ORDER_STATUSES = ["pending", "ordered", "shipped", "received", "cancelled"]
 WEEKDAY_NUMBERS = list(range(7))
 
-# Per table: allowed values, maximum lengths, foreign keys (column -> parent table),
-# columns that need a value, and groups of columns that no two rows share (rule -> columns).
+# Per table: allowed values, maximum lengths, foreign keys (column -> parent table), columns that
+# need a value, and groups of columns that no two rows share (rule -> columns). Parents that grow
+# with the business come last: a key that has been checked is not shuffled to the next parent.
 CONSTRAINTS: dict[str, dict] = {
     "appointments": {
         "allowed": {"status": APPOINTMENT_STATUSES},
         "lengths": {"status": 20},
-        "foreign_keys": {"customer_id": "customers", "staff_id": "staff", "service_id": "services"},
+        "foreign_keys": {"staff_id": "staff", "service_id": "services", "customer_id": "customers"},
         "not_null": ["appointment_date", "start_time", "end_time"],
     },
     "stock_movements": {
@@ -201,7 +202,7 @@ CONSTRAINTS: dict[str, dict] = {
     },
     "service_addons": {"lengths": {"name": 200}, "foreign_keys": {"service_id": "services"}, "not_null": ["name", "price"]},
     "appointment_services": {
-        "foreign_keys": {"appointment_id": "appointments", "service_id": "services"},
+        "foreign_keys": {"service_id": "services", "appointment_id": "appointments"},
         "not_null": ["price", "duration_minutes"],
     },
     "supplier_orders": {
@@ -210,7 +211,7 @@ CONSTRAINTS: dict[str, dict] = {
         "unique": {"unique_order_number": ["order_number"]},
     },
     "supplier_order_items": {
-        "foreign_keys": {"order_id": "supplier_orders", "product_id": "products"},
+        "foreign_keys": {"product_id": "products", "order_id": "supplier_orders"},
         "not_null": ["quantity", "unit_cost"],
     },
 }

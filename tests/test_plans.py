@@ -1,5 +1,7 @@
 """Plan checks: what the physical plans of the batch jobs must and must not contain."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from chairtime.operators import integrity
 from chairtime.plans import dashboard as DB
 from chairtime.plans import operations as O
 from chairtime.plans import reports as P
+from chairtime.sources.tables import Tables
 
 BATCH_JOBS = {
     "revenue_by_period": P.revenue_by_period,
@@ -106,3 +109,11 @@ def test_rows_without_a_key_are_not_gathered_when_logins_go(no_broadcast):
     assert [df.count() for df in left] == [1, 400, 400, 401] and left[3].where("appointment_id is not null").isEmpty()
     for df in left[1:]:
         assert df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 200
+
+
+def test_rules_are_judged_before_rows_are_shuffled(spark, data_root):
+    """A key or value that has been checked does not travel to the next parent or to the row's copies."""
+    tables = Tables(spark, f"{data_root}/sf0.01")
+    lines = plan_of(integrity.violations(tables, "appointments")).split("\n")
+    to_copies = next(below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning(id#" in line)
+    assert not re.search(r"\b(customer_id|staff_id|service_id|status)#", to_copies)

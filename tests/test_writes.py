@@ -2,6 +2,7 @@
 
 import datetime as dt
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -297,6 +298,20 @@ def test_write_rules_by_table_and_action(spark):
     assert got == {"v1": True, "v2": False, "v3": False}
 
 
+def test_violations_cover_all_copies_of_an_id(spark):
+    # Made-up appointments: copies that break different rules, rows without an id or a key, and a sound row.
+    good = {"appointment_date": dt.date(2025, 1, 1), "status": "scheduled", "customer_id": "c"}
+    appointments = make(spark, "appointments", [
+        {**good, "id": "a", "status": "lost"}, {**good, "id": "a", "customer_id": "gone"}, {**good, "id": "b", "staff_id": "gone"},
+        {**good, "id": "b", "staff_id": "gone"}, {**good, "status": None}, {**good, "customer_id": None}, {**good, "id": "d"},
+        {"id": "e", "service_id": ""}])
+    parents = {name: make(spark, name, rows) for name, rows in {"customers": [{"id": "c"}, {}], "staff": [], "services": [{"id": "s"}]}.items()}
+    found = I.violations(SimpleNamespace(appointments=appointments, **parents), "appointments")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([("appointments", *v) for v in [
+        ("a", "pk"), ("a", "status"), ("a", "fk_customer_id"), ("b", "pk"), ("b", "fk_staff_id"), (None, "pk"),
+        ("e", "null_appointment_date"), ("e", "fk_service_id")]], key=str)
+
+
 def test_split_keeps_identical_copies_once_and_quarantines_the_rest(spark):
     rows = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", "y"), ("b", "z"), ("c", "w"), ("d", "v")],
                                  "id string, v string")
