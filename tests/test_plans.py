@@ -117,3 +117,10 @@ def test_rules_are_judged_before_rows_are_shuffled(spark, data_root):
     lines = plan_of(integrity.violations(tables, "appointments")).split("\n")
     to_copies = next(below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning(id#" in line)
     assert not re.search(r"\b(customer_id|staff_id|service_id|status)#", to_copies)
+
+
+def test_sound_rows_are_not_shuffled_when_a_table_is_split(no_broadcast, data_root):
+    rows = Tables(no_broadcast, f"{data_root}/sf0.01").appointments
+    found = no_broadcast.createDataFrame([("appointments", "a", "pk")], "table_name string, row_id string, rule string")
+    sound = plan_of(integrity.with_rules(rows, found)).partition("LeftAnti")[2].split("\n")
+    assert "BroadcastExchange" in next(line for line in sound if "Exchange" in line)

@@ -323,6 +323,21 @@ def test_split_keeps_identical_copies_once_and_quarantines_the_rest(spark):
         ("b", "y", ["pk"]), ("b", "z", ["pk"]), ("c", "w", ["status"])]
 
 
+@pytest.mark.parametrize("groups", [1, 3, I.ID_GROUPS])
+def test_split_does_not_depend_on_id_groups(spark, monkeypatch, groups):
+    """Sound rows that share a group with broken ones, or have no id, are judged like all others."""
+    monkeypatch.setattr(I, "ID_GROUPS", groups)
+    rows = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", "y"), ("b", None), ("c", "w"), (None, "n"), (None, "n"), (None, "m"),
+                                  *((f"s{n}", "v") for n in range(9))], "id string, v string")
+    found = spark.createDataFrame([("t", "a", "pk"), ("t", "a", "status"), ("t", "b", "pk"), ("t", "c", "v"), ("t", "c", "fk"), ("t", None, "pk")],
+                                  "table_name string, row_id string, rule string")
+    judged = {(r["id"], r["v"]): (r["rules"], r["is_valid"]) for r in I.with_rules(rows, found).collect()}
+    assert I.with_rules(rows, found).count() == len(judged) == 15
+    assert {k: v for k, v in judged.items() if v != ([], True)} == {
+        ("a", "x"): (["status"], False), ("b", "y"): (["pk"], False), ("b", None): (["pk"], False), ("c", "w"): (["fk", "v"], False),
+        (None, "n"): (["pk"], False), (None, "m"): (["pk"], False)}
+
+
 def test_opening_hours_of_profiles(spark):
     # Made-up business profiles; the second has no hours.
     hours = ("9 to 7", None, None, None, None, "Closed", "10 to 6")
