@@ -124,3 +124,15 @@ def test_sound_rows_are_not_shuffled_when_a_table_is_split(no_broadcast, data_ro
     found = no_broadcast.createDataFrame([("appointments", "a", "pk")], "table_name string, row_id string, rule string")
     sound = plan_of(integrity.with_rules(rows, found)).partition("LeftAnti")[2].split("\n")
     assert "BroadcastExchange" in next(line for line in sound if "Exchange" in line)
+
+
+def test_appointments_meet_their_visits_once_to_judge_deletions(no_broadcast, data_root):
+    """All figures per login come from one shuffle; appointments without a visit are read apart."""
+    t = Tables(no_broadcast, f"{data_root}/sf0.01")
+    logins = t.user_roles.select(F.col("user_id").alias("login_id"))
+    no_broadcast.conf.set("spark.sql.adaptive.enabled", "false")  # reused shuffles are planned ahead then
+    try:
+        plan = plan_of(integrity.deletion_impact(logins, t.customers, t.appointments, t.online_booking_requests, t.stock_movements))
+    finally:
+        no_broadcast.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(re.findall(r"FileScan parquet \[id#\d+,customer_id#\d+,created_by#\d+\]", plan)) == 2

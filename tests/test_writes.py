@@ -245,6 +245,25 @@ def test_delete_cascade_removes_visits_appointments_and_links(spark):
     assert [x["user_id"] for x in r.collect()] == ["u2"]
 
 
+def test_deletion_counts_copies_once_and_bears_missing_keys(spark):
+    # Made-up rows: copies, copies that differ, and rows without an id, a visit, a creator or an owner.
+    visits = make(spark, "customers", [{"id": "c1", "user_id": "u1"}, {"id": "c1", "user_id": "u1"}, {"id": "c2", "user_id": "u2"},
+                                       {"id": "c3", "user_id": "u3"}, {"id": "c0"}, {"user_id": "u5"}, {"id": "c6", "user_id": "u6"}])
+    appts = make(spark, "appointments", [
+        {"id": "a1", "customer_id": "c1", "created_by": "u1"}, {"id": "a1", "customer_id": "c1", "created_by": "u1"},
+        {"id": "a2", "customer_id": "c1", "created_by": "x"}, {"id": "a2", "customer_id": "c2", "created_by": "u1"},
+        {"id": "a3", "customer_id": "c2"}, {"id": "a4", "created_by": "u3"}, {"id": "a5", "customer_id": "c0"},
+        {"customer_id": "c6", "created_by": "u6"}, {"customer_id": "c2"}])
+    requests = make(spark, "online_booking_requests", [
+        {"id": "q1", "appointment_id": "a1"}, {"id": "q1", "appointment_id": "a2"}, {"id": "q2", "appointment_id": "a3"},
+        {"id": "q2", "appointment_id": "a3"}, {"id": "q3", "appointment_id": "a4"}, {"id": "q4"}])
+    ledger = make(spark, "stock_movements", [{"id": "m1", "created_by": "u4"}, {"id": "m2"}])
+    logins = spark.createDataFrame([(f"u{n}",) for n in (1, 1, 2, 3, 4, 5, 6, 7)], "login_id string")
+    impact = {r["login_id"]: tuple(r)[1:] for r in I.deletion_impact(logins, visits, appts, requests, ledger).collect()}
+    assert impact == {"u1": (False, 1, 2, 1), "u2": (False, 1, 2, 2), "u3": (True, 0, 0, 0), "u4": (True, 0, 0, 0),
+                      "u5": (False, 0, 0, 0), "u6": (True, 0, 0, 0), "u7": (False, 0, 0, 0)}
+
+
 def test_load_catalog_rejects_ambiguous_names(spark):
     categories = make(spark, "service_categories", [{"id": "k1", "name": "Hands"}, {"id": "k2", "name": "Feet"},
                                                     {"id": "k3", "name": "Feet"}])
