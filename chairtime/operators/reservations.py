reserve_stock: decide the queue once and join nothing back to the orders

Symptom: Reserving stock for 310,000 orders from 0.02 GB of tables wrote 151 MB of shuffle data and read 217 MB.
Evidence: The steps that put orders in turn ran twice (30 MB), once for the daily sums and once for the orders, because the orders' de-duplication kept Spark from sharing them; it ran anew for orders without stock (19 MB).
Fix: The orders are stored once before they are decided. Served orders join the queue of their product and day as further rows with the units they take, so no join by order is left.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 405 -> 394 s, shuffle 1.26 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.83 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 354 -> 194 MB; at 6 GB of input CPU 1096 -> 828 s, shuffle 7.41 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 4.89 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 571 -> 537 MB; with hot keys, at 1 GB of input CPU 390 -> 344 s, shuffle 1.23 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.83 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 354 -> 194 MB.

@@ -23,13 +23,13 @@ def _serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     product, free = None, 0
     for batch in batches:
         served = []
-        for r in batch.to_pylist():
+        for r in batch.select(["product_id", "units", "free"]).to_pylist():
             if r["product_id"] != product:
                 product, free = r["product_id"], r["free"]
-            if r["units"] <= free:
+            served.append(r["units"] <= free)
+            if served[-1]:
                 free -= r["units"]
-                served.append(r["order_id"])
-        yield pa.RecordBatch.from_arrays([pa.array(served, pa.string())], ["order_id"])
+        yield batch.filter(pa.array(served, pa.bool_()))
 
 
 def reserve(orders: DataFrame, free: DataFrame) -> DataFrame:
@@ -39,7 +39,8 @@ def reserve(orders: DataFrame, free: DataFrame) -> DataFrame:
     of some size fails, all later ones of that size do. Of orders for u units
     only the first free / u can succeed, and only those are put in one order per
     product: their number is bounded by the stock, not by the orders. Orders for
-    no units take nothing and need no turn.
+    no units take nothing and need no turn. ``orders`` are read several times, so
+    they should be stored rows with one per order_id.
     """
     queue = [F.col("created_at").asc_nulls_last(), F.col("order_id")]
     # A product can hold much of the orders, so they meet its row in parts.
@@ -51,19 +52,21 @@ def reserve(orders: DataFrame, free: DataFrame) -> DataFrame:
     for keys in (["part"], []):
         able = able.withColumn("place", place(*keys)).where("place * units <= free")
     turns = able.select("product_id", "order_id", "units", "free", "created_at").repartition("product_id")
-    served = turns.sortWithinPartitions("product_id", *queue).mapInArrow(_serve, "order_id string").withColumn("served", F.lit(True))
-    decided = stocked.join(served, "order_id", "left").withColumn(
-        "is_reserved", F.coalesce("served", (F.col("units") == 0) & (F.col("free") >= 0))
-    )
+    served = turns.sortWithinPartitions("product_id", *queue).mapInArrow(_serve, turns.schema)
+    # An order that is served stands in the queue twice: first with the units it takes, then like all others.
+    lines = stocked.select(*turns.columns, F.lit(0).cast("long").alias("taken")).unionByName(served.withColumn("taken", F.col("units")))
+    lines = lines.withColumn("day", F.coalesce(F.to_date("created_at"), F.lit(dt.date(9999, 12, 31))))
     # What is left after each order: sums within (product, day), plus one row per earlier day.
-    taken = F.when(F.col("is_reserved"), F.col("units")).otherwise(0)
-    decided = decided.withColumns({"taken": taken, "day": F.coalesce(F.to_date("created_at"), F.lit(dt.date(9999, 12, 31)))})
     earlier = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = decided.groupBy("product_id", "day").agg(F.sum("taken").alias("of_day"))
+    days = lines.groupBy("product_id", "day").agg(F.sum("taken").alias("of_day"))
     days = days.select("product_id", "day", F.coalesce(F.sum("of_day").over(earlier), F.lit(0)).alias("before"))
-    so_far = F.sum("taken").over(Window.partitionBy("product_id", "day").orderBy(*queue).rowsBetween(Window.unboundedPreceding, 0))
-    handled = decided.join(days, ["product_id", "day"]).select(
-        "order_id", "product_id", "units", "is_reserved", (F.col("free") - F.col("before") - so_far).alias("free_after")
+    in_day = Window.partitionBy("product_id", "day").orderBy(*queue, F.col("taken").desc())
+    so_far = F.sum("taken").over(in_day.rowsBetween(Window.unboundedPreceding, 0))
+    is_served = F.when(F.lag("order_id").over(in_day) == F.col("order_id"), F.lit(True))
+    handled = lines.join(days, ["product_id", "day"]).withColumns({"so_far": so_far, "served": is_served}).where("taken = 0").select(
+        "order_id", "product_id", "units",
+        F.coalesce("served", (F.col("units") == 0) & (F.col("free") >= 0)).alias("is_reserved"),
+        (F.col("free") - F.col("before") - F.col("so_far")).alias("free_after"),
     )
     unstocked = orders.join(free, "product_id", "left_anti").select(
         "order_id", "product_id", "units", F.lit(False).alias("is_reserved"), F.lit(None).cast("long").alias("free_after")

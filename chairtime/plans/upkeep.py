@@ -54,6 +54,8 @@ def store_reservations(orders: DataFrame, inventory: DataFrame, out_dir: str, no
         orders = orders.join(stored.select("order_id"), "order_id", "left_anti")
         promised = stored.where("is_reserved").groupBy("product_id").agg(F.sum("units").alias("promised"))
         free = free.join(promised, "product_id", "left").select("product_id", (F.col("free") - F.coalesce("promised", F.lit(0))).alias("free"))
+    # The decision reads the orders several times; stored, they are found once and its steps share their shuffles.
+    orders = write_table(orders, work_path(spark, "orders"))
     append_missing(reservations.reserve(orders, free), path, "order_id")
     stored = spark.read.parquet(path)
     version = 0

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from chairtime.operators import integrity
+from chairtime.operators import integrity, reservations
 from chairtime.plans import dashboard as DB
 from chairtime.plans import operations as O
 from chairtime.plans import reports as P
@@ -136,3 +136,11 @@ def test_appointments_meet_their_visits_once_to_judge_deletions(no_broadcast, da
     finally:
         no_broadcast.conf.set("spark.sql.adaptive.enabled", "true")
     assert len(re.findall(r"FileScan parquet \[id#\d+,customer_id#\d+,created_by#\d+\]", plan)) == 2
+
+
+def test_orders_are_not_shuffled_back_to_their_reservations(no_broadcast):
+    """Served orders join the queue as further rows of their product and day, so no join by order is needed."""
+    orders = no_broadcast.createDataFrame([("o", "p", 1, None)], "order_id string, product_id string, units bigint, created_at timestamp")
+    free = no_broadcast.createDataFrame([("p", 1)], "product_id string, free bigint")
+    plan = plan_of(reservations.reserve(orders, free))
+    assert "hashpartitioning(product_id#" in plan and "hashpartitioning(order_id#" not in plan

@@ -1,10 +1,11 @@
 """Receipts, cost prices, repeats, reservations, settled calendars and forecasts against plain versions."""
 
+import datetime as dt
 from collections import defaultdict
 
 import pytest
 
-from chairtime.operators import costs, receipts, repeats
+from chairtime.operators import costs, receipts, repeats, reservations
 from chairtime.plans import upkeep
 from tests.reference import assert_same, duck, spark_rows, sql_rows
 
@@ -49,6 +50,20 @@ def test_stock_is_reserved_in_order_and_once(spark, data_root, folder, tmp_path)
         assert all(left[p] == free[p] for p in free if free[p] != start[p])
 
 
+def test_reservations_of_odd_orders(spark):
+    """Ties, missing times, products and units, orders for nothing, and stock below zero; all made up."""
+    day = lambda d, h=0: dt.datetime(2025, 1, d, h)
+    orders = spark.createDataFrame([
+        ("a", "p", 3, day(2)), ("b", "p", 3, day(2)), ("c", "p", 2, day(2)), ("d", "p", 1, None), ("e", "p", 0, day(1)), ("f", "p", None, day(3)),
+        ("g", "p", 1, day(1, 9)), ("h", "low", 0, day(1)), ("i", "low", 1, day(1)), ("j", "low", None, day(1)), ("k", None, 1, day(1)),
+        ("l", "none", 0, day(1)), ("m", "p", 9, day(1))], "order_id string, product_id string, units bigint, created_at timestamp")
+    free = spark.createDataFrame([("p", 7), ("low", -2), ("idle", 5)], "product_id string, free bigint")
+    got = {r.order_id: (r.is_reserved, r.free_after) for r in reservations.reserve(orders, free).collect()}
+    assert got == {
+        "m": (False, 7), "e": (True, 7), "g": (True, 6), "a": (True, 3), "b": (True, 0), "c": (False, 0), "f": (None, 0), "d": (False, 0),
+        "h": (False, -2), "i": (False, -2), "j": (False, -2), "k": (False, None), "l": (False, None)}
+
+
 def blocks(s, e, ps, pe):
     return s <= ps < e or s < pe <= e or (s >= ps and e <= pe)
 
